@@ -157,6 +157,13 @@ def checkin_positions(feed: DataFrame) -> DataFrame:
     return accepted.select("business_id", F.posexplode("times").alias("pos", "checkin_date"))
 
 
+def checkin_positions_by_document(feed: DataFrame) -> DataFrame:
+    """Accepted check-in documents as (business_id, date, times array)."""
+    times = feed.select("business_id", "date", _checkin_times().alias("times"))
+    return times.where(F.col("times").isNotNull()
+                       & ~F.exists("times", lambda t: t.isNull()))
+
+
 def checkin(feed: DataFrame) -> DataFrame:
     """checkin table: one row per time of every accepted document, uncapped."""
     return checkin_positions(feed).select("business_id", "checkin_date")

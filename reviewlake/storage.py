@@ -24,6 +24,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a committed table sits at ``path``."""
     return path_exists(spark, f"{path}/_SUCCESS")
@@ -39,6 +44,18 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+def staging_path(path: str) -> str:
+    """A fresh sibling of ``path`` whose name starts with '_', which Spark's
+    file listing treats as hidden, so partition discovery never reads it."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def commit_staged(spark: SparkSession, staging: str, path: str) -> None:
+    """Move a fully written staging folder to its final name."""
+    _rename(spark, staging, path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a new committed table at ``path``.
 
@@ -48,12 +65,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     spark = df.sparkSession
     if table_exists(spark, path):
         raise FileExistsError(path)
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    staging = staging_path(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    _rename(spark, staging, path)
+    commit_staged(spark, staging, path)
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
