@@ -24,9 +24,35 @@ NULLS_EQUAL = "equal"           # NULL is an ordinary value at both levels
 # operator produces from each input row.
 SETS_PER_JOB = 12
 
+
 RESULT_SCHEMA = "table_name string, lhs array<string>, rhs string"
 
 
+def _hashed(c: str):
+    return F.when(F.col(c).isNotNull(), F.xxhash64(c))
+
+
+def compact_columns(df: DataFrame) -> DataFrame:
+    """The table with text columns replaced by equality-preserving hashes.
+
+    Dependency tests only ask whether two values are equal, so a column can be
+    replaced by any injective encoding.  One aggregation compares, per text
+    column, the number of distinct values with the number of distinct 64-bit
+    hashes; where they agree the hash is injective on this data and replaces
+    the text (NULL stays NULL).  Otherwise the text is kept.  Grouping sets
+    then copy eight bytes instead of long review text, and every aggregate
+    buffer is fixed-width, so Spark aggregates by hashing instead of sorting.
+    """
+    text_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    if not text_cols:
+        return df
+    counts = df.agg(*[F.count_distinct(c).alias(f"v_{i}") for i, c in enumerate(text_cols)],
+                    *[F.count_distinct(_hashed(c)).alias(f"h_{i}")
+                      for i, c in enumerate(text_cols)]).first()
+    safe = {c for i, c in enumerate(text_cols) if counts[f"v_{i}"] == counts[f"h_{i}"]}
+    return df.select(*[_hashed(c).alias(c) if c in safe else F.col(c) for c in df.columns])
+
+
 def _violations(df: DataFrame, determinants: Sequence[tuple[str, ...]],
                 null_is_value: bool) -> dict[tuple[str, ...], set[str]]:
     """For each determinant, the columns it fails to determine."""
@@ -63,6 +89,19 @@ def _violations(df: DataFrame, determinants: Sequence[tuple[str, ...]],
     return out
 
 
+def _prepared(df: DataFrame) -> DataFrame:
+    """Compact once; a frame already compacted here is passed through."""
+    if getattr(df, "_fd_compacted", False):
+        return df
+    out = compact_columns(df)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < parallelism:
+        out = out.repartition(parallelism)
+    out = out.persist()
+    out._fd_compacted = True
+    return out
+
+
 def _batched(items: Sequence, size: int):
     for start in range(0, len(items), size):
         yield items[start:start + size]
@@ -71,6 +110,7 @@ def _batched(items: Sequence, size: int):
 def single_column_dependencies(df: DataFrame) -> dict[str, set[str]]:
     """Column -> the set of other columns it determines (NULL is a value)."""
     cols = df.columns
+    df = _prepared(df)
     found: dict[str, set[str]] = {}
     for batch in _batched([(c,) for c in cols], SETS_PER_JOB):
         for det, bad in _violations(df, batch, null_is_value=True).items():
@@ -93,6 +133,7 @@ def minimal_pair_dependencies(df: DataFrame, nulls: str = NULLS_REFERENCE,
                               single: Mapping[str, set[str]] | None = None) -> list[tuple[list[str], str]]:
     """Two-column dependencies whose dependent neither column determines alone."""
     cols = df.columns
+    df = _prepared(df)
     if single is None:
         single = single_column_dependencies(df)
     candidates = {}
@@ -128,6 +169,7 @@ def fd_schema_report(tables: Mapping[str, DataFrame], nulls: str = NULLS_REFEREN
     spark = None
     for name, df in tables.items():
         spark = df.sparkSession
+        df = _prepared(df)
         single = single_column_dependencies(df)
         rows += [(name, [x], a, 1) for x in df.columns for a in df.columns if a in single.get(x, set())]
         if len(df.columns) > 2:
