@@ -17,6 +17,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.concurrent import run_all
+
 NULLS_REFERENCE = "reference"   # two-column tests ignore NULL dependents
 NULLS_EQUAL = "equal"           # NULL is an ordinary value at both levels
 
@@ -165,13 +167,17 @@ def fd_violations(df: DataFrame, lhs: Sequence[str], rhs: str, count_name: str)
 
 def fd_schema_report(tables: Mapping[str, DataFrame], nulls: str = NULLS_REFERENCE) -> DataFrame:
     """Level-1 and level-2 dependencies of every table, as one result."""
-    rows = []
-    spark = None
-    for name, df in tables.items():
-        spark = df.sparkSession
+    def one_table(name: str, df: DataFrame) -> list[tuple]:
         df = _prepared(df)
         single = single_column_dependencies(df)
-        rows += [(name, [x], a, 1) for x in df.columns for a in df.columns if a in single.get(x, set())]
+        found = [(name, [x], a, 1) for x in df.columns for a in df.columns if a in single.get(x, set())]
         if len(df.columns) > 2:
-            rows += [(name, lhs, a, 2) for lhs, a in minimal_pair_dependencies(df, nulls, single)]
+            found += [(name, lhs, a, 2) for lhs, a in minimal_pair_dependencies(df, nulls, single)]
+        return found
+
+    results, failures = run_all({name: (lambda n=name, d=df: one_table(n, d)) for name, df in tables.items()})
+    if failures:
+        raise next(iter(failures.values()))
+    spark = next(iter(tables.values())).sparkSession
+    rows = [row for name in tables for row in results[name]]
     return spark.createDataFrame(rows, RESULT_SCHEMA + ", level int")

@@ -14,6 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.concurrent import run_all
 from reviewlake.functions import trim_spaces
 
 BASKET_TAG = "Restaurants"
@@ -87,18 +88,24 @@ def frequent_itemsets(baskets: DataFrame, support: Mapping[str, int] = SEGMENT_S
     spark = baskets.sparkSession
     txn = transactions(baskets, tuple(support)).persist()
     sizes = {r["segment"]: r["n"] for r in txn.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = []
-    for segment, min_count in support.items():
-        n = sizes.get(segment, 0)
-        if n == 0 or n < min_count:
-            continue
+
+    def mine(segment: str, min_count: int, n: int) -> DataFrame:
         model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n,
                          minConfidence=1.0).fit(txn.where(F.col("segment") == segment))
         sets = model.freqItemsets.where(F.col("freq") >= min_count)
-        parts.append(sets.select(F.lit(segment).alias("segment"),
-                                 F.array_sort("items").alias("items"),
-                                 F.size("items").alias("level"),
-                                 F.col("freq").cast("bigint").alias("support_count")))
+        return sets.select(F.lit(segment).alias("segment"),
+                           F.array_sort("items").alias("items"),
+                           F.size("items").alias("level"),
+                           F.col("freq").cast("bigint").alias("support_count"))
+
+    # segments are mined independently, so their fits run side by side
+    tasks = {segment: (lambda s=segment, m=min_count: mine(s, m, sizes[s]))
+             for segment, min_count in support.items()
+             if sizes.get(segment, 0) > 0 and sizes.get(segment, 0) >= min_count}
+    results, failures = run_all(tasks)
+    if failures:
+        raise next(iter(failures.values()))
+    parts = [results[segment] for segment in support if segment in results]
     if not parts:
         return spark.createDataFrame([], "segment string, items array<string>, level int, support_count bigint")
     out = parts[0]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.operators import documents, ingest, mining, quality
+from reviewlake.concurrent import run_all
 from reviewlake.plans.feeds import feed
 from reviewlake.plans.warehouse import Warehouse
 from reviewlake.functions.documents import clean_document
@@ -101,32 +102,38 @@ def run_load(spark: SparkSession, feed_dir: str, wh: Warehouse,
 
     ``on_step`` is called with the name of every output as it is committed.
     """
-    failures = {}
-    for feed_name in schemas.FEEDS:
-        try:
-            ingest_feed_tables(spark, feed_dir, wh, feed_name, on_step)
-        except Exception as exc:  # keep loading the other feeds
-            failures[feed_name] = exc
+    _, failures = run_all({
+        feed_name: (lambda f=feed_name: ingest_feed_tables(spark, feed_dir, wh, f, on_step))
+        for feed_name in schemas.FEEDS})
     if failures:
         raise LoadFailed(f"feeds failed: {sorted(failures)}") from next(iter(failures.values()))
 
     tables = stored_tables(wh)
     baskets = mining.restaurant_baskets(tables["business"], tables["business_category"])
     audit_inputs = dict(tables, baskets=baskets)
-    _step(wh, "audits/primary_keys", lambda: quality.audit_primary_keys(tables), on_step)
-    _step(wh, "audits/foreign_keys", lambda: quality.audit_foreign_keys(audit_inputs), on_step)
-
-    for doc_name, doc_df in document_sets(tables).items():
-        path = wh.path(f"exports/{doc_name}")
-        if not wh.exists(f"exports/{doc_name}"):
-            write_jsonl(doc_df, path)
-            if on_step:
-                on_step(f"exports/{doc_name}")
-    for doc_name, collection in COLLECTIONS.items():
-        load_collection(spark, wh, doc_name, collection, load_id, on_step)
+    audits = {
+        "audits/primary_keys": lambda: _step(
+            wh, "audits/primary_keys", lambda: quality.audit_primary_keys(tables), on_step),
+        "audits/foreign_keys": lambda: _step(
+            wh, "audits/foreign_keys", lambda: quality.audit_foreign_keys(audit_inputs), on_step),
+    }
+    exports = {f"exports/{doc_name}": (lambda n=doc_name, d=doc_df: _export_and_load(
+        spark, wh, n, d, load_id, on_step)) for doc_name, doc_df in document_sets(tables).items()}
+    _, failures = run_all({**audits, **exports}, workers=len(audits) + len(exports))
+    if failures:
+        raise next(iter(failures.values()))
     return table_counts(wh)
 
 
+def _export_and_load(spark: SparkSession, wh: Warehouse, doc_name: str, docs: DataFrame,
+                     load_id: str, on_step: Callable[[str], None] | None) -> None:
+    if not wh.exists(f"exports/{doc_name}"):
+        write_jsonl(docs, wh.path(f"exports/{doc_name}"))
+        if on_step:
+            on_step(f"exports/{doc_name}")
+    load_collection(spark, wh, doc_name, COLLECTIONS[doc_name], load_id, on_step)
+
+
 def load_collection(spark: SparkSession, wh: Warehouse, doc_name: str, collection: str,
                     load_id: str, on_step: Callable[[str], None] | None = None) -> None:
     """Clean one exported document set and add it to its collection.
@@ -162,8 +169,13 @@ def read_collections(wh: Warehouse) -> DataFrame:
 def table_counts(wh: Warehouse) -> DataFrame:
     """(table_name, row_count) of the eight stored tables."""
     spark = wh.spark
-    rows = [(name, wh.read(f"tables/{name}").count()) for name in TABLE_ORDER]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    parts = [wh.read(f"tables/{name}").select(F.lit(name).alias("table_name")) for name in TABLE_ORDER]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    counts = {r.table_name: r["count"] for r in rows.groupBy("table_name").count().collect()}
+    return spark.createDataFrame([(name, counts.get(name, 0)) for name in TABLE_ORDER],
+                                 "table_name string, row_count bigint")
 
 
 def load_all_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -44,8 +44,9 @@ def itemset_level_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, feed_dir: str) -> DataFrame:
     baskets = _baskets(spark, feed_dir)
-    return mining.association_rules(mining.frequent_itemsets(baskets),
-                                    mining.segment_basket_counts(baskets))
+    # the itemsets feed three joins; keep them rather than mine three times
+    itemsets = mining.frequent_itemsets(baskets).persist()
+    return mining.association_rules(itemsets, mining.segment_basket_counts(baskets))
 
 
 def city_rule_mining(spark: SparkSession, feed_dir: str) -> DataFrame:
