@@ -83,7 +83,3 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller created earlier in the same run."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
