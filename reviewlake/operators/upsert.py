@@ -1,17 +1,19 @@
 """Keyed merge of review deliveries: the latest version of each review wins.
 
 The store is merge-on-read.  Each merged batch is reduced to its latest row
-per key and committed as its own partition ``batch=<id>``; a batch id that is
-already committed is skipped, so replaying a batch after a failure changes
-nothing.  Reading the store reduces all batches again to the latest row per
-key, one shuffle on the key with partial aggregation on the map side.
+per key and committed as its own partition ``batches/batch=<id>``; a batch id
+that is already committed is skipped, so replaying a batch after a failure
+changes nothing.  Reading reduces the newest snapshot and the batches after
+it to the latest row per key: one shuffle on the key, with partial
+aggregation on the map side.  ``compact`` writes a new snapshot so that reads
+stay proportional to the table, not to the number of deliveries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reviewlake import storage
 
@@ -29,7 +31,11 @@ def latest_versions(df: DataFrame, key: str, order: str) -> DataFrame:
 
 
 class VersionedStore:
-    """A table of the latest version per key, fed by idempotent batch merges."""
+    """A table of the latest version per key, fed by idempotent batch merges.
+
+    Batch ids are non-negative integers; a snapshot ``upto=<k>`` holds the
+    merged state of every batch up to ``k``.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, order: str):
         self.spark = spark
@@ -38,20 +44,56 @@ class VersionedStore:
         self.key = key
         self.order = order
 
-    def _batch_path(self, batch_id) -> str:
-        return f"{self.root}/batch={batch_id}"
+    def _batches(self) -> str:
+        return f"{self.root}/batches"
 
-    def merge(self, rows: DataFrame, batch_id) -> bool:
+    def _snapshot(self, upto: int) -> str:
+        return f"{self.root}/snapshots/upto={upto}"
+
+    def merge(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge ``rows`` as batch ``batch_id``; False when it was merged before."""
-        path = self._batch_path(batch_id)
+        path = f"{self._batches()}/batch={int(batch_id)}"
         if storage.table_exists(self.spark, path):
             return False
         storage.write_table(latest_versions(rows.to(self.schema), self.key, self.order), path)
         return True
 
+    def latest_snapshot(self) -> int | None:
+        """Batch id covered by the newest committed snapshot, if any."""
+        done = [int(name.split("=", 1)[1]) for name in storage.list_dirs(self.spark, f"{self.root}/snapshots")
+                if name.startswith("upto=") and storage.table_exists(self.spark, self._snapshot(
+                    int(name.split("=", 1)[1])))]
+        return max(done) if done else None
+
+    def _state(self, upto: int | None = None) -> DataFrame:
+        names = self.schema.fieldNames()
+        snap = self.latest_snapshot()
+        if upto is not None and snap is not None and snap > upto:
+            snap = None
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(self._snapshot(snap)))
+        if storage.list_dirs(self.spark, self._batches()):
+            with_batch = StructType(self.schema.fields + [StructField("batch", LongType(), True)])
+            batches = self.spark.read.schema(with_batch).parquet(self._batches())
+            if snap is not None:
+                batches = batches.where(F.col("batch") > snap)
+            if upto is not None:
+                batches = batches.where(F.col("batch") <= upto)
+            parts.append(batches.select(*names))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def read(self) -> DataFrame:
         """The current table: one row per key, latest version."""
-        if not storage.path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], self.schema)
-        batches = self.spark.read.schema(self.schema).parquet(self.root)
-        return latest_versions(batches.select(*self.schema.fieldNames()), self.key, self.order)
+        return latest_versions(self._state(), self.key, self.order)
+
+    def compact(self, upto: int) -> None:
+        """Write the merged state of all batches up to ``upto`` as a snapshot."""
+        path = self._snapshot(int(upto))
+        if not storage.table_exists(self.spark, path):
+            storage.write_table(latest_versions(self._state(upto), self.key, self.order), path)

@@ -20,7 +20,7 @@ def review_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     source = feed(spark, feed_dir, "review_feed")
     wh.write("quarantine/review_feed", ingest.review_rejects(source))
     store = VersionedStore(spark, wh.path("review"), schemas.REVIEW, "review_id", "review_date")
-    store.merge(ingest.review(source), "full")
+    store.merge(ingest.review(source), 0)
     return store.read()
 
 

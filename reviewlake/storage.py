@@ -29,6 +29,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (none when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a committed table sits at ``path``."""
     return path_exists(spark, f"{path}/_SUCCESS")

@@ -41,18 +41,27 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# Micro-batches between two snapshots of the streamed review table.
+COMPACT_EVERY = 50
+
+
 def review_upsert_stream(spark: SparkSession, source: str, table_root: str, quarantine_root: str,
-                         checkpoint: str, files_per_batch: int | None = None) -> VersionedStore:
+                         checkpoint: str, files_per_batch: int | None = None,
+                         compact_every: int = COMPACT_EVERY) -> VersionedStore:
     """Run the review feed stream into the versioned review table until caught up.
 
     Rows with an invalid time go to the quarantine; the rest are merged so
     that the latest version of each review wins, whatever the batch order.
+    Every ``compact_every`` batches the table is snapshotted, so reads do not
+    grow with the number of micro-batches.
     """
     store = VersionedStore(spark, table_root, schemas.REVIEW, "review_id", "review_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _commit_once(ingest.review_rejects(batch), f"{quarantine_root}/batch={batch_id}")
         store.merge(ingest.review(batch), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact(batch_id)
 
     _run(read_feed_stream(spark, source, schemas.REVIEW_FEED, files_per_batch), handle, checkpoint)
     return store

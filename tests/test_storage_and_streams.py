@@ -143,3 +143,33 @@ def test_checkin_stream_in_batches_with_restart(spark, scratch):
     streams.checkin_stream(spark, source, *args, files_per_batch=1)
     got = Counter(streams.read_batches(spark, f"{scratch}/checkin", schemas.CHECKIN).collect())
     assert got == Counter(ingest.checkin(checkin_feed).collect())
+
+
+def test_compaction_keeps_the_table(spark, scratch):
+    accepted = ingest.review(feed(spark, data_dir("odd"), "review_feed"))
+    parts = accepted.withColumn("_p", F.abs(F.xxhash64("review_id", "review_date")) % 3)
+    store = VersionedStore(spark, f"{scratch}/s", schemas.REVIEW, "review_id", "review_date")
+    store.merge(parts.where("_p = 0").drop("_p"), 0)
+    store.merge(parts.where("_p = 1").drop("_p"), 1)
+    before = Counter(store.read().collect())
+    store.compact(1)
+    assert store.latest_snapshot() == 1
+    assert Counter(store.read().collect()) == before
+    store.merge(parts.where("_p = 2").drop("_p"), 2)
+    full = VersionedStore(spark, f"{scratch}/f", schemas.REVIEW, "review_id", "review_date")
+    full.merge(accepted, 0)
+    assert Counter(store.read().collect()) == Counter(full.read().collect())
+
+
+def test_stream_with_snapshots_every_batch(spark, scratch):
+    source = f"{scratch}/feed"
+    os.makedirs(source)
+    review_feed = feed(spark, data_dir("sf0.001"), "review_feed")
+    _split_feed(spark, review_feed, source, 3)
+    store = streams.review_upsert_stream(spark, source, f"{scratch}/r", f"{scratch}/q", f"{scratch}/ck",
+                                         files_per_batch=1, compact_every=1)
+    assert store.latest_snapshot() == 2
+    full = VersionedStore(spark, f"{scratch}/f", schemas.REVIEW, "review_id", "review_date")
+    full.merge(ingest.review(review_feed), 0)
+    assert Counter(r.review_id for r in store.read().collect()) == Counter(
+        r.review_id for r in full.read().collect())
