@@ -23,27 +23,28 @@ def capped_checkins(feed: DataFrame) -> DataFrame:
     plus a prefix of one more copy.
     """
     cap = feed.count()
-    docs = (ingest.checkin_positions_by_document(feed)
+    docs = (ingest.checkin_documents_accepted(feed)
             .withColumn("doc_hash", F.xxhash64("date")))
+    # one row per group of identical documents; reused by every step of the cut
     groups = (docs.groupBy("business_id", "doc_hash")
-              .agg(F.sum(F.size("times")).alias("rows"), F.max(F.size("times")).alias("size")))
+              .agg(F.sum("size").alias("rows"), F.max("size").alias("size"))
+              .persist())
     found = first_over_budget(groups, ["business_id", "doc_hash"], "rows", cap)
-    exploded_cols = ["business_id", F.explode("times").alias("checkin_date")]
+    times = ingest.checkin_pieces(feed).withColumn("doc_hash", F.xxhash64("date"))
+    out_cols = ["business_id", ingest.piece_time(F.col("piece")).alias("checkin_date")]
     if found is None:
-        return docs.select(*exploded_cols)
+        return times.select(*out_cols)
     cut, before = found
     b, h = cut["business_id"], cut["doc_hash"]
-    whole = docs.where((F.col("business_id") < b)
-                       | ((F.col("business_id") == b) & (F.col("doc_hash") < h)))
+    whole = times.where((F.col("business_id") < b)
+                        | ((F.col("business_id") == b) & (F.col("doc_hash") < h)))
     remaining = cap - before
-    edge = (docs.where((F.col("business_id") == b) & (F.col("doc_hash") == h))
-            .dropDuplicates(["business_id", "doc_hash"])
-            .select("business_id", F.posexplode("times").alias("pos", "checkin_date"),
-                    F.size("times").alias("size")))
-    copies = (F.lit(remaining) / F.col("size")).cast("long")
-    extra = F.when(F.col("pos") < F.lit(remaining) % F.col("size"), 1).otherwise(0)
-    edge = (edge.withColumn("times_kept", copies + extra)
+    size = int(cut["size"])
+    copies, extra = divmod(remaining, size)
+    edge = (times.where((F.col("business_id") == b) & (F.col("doc_hash") == h))
+            .dropDuplicates(["business_id", "doc_hash", "pos"])
+            .withColumn("times_kept", F.lit(copies) + F.when(F.col("pos") < extra, 1).otherwise(0))
             .where(F.col("times_kept") > 0)
-            .select("business_id", "checkin_date", F.explode(F.sequence(F.lit(1), "times_kept")).alias("_copy"))
+            .select(*out_cols, F.explode(F.sequence(F.lit(1), "times_kept")).alias("_copy"))
             .drop("_copy"))
-    return whole.select(*exploded_cols).unionByName(edge)
+    return whole.select(*out_cols).unionByName(edge)

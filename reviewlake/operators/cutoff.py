@@ -19,8 +19,9 @@ def first_over_budget(df: DataFrame, keys: Sequence[str], weight: str, budget: i
                       ranges: int | None = None) -> tuple[Row, int] | None:
     """The first row, in ``keys`` order, whose running total of ``weight`` exceeds ``budget``.
 
-    Returns that row and the total weight of all rows before it, or None when
-    the whole total fits in the budget.  Keys must be unique and non-NULL.
+    Returns that row (all its columns) and the total weight of all rows
+    before it, or None when the whole total fits in the budget.  Keys must be
+    unique and non-NULL.
     """
     spark = df.sparkSession
     if ranges is None:
@@ -37,8 +38,7 @@ def first_over_budget(df: DataFrame, keys: Sequence[str], weight: str, budget: i
             lo, hi = part["lo"], part["hi"]
             in_range = (key >= F.struct(*[F.lit(v) for v in lo])) & (key <= F.struct(*[F.lit(v) for v in hi]))
             w = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            running = (df.where(in_range).select(*keys, weight)
-                       .withColumn("_run", F.sum(weight).over(w) + F.lit(before)))
+            running = df.where(in_range).withColumn("_run", F.sum(weight).over(w) + F.lit(before))
             row = (running.where(F.col("_run") > budget).orderBy(*keys).first())
             return row, int(row["_run"] - row[weight])
         before += part["total"]

@@ -138,30 +138,34 @@ def review_rejects(feed: DataFrame) -> DataFrame:
 
 # -- check-ins ----------------------------------------------------------------
 
-def _checkin_times() -> Column:
-    return F.transform(split_pieces(F.col("date")), lambda p: parse_time(trim_spaces(p)))
+def _checkin_pieces() -> Column:
+    return split_pieces(F.col("date"))
 
 
-def _checkin_bad() -> Column:
-    return F.coalesce(F.exists(_checkin_times(), lambda t: t.isNull()), F.lit(False))
+def _checkin_ok() -> Column:
+    """True when every piece is a valid time; NULL for an empty or NULL list."""
+    return F.forall(_checkin_pieces(), lambda p: parse_time(trim_spaces(p)).isNotNull())
 
 
-def checkin_positions(feed: DataFrame) -> DataFrame:
-    """Accepted check-in documents shredded to (business_id, pos, checkin_date).
+def checkin_pieces(feed: DataFrame) -> DataFrame:
+    """Accepted check-in documents shredded to (business_id, date, pos, piece).
 
-    The time list of a document is typed as one array expression, so a hot
-    business's long list is handled inside one row without a shuffle.
+    Validity is decided inside the document's row by one pass over its
+    pieces, so a hot business's long list never causes a shuffle.  The
+    pieces are exploded as text and read as times afterwards, once each.
     """
-    times = feed.select("business_id", _checkin_times().alias("times"))
-    accepted = times.where(~F.coalesce(F.exists("times", lambda t: t.isNull()), F.lit(False)))
-    return accepted.select("business_id", F.posexplode("times").alias("pos", "checkin_date"))
+    accepted = feed.where(_checkin_ok())
+    return accepted.select("business_id", "date", F.posexplode(_checkin_pieces()).alias("pos", "piece"))
+
+
+def piece_time(piece: Column) -> Column:
+    # the piece is known to be valid; the cast only changes its type
+    return trim_spaces(piece).try_cast("timestamp_ntz")
 
 
-def checkin_positions_by_document(feed: DataFrame) -> DataFrame:
-    """Accepted check-in documents as (business_id, date, times array)."""
-    times = feed.select("business_id", "date", _checkin_times().alias("times"))
-    return times.where(F.col("times").isNotNull()
-                       & ~F.exists("times", lambda t: t.isNull()))
+def checkin_positions(feed: DataFrame) -> DataFrame:
+    """Accepted check-ins as (business_id, pos, checkin_date)."""
+    return checkin_pieces(feed).select("business_id", "pos", piece_time(F.col("piece")).alias("checkin_date"))
 
 
 def checkin(feed: DataFrame) -> DataFrame:
@@ -169,8 +173,14 @@ def checkin(feed: DataFrame) -> DataFrame:
     return checkin_positions(feed).select("business_id", "checkin_date")
 
 
+def checkin_documents_accepted(feed: DataFrame) -> DataFrame:
+    """Accepted, non-empty check-in documents with their number of times."""
+    return (feed.where(_checkin_ok())
+            .select("business_id", "date", F.size(_checkin_pieces()).alias("size")))
+
+
 def checkin_rejects(feed: DataFrame) -> DataFrame:
-    return _rejects(feed, "checkin_feed", INVALID_TIME, _checkin_bad())
+    return _rejects(feed, "checkin_feed", INVALID_TIME, ~F.coalesce(_checkin_ok(), F.lit(True)))
 
 
 def feed_rejects(feeds: dict[str, DataFrame]) -> DataFrame:
