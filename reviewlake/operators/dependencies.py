@@ -38,20 +38,25 @@ def compact_columns(df: DataFrame) -> DataFrame:
     """The table with text columns replaced by equality-preserving hashes.
 
     Dependency tests only ask whether two values are equal, so a column can be
-    replaced by any injective encoding.  One aggregation compares, per text
-    column, the number of distinct values with the number of distinct 64-bit
-    hashes; where they agree the hash is injective on this data and replaces
-    the text (NULL stays NULL).  Otherwise the text is kept.  Grouping sets
-    then copy eight bytes instead of long review text, and every aggregate
-    buffer is fixed-width, so Spark aggregates by hashing instead of sorting.
+    replaced by any injective encoding.  One aggregation stacks every non-NULL
+    text value as (column, 64-bit hash, value), de-duplicates on the map side,
+    and looks for a (column, hash) holding two different values.  Columns
+    without such a collision are replaced by the hash (NULL stays NULL); a
+    column with one keeps its text.  Grouping sets then copy eight bytes
+    instead of long review text, and every aggregate buffer is fixed-width,
+    so Spark aggregates by hashing instead of sorting.
     """
     text_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     if not text_cols:
         return df
-    counts = df.agg(*[F.count_distinct(c).alias(f"v_{i}") for i, c in enumerate(text_cols)],
-                    *[F.count_distinct(_hashed(c)).alias(f"h_{i}")
-                      for i, c in enumerate(text_cols)]).first()
-    safe = {c for i, c in enumerate(text_cols) if counts[f"v_{i}"] == counts[f"h_{i}"]}
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(c).alias("v")) for i, c in enumerate(text_cols)])).alias("s"))
+    collided = {r["i"] for r in (
+        stacked.where(F.col("s.v").isNotNull())
+        .select(F.col("s.i").alias("i"), F.xxhash64("s.v").alias("h"), F.col("s.v").alias("v"))
+        .groupBy("i", "h").agg(F.count_distinct("v").alias("n"))
+        .where(F.col("n") > 1).select("i").distinct().collect())}
+    safe = {c for i, c in enumerate(text_cols) if i not in collided}
     return df.select(*[_hashed(c).alias(c) if c in safe else F.col(c) for c in df.columns])
 
 
