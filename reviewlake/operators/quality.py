@@ -114,3 +114,26 @@ def validate_id_length(baskets: DataFrame, length: int = ID_LENGTH) -> DataFrame
 def validate_city_domain(baskets: DataFrame, allowed: Sequence[str] = ALLOWED_CITIES) -> DataFrame:
     """Basket rows whose city is NULL or not an allowed spelling; removes nothing."""
     return baskets.where(F.col("city").isNull() | ~F.col("city").isin(*allowed))
+
+
+def audit_summary(primary_keys: DataFrame, foreign_keys: DataFrame,
+                  bad_id_length: DataFrame, bad_city: DataFrame) -> DataFrame:
+    """One row per check and subject: how many values and rows offend.
+
+    ``check`` is 'primary key', 'reference', 'id length' or 'city domain';
+    ``subject`` is the table or relationship checked.  Checks that found
+    nothing have no row.
+    """
+    keys = (primary_keys.groupBy(F.col("table_name").alias("subject"))
+            .agg(F.count(F.lit(1)).alias("values"), F.sum("rows").alias("rows"))
+            .select(F.lit("primary key").alias("check"), "subject", "values", "rows"))
+    refs = (foreign_keys.groupBy(F.col("relationship").alias("subject"))
+            .agg(F.count(F.lit(1)).alias("values"), F.sum("rows").alias("rows"))
+            .select(F.lit("reference").alias("check"), "subject", "values", "rows"))
+    flags = []
+    for check, df, col in (("id length", bad_id_length, "business_id"), ("city domain", bad_city, "city")):
+        flags.append(df.agg(F.count_distinct(col).alias("values"), F.count(F.lit(1)).alias("rows"))
+                     .where(F.col("rows") > 0)
+                     .select(F.lit(check).alias("check"), F.lit("baskets").alias("subject"), "values", "rows"))
+    return _union([keys, refs] + flags).select(
+        "check", "subject", F.col("values").cast("bigint"), F.col("rows").cast("bigint"))

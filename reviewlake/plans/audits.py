@@ -39,3 +39,11 @@ def validate_id_length(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def validate_city_domain(spark: SparkSession, feed_dir: str) -> DataFrame:
     return quality.validate_city_domain(_baskets(spark, feed_dir))
+
+
+def audit_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Counts of offending values and rows for every key, reference and basket check."""
+    t = _audit_tables(spark, feed_dir)
+    return quality.audit_summary(quality.audit_primary_keys(t), quality.audit_foreign_keys(t),
+                                 quality.validate_id_length(t["baskets"]),
+                                 quality.validate_city_domain(t["baskets"]))

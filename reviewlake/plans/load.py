@@ -247,6 +247,13 @@ def feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
     return wh.put("quarantine/all", ingest.feed_rejects(feeds))
 
 
+def reject_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rows the load refuses, counted per feed and reason."""
+    feeds = {name: feed(spark, feed_dir, name) for name in schemas.FEEDS}
+    return (ingest.feed_rejects(feeds).groupBy("feed", "reason")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def append_tip(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Append the tip table's rows to a new fixed-schema table and read it back."""
     wh = Warehouse.fresh(spark, "append")
