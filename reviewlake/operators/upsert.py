@@ -11,6 +11,8 @@ stay proportional to the table, not to the number of deliveries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -18,16 +20,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 from reviewlake import storage
 
 
-def latest_versions(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order``.
+def latest_versions(df: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
+    """One row per ``key`` (a column or several): the row with the greatest ``order``.
 
     Ties on ``order`` are broken by the remaining columns, so the choice is
     deterministic and identical rows collapse into one.
     """
-    others = [c for c in df.columns if c not in (key, order)]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys and c != order]
     best = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_best")
-    return (df.groupBy(key).agg(best)
-            .select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns]))
+    return (df.groupBy(*keys).agg(best)
+            .select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]))
 
 
 class VersionedStore:
@@ -37,7 +40,8 @@ class VersionedStore:
     merged state of every batch up to ``k``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, order: str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+                 key: str | Sequence[str], order: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.operators import ingest
@@ -43,3 +44,18 @@ def checkin_stream_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def ingest_checkin_capped(spark: SparkSession, feed_dir: str) -> DataFrame:
     return capped_checkins(feed(spark, feed_dir, "checkin_feed"))
+
+
+def holiday_checkins_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Holiday check-ins per business, counted by a stateful stream over the check-in feed.
+
+    After the feed has been consumed the result equals the batch query
+    holiday_checkins: name, state, count and holiday label, most first.
+    """
+    wh = Warehouse.fresh(spark, "holiday-stream")
+    store = streams.holiday_counts_stream(spark, feed_path(feed_dir, "checkin_feed"), wh.path("counts"),
+                                          wh.path("quarantine"), wh.path("_checkpoint"))
+    business = ingest.business(feed(spark, feed_dir, "biz_feed")).select("business_id", "name", "state")
+    return (store.read().join(business, "business_id")
+            .select("name", "state", "checkins", "holiday")
+            .orderBy(F.col("checkins").desc()))

@@ -10,9 +10,11 @@ repeats rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reviewlake import schemas, storage
-from reviewlake.operators import ingest
+from reviewlake.operators import analytics, ingest
 from reviewlake.operators.upsert import VersionedStore
 
 
@@ -78,6 +80,43 @@ def checkin_stream(spark: SparkSession, source: str, table_root: str, quarantine
     _run(read_feed_stream(spark, source, schemas.CHECKIN_FEED, files_per_batch), handle, checkpoint)
 
 
+HOLIDAY_COUNTS = StructType([
+    StructField("business_id", StringType(), True),
+    StructField("holiday", StringType(), True),
+    StructField("checkins", LongType(), True),
+])
+
+
+def holiday_counts_stream(spark: SparkSession, source: str, counts_root: str, quarantine_root: str,
+                          checkpoint: str, files_per_batch: int | None = None) -> VersionedStore:
+    """Keep holiday check-in counts per business current from the check-in stream.
+
+    A stateful streaming aggregation holds one running count per (business,
+    holiday) in Spark's state store; each micro-batch emits only the counts it
+    changed, and these are merged into a keyed store where the larger count
+    wins, so a replayed batch changes nothing.  No watermark is set: feed
+    deliveries are not in time order, and a watermark would drop real rows.
+    """
+    store = VersionedStore(spark, counts_root, HOLIDAY_COUNTS, ["business_id", "holiday"], "checkins")
+    stream = read_feed_stream(spark, source, schemas.CHECKIN_FEED, files_per_batch)
+    labelled = (ingest.checkin(stream)
+                .select("business_id", analytics.holiday_label(F.col("checkin_date")).alias("holiday"))
+                .where(F.col("holiday").isNotNull()))
+    counts = labelled.groupBy("business_id", "holiday").agg(F.count(F.lit(1)).alias("checkins"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.merge(batch, batch_id)
+
+    rejects = (stream.writeStream.foreachBatch(
+        lambda batch, batch_id: _commit_once(ingest.checkin_rejects(batch), f"{quarantine_root}/batch={batch_id}"))
+        .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
+    query = (counts.writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", f"{checkpoint}/counts").trigger(availableNow=True).start())
+    query.awaitTermination()
+    rejects.awaitTermination()
+    return store
+
+
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All committed micro-batches of a table, without the batch column."""
     if not storage.path_exists(spark, root):

@@ -173,3 +173,22 @@ def test_stream_with_snapshots_every_batch(spark, scratch):
     full.merge(ingest.review(review_feed), 0)
     assert Counter(r.review_id for r in store.read().collect()) == Counter(
         r.review_id for r in full.read().collect())
+
+
+def test_holiday_count_stream_in_batches_with_restart(spark, scratch):
+    from reviewlake.operators import analytics
+
+    source = f"{scratch}/feed"
+    os.makedirs(source)
+    checkin_feed = feed(spark, data_dir("sf0.01"), "checkin_feed")
+    _split_feed(spark, checkin_feed, source, 4)
+    args = (f"{scratch}/counts", f"{scratch}/q", f"{scratch}/ck")
+    streams.holiday_counts_stream(spark, source, *args, files_per_batch=1)
+    store = streams.holiday_counts_stream(spark, source, *args, files_per_batch=1)
+    got = Counter(tuple(r) for r in store.read().collect())
+    labelled = (ingest.checkin(checkin_feed)
+                .select("business_id", analytics.holiday_label(F.col("checkin_date")).alias("holiday"))
+                .where("holiday IS NOT NULL").groupBy("business_id", "holiday").count())
+    assert got == Counter(tuple(r) for r in labelled.collect())
+    assert streams.read_batches(spark, f"{scratch}/q", schemas.REJECTS).count() == \
+        ingest.checkin_rejects(checkin_feed).count()
