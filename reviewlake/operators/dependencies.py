@@ -26,7 +26,6 @@ NULLS_EQUAL = "equal"           # NULL is an ordinary value at both levels
 # operator produces from each input row.
 SETS_PER_JOB = 12
 
-
 RESULT_SCHEMA = "table_name string, lhs array<string>, rhs string"
 
 
@@ -96,17 +95,14 @@ def _violations(df: DataFrame, determinants: Sequence[tuple[str, ...]],
     return out
 
 
-def _prepared(df: DataFrame) -> DataFrame:
-    """Compact once; a frame already compacted here is passed through."""
-    if getattr(df, "_fd_compacted", False):
-        return df
+def prepared(df: DataFrame) -> DataFrame:
+    """The compacted table, spread over the cluster and kept for the several
+    aggregation passes that test its candidates."""
     out = compact_columns(df)
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if out.rdd.getNumPartitions() < parallelism:
         out = out.repartition(parallelism)
-    out = out.persist()
-    out._fd_compacted = True
-    return out
+    return out.persist()
 
 
 def _batched(items: Sequence, size: int):
@@ -114,35 +110,17 @@ def _batched(items: Sequence, size: int):
         yield items[start:start + size]
 
 
-def single_column_dependencies(df: DataFrame) -> dict[str, set[str]]:
-    """Column -> the set of other columns it determines (NULL is a value)."""
-    cols = df.columns
-    df = _prepared(df)
+def _single(table: DataFrame) -> dict[str, set[str]]:
+    cols = table.columns
     found: dict[str, set[str]] = {}
     for batch in _batched([(c,) for c in cols], SETS_PER_JOB):
-        for det, bad in _violations(df, batch, null_is_value=True).items():
+        for det, bad in _violations(table, batch, null_is_value=True).items():
             found[det[0]] = {c for c in cols if c != det[0] and c not in bad}
     return found
 
 
-def _result(spark: SparkSession, table_name: str, fds: list[tuple[list[str], str]]) -> DataFrame:
-    return spark.createDataFrame([(table_name, lhs, rhs) for lhs, rhs in fds], RESULT_SCHEMA)
-
-
-def fd_single_column(df: DataFrame, table_name: str) -> DataFrame:
-    """All dependencies with a one-column determinant, as (table_name, [X], A)."""
-    single = single_column_dependencies(df)
-    fds = [([x], a) for x in df.columns for a in df.columns if a in single.get(x, set())]
-    return _result(df.sparkSession, table_name, fds)
-
-
-def minimal_pair_dependencies(df: DataFrame, nulls: str = NULLS_REFERENCE,
-                              single: Mapping[str, set[str]] | None = None) -> list[tuple[list[str], str]]:
-    """Two-column dependencies whose dependent neither column determines alone."""
-    cols = df.columns
-    df = _prepared(df)
-    if single is None:
-        single = single_column_dependencies(df)
+def _pairs(table: DataFrame, nulls: str, single: Mapping[str, set[str]]) -> list[tuple[list[str], str]]:
+    cols = table.columns
     candidates = {}
     for x1, x2 in combinations(cols, 2):
         targets = [a for a in cols if a not in (x1, x2)
@@ -150,15 +128,36 @@ def minimal_pair_dependencies(df: DataFrame, nulls: str = NULLS_REFERENCE,
         if targets:
             candidates[(x1, x2)] = targets
     fds = []
-    pairs = list(candidates)
-    for batch in _batched(pairs, SETS_PER_JOB):
-        for det, bad in _violations(df, batch, null_is_value=(nulls == NULLS_EQUAL)).items():
+    for batch in _batched(list(candidates), SETS_PER_JOB):
+        for det, bad in _violations(table, batch, null_is_value=(nulls == NULLS_EQUAL)).items():
             fds += [([det[0], det[1]], a) for a in candidates[det] if a not in bad]
     order = {c: i for i, c in enumerate(cols)}
     fds.sort(key=lambda fd: (order[fd[0][0]], order[fd[0][1]], order[fd[1]]))
     return fds
 
 
+def single_column_dependencies(df: DataFrame) -> dict[str, set[str]]:
+    """Column -> the set of other columns it determines (NULL is a value)."""
+    return _single(prepared(df))
+
+
+def minimal_pair_dependencies(df: DataFrame, nulls: str = NULLS_REFERENCE) -> list[tuple[list[str], str]]:
+    """Two-column dependencies whose dependent neither column determines alone."""
+    table = prepared(df)
+    return _pairs(table, nulls, _single(table))
+
+
+def _result(spark: SparkSession, table_name: str, fds: list[tuple[list[str], str]]) -> DataFrame:
+    return spark.createDataFrame([(table_name, lhs, rhs) for lhs, rhs in fds], RESULT_SCHEMA)
+
+
+def fd_single_column(df: DataFrame, table_name: str) -> DataFrame:
+    """All dependencies with a one-column determinant, as (table_name, [X], A)."""
+    single = single_column_dependencies(df)
+    fds = [([x], a) for x in df.columns for a in df.columns if a in single.get(x, set())]
+    return _result(df.sparkSession, table_name, fds)
+
+
 def fd_minimal_pairs(df: DataFrame, table_name: str, nulls: str = NULLS_REFERENCE) -> DataFrame:
     """(table_name, [X1, X2], A) for every minimal two-column dependency."""
     return _result(df.sparkSession, table_name, minimal_pair_dependencies(df, nulls))
@@ -173,11 +172,11 @@ def fd_violations(df: DataFrame, lhs: Sequence[str], rhs: str, count_name: str)
 def fd_schema_report(tables: Mapping[str, DataFrame], nulls: str = NULLS_REFERENCE) -> DataFrame:
     """Level-1 and level-2 dependencies of every table, as one result."""
     def one_table(name: str, df: DataFrame) -> list[tuple]:
-        df = _prepared(df)
-        single = single_column_dependencies(df)
+        table = prepared(df)
+        single = _single(table)
         found = [(name, [x], a, 1) for x in df.columns for a in df.columns if a in single.get(x, set())]
         if len(df.columns) > 2:
-            found += [(name, lhs, a, 2) for lhs, a in minimal_pair_dependencies(df, nulls, single)]
+            found += [(name, lhs, a, 2) for lhs, a in _pairs(table, nulls, single)]
         return found
 
     results, failures = run_all({name: (lambda n=name, d=df: one_table(n, d)) for name, df in tables.items()})

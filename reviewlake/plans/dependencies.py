@@ -10,8 +10,7 @@ from reviewlake.plans.warehouse import Warehouse
 
 
 def _review(spark: SparkSession, feed_dir: str) -> DataFrame:
-    # every dependency job reuses the review table several times
-    return table(spark, feed_dir, "review").persist()
+    return table(spark, feed_dir, "review")
 
 
 def fd_single_column(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -35,5 +34,5 @@ def fd_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def fd_schema_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Dependencies of all eight tables, written as the report table."""
-    report = dependencies.fd_schema_report({n: t.persist() for n, t in tables(spark, feed_dir).items()})
+    report = dependencies.fd_schema_report(tables(spark, feed_dir))
     return Warehouse.fresh(spark, "fd-report").put("fd_report", report)
