@@ -10,6 +10,19 @@ from reviewlake.operators import ingest
 from reviewlake.sources.feeds import feed_path, read_feed
 
 
+# Which feed each table comes from, and the operator that makes it.
+TABLE_SOURCES = {
+    "business": ("biz_feed", ingest.business),
+    "business_category": ("biz_feed", ingest.business_category),
+    "user_table": ("member_feed", ingest.user_table),
+    "user_elite": ("member_feed", ingest.user_elite),
+    "user_friend": ("member_feed", ingest.user_friend),
+    "tip": ("tip_feed", ingest.tip),
+    "checkin": ("checkin_feed", ingest.checkin),
+    "review": ("review_feed", ingest.review),
+}
+
+
 def feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     return read_feed(spark, feed_path(feed_dir, name), schemas.FEEDS[name])
 
@@ -22,15 +35,5 @@ def tables(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
 
 def table(spark: SparkSession, feed_dir: str, name: str, **options) -> DataFrame:
     """One typed table as a plan over its feed."""
-    maker = {
-        "business": ("biz_feed", ingest.business),
-        "business_category": ("biz_feed", ingest.business_category),
-        "user_table": ("member_feed", ingest.user_table),
-        "user_elite": ("member_feed", ingest.user_elite),
-        "user_friend": ("member_feed", ingest.user_friend),
-        "tip": ("tip_feed", ingest.tip),
-        "checkin": ("checkin_feed", ingest.checkin),
-        "review": ("review_feed", ingest.review),
-    }
-    source, fn = maker[name]
+    source, fn = TABLE_SOURCES[name]
     return fn(feed(spark, feed_dir, source), **options)

@@ -18,24 +18,12 @@ from pyspark.sql import functions as F
 from reviewlake import schemas
 from reviewlake.operators import documents, ingest, mining, quality
 from reviewlake.concurrent import run_all
-from reviewlake.plans.feeds import feed
+from reviewlake.plans.feeds import TABLE_SOURCES, feed
 from reviewlake.plans.warehouse import Warehouse
 from reviewlake.functions.documents import clean_document
 from reviewlake.sources.jsonl import read_documents, write_jsonl
 from reviewlake.sources.tables import append_table
 
-# Which feed each table comes from, and how.
-TABLE_SOURCES = {
-    "business": ("biz_feed", ingest.business),
-    "business_category": ("biz_feed", ingest.business_category),
-    "user_table": ("member_feed", ingest.user_table),
-    "user_elite": ("member_feed", ingest.user_elite),
-    "user_friend": ("member_feed", ingest.user_friend),
-    "tip": ("tip_feed", ingest.tip),
-    "checkin": ("checkin_feed", ingest.checkin),
-    "review": ("review_feed", ingest.review),
-}
-
 QUARANTINE_SOURCES = {
     "member_feed": ingest.user_rejects,
     "review_feed": ingest.review_rejects,
