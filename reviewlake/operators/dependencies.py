@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.concurrent import run_all
 
-NULLS_REFERENCE = "reference"   # two-column tests ignore NULL dependents
+NULLS_IGNORED = "ignored"       # two-column tests ignore NULL dependents
 NULLS_EQUAL = "equal"           # NULL is an ordinary value at both levels
 
 # Grouping sets evaluated per aggregation job; bounds the rows Spark's Expand
@@ -141,7 +141,7 @@ def single_column_dependencies(df: DataFrame) -> dict[str, set[str]]:
     return _single(prepared(df))
 
 
-def minimal_pair_dependencies(df: DataFrame, nulls: str = NULLS_REFERENCE) -> list[tuple[list[str], str]]:
+def minimal_pair_dependencies(df: DataFrame, nulls: str = NULLS_IGNORED) -> list[tuple[list[str], str]]:
     """Two-column dependencies whose dependent neither column determines alone."""
     table = prepared(df)
     return _pairs(table, nulls, _single(table))
@@ -158,7 +158,7 @@ def fd_single_column(df: DataFrame, table_name: str) -> DataFrame:
     return _result(df.sparkSession, table_name, fds)
 
 
-def fd_minimal_pairs(df: DataFrame, table_name: str, nulls: str = NULLS_REFERENCE) -> DataFrame:
+def fd_minimal_pairs(df: DataFrame, table_name: str, nulls: str = NULLS_IGNORED) -> DataFrame:
     """(table_name, [X1, X2], A) for every minimal two-column dependency."""
     return _result(df.sparkSession, table_name, minimal_pair_dependencies(df, nulls))
 
@@ -169,7 +169,7 @@ def fd_violations(df: DataFrame, lhs: Sequence[str], rhs: str, count_name: str)
             .where(F.col(count_name) > 1))
 
 
-def fd_schema_report(tables: Mapping[str, DataFrame], nulls: str = NULLS_REFERENCE) -> DataFrame:
+def fd_schema_report(tables: Mapping[str, DataFrame], nulls: str = NULLS_IGNORED) -> DataFrame:
     """Level-1 and level-2 dependencies of every table, as one result."""
     def one_table(name: str, df: DataFrame) -> list[tuple]:
         table = prepared(df)
