@@ -14,6 +14,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # target size of a post-shuffle partition; AQE merges smaller ones
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # a partition this much above the median, and above the size below, is split
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    # input splits: review text is wide, so keep scan tasks moderate
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
 }
 

@@ -30,6 +30,7 @@ def capped_checkins(feed: DataFrame) -> DataFrame:
               .agg(F.sum("size").alias("rows"), F.max("size").alias("size"))
               .persist())
     found = first_over_budget(groups, ["business_id", "doc_hash"], "rows", cap)
+    groups.unpersist()
     times = ingest.checkin_pieces(feed).withColumn("doc_hash", F.xxhash64("date"))
     out_cols = ["business_id", ingest.piece_time(F.col("piece")).alias("checkin_date")]
     if found is None:

@@ -138,13 +138,20 @@ def _pairs(table: DataFrame, nulls: str, single: Mapping[str, set[str]]) -> list
 
 def single_column_dependencies(df: DataFrame) -> dict[str, set[str]]:
     """Column -> the set of other columns it determines (NULL is a value)."""
-    return _single(prepared(df))
+    table = prepared(df)
+    try:
+        return _single(table)
+    finally:
+        table.unpersist()
 
 
 def minimal_pair_dependencies(df: DataFrame, nulls: str = NULLS_IGNORED) -> list[tuple[list[str], str]]:
     """Two-column dependencies whose dependent neither column determines alone."""
     table = prepared(df)
-    return _pairs(table, nulls, _single(table))
+    try:
+        return _pairs(table, nulls, _single(table))
+    finally:
+        table.unpersist()
 
 
 def _result(spark: SparkSession, table_name: str, fds: list[tuple[list[str], str]]) -> DataFrame:
@@ -173,11 +180,14 @@ def fd_schema_report(tables: Mapping[str, DataFrame], nulls: str = NULLS_IGNORED
     """Level-1 and level-2 dependencies of every table, as one result."""
     def one_table(name: str, df: DataFrame) -> list[tuple]:
         table = prepared(df)
-        single = _single(table)
-        found = [(name, [x], a, 1) for x in df.columns for a in df.columns if a in single.get(x, set())]
-        if len(df.columns) > 2:
-            found += [(name, lhs, a, 2) for lhs, a in _pairs(table, nulls, single)]
-        return found
+        try:
+            single = _single(table)
+            found = [(name, [x], a, 1) for x in df.columns for a in df.columns if a in single.get(x, set())]
+            if len(df.columns) > 2:
+                found += [(name, lhs, a, 2) for lhs, a in _pairs(table, nulls, single)]
+            return found
+        finally:
+            table.unpersist()
 
     results, failures = run_all({name: (lambda n=name, d=df: one_table(n, d)) for name, df in tables.items()})
     if failures:
