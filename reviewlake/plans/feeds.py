@@ -24,7 +24,7 @@ TABLE_SOURCES = {
 
 
 def feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    return read_feed(spark, feed_path(feed_dir, name), schemas.FEEDS[name])
+    return read_feed(spark, feed_path(feed_dir, name, spark), schemas.FEEDS[name])
 
 
 def tables(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:

@@ -30,12 +30,25 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str | Non
     return reader.format(fmt).load(path)
 
 
-def feed_path(feed_dir: str, feed: str) -> str:
-    """Location of a feed stored as ``<feed_dir>/<feed>.parquet``."""
-    return f"{feed_dir.rstrip('/')}/{feed}.parquet"
+FEED_SUFFIXES = (".parquet", ".jsonl", ".json")
+
+
+def feed_path(feed_dir: str, feed: str, spark: SparkSession | None = None) -> str:
+    """Location of a feed: ``<feed_dir>/<feed>.parquet``, or ``.jsonl`` / ``.json``.
+
+    Without a session the Parquet name is returned; with one, the first
+    suffix that exists is used.
+    """
+    base = f"{feed_dir.rstrip('/')}/{feed}"
+    if spark is not None:
+        from reviewlake import storage
+        for suffix in FEED_SUFFIXES:
+            if storage.path_exists(spark, base + suffix):
+                return base + suffix
+    return base + FEED_SUFFIXES[0]
 
 
 def read_feeds(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
     """All five feeds of a folder, keyed by feed name."""
-    return {name: read_feed(spark, feed_path(feed_dir, name), schema)
+    return {name: read_feed(spark, feed_path(feed_dir, name, spark), schema)
             for name, schema in schemas.FEEDS.items()}

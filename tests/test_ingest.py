@@ -116,3 +116,13 @@ def test_capped_checkins_with_identical_documents(spark):
 def test_load_tables_equal_their_jobs(spark):
     counts = {r.table_name: r.row_count for r in load.load_all_feeds(spark, data_dir("sf0.001")).collect()}
     assert set(counts) == set(load.TABLE_ORDER)
+
+
+def test_json_lines_feed_loads_like_parquet(spark, scratch):
+    from reviewlake.plans.feeds import table
+
+    folder = data_dir("odd")
+    biz = feed(spark, folder, "biz_feed")
+    biz.write.json(f"{scratch}/biz_feed.jsonl")
+    from_json = table(spark, scratch, "business").collect()
+    assert Counter(from_json) == Counter(table(spark, folder, "business").collect())
