@@ -1,12 +1,13 @@
 """Functional-dependency discovery: which columns determine which.
 
 ``X -> A`` holds when rows that agree on ``X`` agree on ``A``.  All candidate
-determinants of one size are tested in one aggregation with grouping sets:
-every group computes, per column, its minimum, maximum and non-NULL count, and
-a group breaks ``X -> A`` when the minimum differs from the maximum, or, with
-NULL treated as a value, when ``A`` is NULL in some rows but not all.  A
-second, tiny aggregation folds groups into one flag per candidate, so only
-those flags reach the driver.  Determinants hold one or two columns.
+determinants, of one and of two columns, are tested together in aggregation
+passes with grouping sets: every group computes, per column, its minimum,
+maximum and non-NULL count, and a group breaks ``X -> A`` when the minimum
+differs from the maximum, or, with NULL treated as a value, when ``A`` is
+NULL in some rows but not all.  A second, tiny aggregation folds groups into
+flags per candidate for both NULL modes, so only those flags reach the
+driver.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ NULLS_IGNORED = "ignored"       # two-column tests ignore NULL dependents
 NULLS_EQUAL = "equal"           # NULL is an ordinary value at both levels
 
 # Grouping sets evaluated per aggregation job; bounds the rows Spark's Expand
-# operator produces from each input row.
-SETS_PER_JOB = 12
+# operator produces from each input row.  A nine-column table has 9 single
+# and 36 pair determinants, so one job covers it.
+SETS_PER_JOB = 48
 
 RESULT_SCHEMA = "table_name string, lhs array<string>, rhs string"
 
@@ -59,9 +61,14 @@ def compact_columns(df: DataFrame) -> DataFrame:
     return df.select(*[_hashed(c).alias(c) if c in safe else F.col(c) for c in df.columns])
 
 
-def _violations(df: DataFrame, determinants: Sequence[tuple[str, ...]],
-                null_is_value: bool) -> dict[tuple[str, ...], set[str]]:
-    """For each determinant, the columns it fails to determine."""
+def _violations(df: DataFrame, determinants: Sequence[tuple[str, ...]]
+                ) -> dict[tuple[str, ...], tuple[set[str], set[str]]]:
+    """For each determinant, the columns it fails to determine.
+
+    Returns two sets per determinant: failures when NULL dependents are
+    ignored, and failures when NULL is an ordinary value.  Both come from
+    the same per-group minimum, maximum and non-NULL count.
+    """
     cols = df.columns
     width = len(cols)
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -71,10 +78,10 @@ def _violations(df: DataFrame, determinants: Sequence[tuple[str, ...]],
         F.grouping_id().alias("_gid"), *aggs)
     flags = []
     for i in range(width):
-        broken = F.col(f"_min{i}") != F.col(f"_max{i}")
-        if null_is_value:
-            broken = broken | ((F.col(f"_cnt{i}") > 0) & (F.col(f"_cnt{i}") < F.col("_n")))
-        flags.append(F.max(F.coalesce(broken, F.lit(False))).alias(f"_bad{i}"))
+        differs = F.coalesce(F.col(f"_min{i}") != F.col(f"_max{i}"), F.lit(False))
+        mixed = (F.col(f"_cnt{i}") > 0) & (F.col(f"_cnt{i}") < F.col("_n"))
+        flags.append(F.max(differs).alias(f"_bad{i}"))
+        flags.append(F.max(differs | mixed).alias(f"_badn{i}"))
     rows = grouped.groupBy("_gid").agg(*flags).collect()
 
     def gid_of(det):
@@ -91,7 +98,8 @@ def _violations(df: DataFrame, determinants: Sequence[tuple[str, ...]],
         r = by_gid.get(gid_of(det))
         if r is None:
             continue  # no rows at all: nothing can be decided
-        out[det] = {cols[i] for i in range(width) if r[f"_bad{i}"] and cols[i] not in det}
+        out[det] = ({cols[i] for i in range(width) if r[f"_bad{i}"] and cols[i] not in det},
+                    {cols[i] for i in range(width) if r[f"_badn{i}"] and cols[i] not in det})
     return out
 
 
@@ -110,37 +118,42 @@ def _batched(items: Sequence, size: int):
         yield items[start:start + size]
 
 
-def _single(table: DataFrame) -> dict[str, set[str]]:
-    cols = table.columns
-    found: dict[str, set[str]] = {}
-    for batch in _batched([(c,) for c in cols], SETS_PER_JOB):
-        for det, bad in _violations(table, batch, null_is_value=True).items():
-            found[det[0]] = {c for c in cols if c != det[0] and c not in bad}
-    return found
-
+def _discover(table: DataFrame, nulls: str, pairs: bool
+              ) -> tuple[dict[str, set[str]], list[tuple[list[str], str]]]:
+    """Single-column dependencies and, if asked, minimal two-column ones.
 
-def _pairs(table: DataFrame, nulls: str, single: Mapping[str, set[str]]) -> list[tuple[list[str], str]]:
+    All determinants of both sizes are tested in the same aggregation passes;
+    a pair's dependent is dropped afterwards when either column alone
+    determines it.
+    """
     cols = table.columns
-    candidates = {}
-    for x1, x2 in combinations(cols, 2):
-        targets = [a for a in cols if a not in (x1, x2)
-                   and a not in single.get(x1, set()) and a not in single.get(x2, set())]
-        if targets:
-            candidates[(x1, x2)] = targets
-    fds = []
-    for batch in _batched(list(candidates), SETS_PER_JOB):
-        for det, bad in _violations(table, batch, null_is_value=(nulls == NULLS_EQUAL)).items():
-            fds += [([det[0], det[1]], a) for a in candidates[det] if a not in bad]
+    determinants = [(c,) for c in cols]
+    if pairs and len(cols) > 2:
+        determinants += list(combinations(cols, 2))
+    failures = {}
+    for batch in _batched(determinants, SETS_PER_JOB):
+        failures.update(_violations(table, batch))
+    single = {det[0]: {c for c in cols if c != det[0] and c not in failures[det][1]}
+              for det in determinants if len(det) == 1 and det in failures}
+    found = []
+    for det in determinants:
+        if len(det) != 2 or det not in failures:
+            continue
+        x1, x2 = det
+        bad = failures[det][1] if nulls == NULLS_EQUAL else failures[det][0]
+        found += [([x1, x2], a) for a in cols
+                  if a not in det and a not in bad
+                  and a not in single.get(x1, set()) and a not in single.get(x2, set())]
     order = {c: i for i, c in enumerate(cols)}
-    fds.sort(key=lambda fd: (order[fd[0][0]], order[fd[0][1]], order[fd[1]]))
-    return fds
+    found.sort(key=lambda fd: (order[fd[0][0]], order[fd[0][1]], order[fd[1]]))
+    return single, found
 
 
 def single_column_dependencies(df: DataFrame) -> dict[str, set[str]]:
     """Column -> the set of other columns it determines (NULL is a value)."""
     table = prepared(df)
     try:
-        return _single(table)
+        return _discover(table, NULLS_IGNORED, pairs=False)[0]
     finally:
         table.unpersist()
 
@@ -149,7 +162,7 @@ def minimal_pair_dependencies(df: DataFrame, nulls: str = NULLS_IGNORED) -> list
     """Two-column dependencies whose dependent neither column determines alone."""
     table = prepared(df)
     try:
-        return _pairs(table, nulls, _single(table))
+        return _discover(table, nulls, pairs=True)[1]
     finally:
         table.unpersist()
 
@@ -181,11 +194,9 @@ def fd_schema_report(tables: Mapping[str, DataFrame], nulls: str = NULLS_IGNORED
     def one_table(name: str, df: DataFrame) -> list[tuple]:
         table = prepared(df)
         try:
-            single = _single(table)
+            single, pairs = _discover(table, nulls, pairs=True)
             found = [(name, [x], a, 1) for x in df.columns for a in df.columns if a in single.get(x, set())]
-            if len(df.columns) > 2:
-                found += [(name, lhs, a, 2) for lhs, a in _pairs(table, nulls, single)]
-            return found
+            return found + [(name, lhs, a, 2) for lhs, a in pairs]
         finally:
             table.unpersist()
 
