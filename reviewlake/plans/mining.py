@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.concurrent import run_all
 from reviewlake.operators import mining, quality
 from reviewlake.plans.feeds import table
 from reviewlake.plans.warehouse import Warehouse
@@ -58,11 +59,17 @@ def city_rule_mining(spark: SparkSession, feed_dir: str) -> DataFrame:
     """
     wh = Warehouse.fresh(spark, "mining")
     baskets = wh.put("baskets", _baskets(spark, feed_dir))
-    wh.write("flags/id_length", quality.validate_id_length(baskets))
-    wh.write("flags/city_domain", quality.validate_city_domain(baskets))
-    wh.write("itemsets", mining.frequent_itemsets(baskets), partition_by=["segment", "level"])
+    # the flag reports, the itemsets and the segment sizes are independent
+    _, failures = run_all({
+        "id_length": lambda: wh.write("flags/id_length", quality.validate_id_length(baskets)),
+        "city_domain": lambda: wh.write("flags/city_domain", quality.validate_city_domain(baskets)),
+        "itemsets": lambda: wh.write("itemsets", mining.frequent_itemsets(baskets),
+                                     partition_by=["segment", "level"]),
+        "basket_counts": lambda: wh.write("basket_counts", mining.segment_basket_counts(baskets)),
+    })
+    if failures:
+        raise next(iter(failures.values()))
     itemsets = wh.read("itemsets").select("segment", "items", "level", "support_count")
-    counts = wh.put("basket_counts", mining.segment_basket_counts(baskets))
-    return mining.association_rules(itemsets, counts)
+    return mining.association_rules(itemsets, wh.read("basket_counts"))
 
 
