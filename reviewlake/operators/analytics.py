@@ -52,6 +52,21 @@ def holiday_label(ts) -> F.Column:
     return label
 
 
+def holiday_range(ts) -> F.Column:
+    """A plain time range around all holidays, which a Parquet scan can use.
+
+    The holiday test itself is an expression on month and day that no file
+    statistic can answer; this range lets stored check-ins skip row groups
+    and files outside the counted years before the test runs.
+    """
+    first = min(HOLIDAY_YEARS)
+    last = max(HOLIDAY_YEARS)
+    start = min(f"{first}-{m:02d}-{d:02d} 00:00:00" for m, d, _ in HOLIDAYS)
+    end = max(f"{last}-{m:02d}-{d:02d} 00:00:00" for m, d, _ in HOLIDAYS)
+    return (ts >= F.lit(start).cast("timestamp_ntz")) & (
+        ts < F.date_add(F.lit(end).cast("timestamp_ntz"), 1).cast("timestamp_ntz"))
+
+
 def holiday_checkins(checkin: DataFrame, business: DataFrame) -> DataFrame:
     """Check-ins per business and holiday, pooled over 2016-2018, most first.
 
@@ -60,7 +75,8 @@ def holiday_checkins(checkin: DataFrame, business: DataFrame) -> DataFrame:
     rows reach the aggregation.  business_id is not output: two branches of a
     chain can give identical rows, and both are kept.
     """
-    counted = (checkin.select("business_id", holiday_label(F.col("checkin_date")).alias("holiday"))
+    counted = (checkin.where(holiday_range(F.col("checkin_date")))
+               .select("business_id", holiday_label(F.col("checkin_date")).alias("holiday"))
                .where(F.col("holiday").isNotNull())
                .groupBy("business_id", "holiday")
                .agg(F.count(F.lit(1)).alias("checkins")))
