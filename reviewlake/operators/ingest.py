@@ -51,7 +51,7 @@ def business_category(feed: DataFrame, trim: bool = False) -> DataFrame:
 
 # -- users ------------------------------------------------------------------
 
-def _member_since(feed: DataFrame) -> Column:
+def _member_since() -> Column:
     return parse_time(F.col("member_since"))
 
 
@@ -61,31 +61,35 @@ def user_table(feed: DataFrame) -> DataFrame:
     The mean rating comes from the feed's ``stars`` when present, else from
     ``average_stars``.
     """
-    ok = F.col("member_since").isNull() | _member_since(feed).isNotNull()
+    ok = F.col("member_since").isNull() | _member_since().isNotNull()
     return feed.where(ok).select(
         "user_id", "name", F.col("review_count").cast("int"),
-        _member_since(feed).alias("member_since"),
+        _member_since().alias("member_since"),
         F.col("useful").cast("int"), F.col("funny").cast("int"), F.col("cool").cast("int"),
         F.col("fans").cast("int"),
         F.coalesce(F.col("stars"), F.col("average_stars")).cast("double").alias("average_stars"),
     )
 
 
-def user_rejects(feed: DataFrame) -> DataFrame:
-    bad_time = F.col("member_since").isNotNull() & _member_since(feed).isNull()
-    bad_elite = F.coalesce(_elite_unreadable(), F.lit(False))
-    return _rejects(feed, "member_feed", INVALID_TIME, bad_time).unionByName(
-        _rejects(feed, "member_feed", INVALID_ELITE, bad_elite))
+def _elite_pieces() -> Column:
+    return split_pieces(F.col("elite"))
+
 
+def _is_year(piece: Column) -> Column:
+    text = trim_spaces(piece)
+    return text.rlike(INTEGER_PATTERN) & text.try_cast("int").isNotNull()
 
-def _elite_years() -> Column:
-    pieces = split_pieces(F.col("elite"))
-    return F.transform(pieces, lambda p: F.when(
-        trim_spaces(p).rlike(INTEGER_PATTERN), trim_spaces(p).try_cast("int")))
 
+def _elite_ok() -> Column:
+    """True when every piece is an integer; NULL for an empty or NULL list."""
+    return F.forall(_elite_pieces(), _is_year)
 
-def _elite_unreadable() -> Column:
-    return F.exists(_elite_years(), lambda y: y.isNull())
+
+def user_rejects(feed: DataFrame) -> DataFrame:
+    bad_time = F.col("member_since").isNotNull() & _member_since().isNull()
+    bad_elite = ~F.coalesce(_elite_ok(), F.lit(True))
+    return _rejects(feed, "member_feed", INVALID_TIME, bad_time).unionByName(
+        _rejects(feed, "member_feed", INVALID_ELITE, bad_elite))
 
 
 def user_elite(feed: DataFrame) -> DataFrame:
@@ -94,9 +98,9 @@ def user_elite(feed: DataFrame) -> DataFrame:
     A list with any piece that is not an integer yields no rows; it goes to
     quarantine through :func:`user_rejects`.
     """
-    years = feed.select("user_id", _elite_years().alias("years"))
-    return (years.where(~F.coalesce(F.exists("years", lambda y: y.isNull()), F.lit(False)))
-            .select("user_id", F.explode("years").alias("elite")))
+    return (feed.where(_elite_ok())
+            .select("user_id", F.explode(_elite_pieces()).alias("piece"))
+            .select("user_id", trim_spaces(F.col("piece")).try_cast("int").alias("elite")))
 
 
 def user_friend(feed: DataFrame, trim: bool = False) -> DataFrame:
