@@ -29,7 +29,7 @@ def review_stream_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stream the review feed into the keyed review table until caught up."""
     wh = Warehouse.fresh(spark, "review-stream")
     store = streams.review_upsert_stream(
-        spark, feed_path(feed_dir, "review_feed"), wh.path("review"),
+        spark, feed_path(feed_dir, "review_feed", spark), wh.path("review"),
         wh.path("quarantine"), wh.path("_checkpoint"))
     return store.read()
 
@@ -37,7 +37,7 @@ def review_stream_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
 def checkin_stream_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stream the check-in feed into the check-in table until caught up."""
     wh = Warehouse.fresh(spark, "checkin-stream")
-    streams.checkin_stream(spark, feed_path(feed_dir, "checkin_feed"), wh.path("checkin"),
+    streams.checkin_stream(spark, feed_path(feed_dir, "checkin_feed", spark), wh.path("checkin"),
                            wh.path("quarantine"), wh.path("_checkpoint"))
     return streams.read_batches(spark, wh.path("checkin"), schemas.CHECKIN)
 
@@ -53,7 +53,7 @@ def holiday_checkins_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     holiday_checkins: name, state, count and holiday label, most first.
     """
     wh = Warehouse.fresh(spark, "holiday-stream")
-    store = streams.holiday_counts_stream(spark, feed_path(feed_dir, "checkin_feed"), wh.path("counts"),
+    store = streams.holiday_counts_stream(spark, feed_path(feed_dir, "checkin_feed", spark), wh.path("counts"),
                                           wh.path("quarantine"), wh.path("_checkpoint"))
     business = ingest.business(feed(spark, feed_dir, "biz_feed")).select("business_id", "name", "state")
     return (store.read().join(business, "business_id")

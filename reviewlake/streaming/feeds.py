@@ -18,17 +18,23 @@ from reviewlake.operators import analytics, ingest
 from reviewlake.operators.upsert import VersionedStore
 
 
-def read_feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """A file feed (Parquet files in a folder, or one file) as a stream.
+def read_feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None,
+                     fmt: str | None = None) -> DataFrame:
+    """A file feed (Parquet or JSON-lines files in a folder, or one file) as a stream.
 
     The file source lists folders; a single file is named by a one-file glob.
+    JSON lines are read in FAILFAST mode, as in batch reads.
     """
-    if path.rstrip("/").endswith(".parquet") and storage.is_file(spark, path):
-        path = path.rstrip("/")[:-1] + "[t]"
+    path = path.rstrip("/")
+    fmt = fmt or ("json" if path.lower().endswith((".json", ".jsonl")) else "parquet")
+    if storage.is_file(spark, path):
+        path = path[:-1] + f"[{path[-1]}]"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    if fmt == "json":
+        return reader.option("mode", "FAILFAST").json(path)
+    return reader.format(fmt).load(path)
 
 
 def _commit_once(df: DataFrame, path: str) -> None:

@@ -192,3 +192,12 @@ def test_holiday_count_stream_in_batches_with_restart(spark, scratch):
     assert got == Counter(tuple(r) for r in labelled.collect())
     assert streams.read_batches(spark, f"{scratch}/q", schemas.REJECTS).count() == \
         ingest.checkin_rejects(checkin_feed).count()
+
+
+def test_checkin_stream_from_json_lines(spark, scratch):
+    checkin_feed = feed(spark, data_dir("sf0.001"), "checkin_feed")
+    checkin_feed.repartition(3).write.json(f"{scratch}/feed.jsonl")
+    streams.checkin_stream(spark, f"{scratch}/feed.jsonl", f"{scratch}/checkin", f"{scratch}/q",
+                           f"{scratch}/ck", files_per_batch=1)
+    got = Counter(streams.read_batches(spark, f"{scratch}/checkin", schemas.CHECKIN).collect())
+    assert got == Counter(ingest.checkin(checkin_feed).collect())
