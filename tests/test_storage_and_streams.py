@@ -201,3 +201,11 @@ def test_checkin_stream_from_json_lines(spark, scratch):
                            f"{scratch}/ck", files_per_batch=1)
     got = Counter(streams.read_batches(spark, f"{scratch}/checkin", schemas.CHECKIN).collect())
     assert got == Counter(ingest.checkin(checkin_feed).collect())
+
+
+def test_append_casts_to_the_table_layout(spark, scratch):
+    from pyspark.sql.types import StructType
+    schema = StructType.fromDDL("a int, b string")
+    reordered = spark.createDataFrame([("x", 1)], "b string, a long")
+    back = append_table(reordered, f"{scratch}/t", schema)
+    assert back.schema == schema and back.collect()[0].asDict() == {"a": 1, "b": "x"}
