@@ -85,10 +85,13 @@ def _step(wh: Warehouse, name: str, make: Callable[[], DataFrame],
 
 
 def run_load(spark: SparkSession, feed_dir: str, wh: Warehouse,
-             on_step: Callable[[str], None] | None = None, load_id: str = "load") -> DataFrame:
+             on_step: Callable[[str], None] | None = None, load_id: str = "load",
+             catalog_prefix: str | None = None) -> DataFrame:
     """Run (or finish) the whole load into ``wh``; returns per-table row counts.
 
     ``on_step`` is called with the name of every output as it is committed.
+    With ``catalog_prefix`` the eight tables are also registered in the
+    session catalog as ``<prefix><table>``.
     """
     _, failures = run_all({
         feed_name: (lambda f=feed_name: ingest_feed_tables(spark, feed_dir, wh, f, on_step))
@@ -97,6 +100,9 @@ def run_load(spark: SparkSession, feed_dir: str, wh: Warehouse,
         raise LoadFailed(f"feeds failed: {sorted(failures)}") from next(iter(failures.values()))
 
     tables = stored_tables(wh)
+    if catalog_prefix is not None:
+        for name in TABLE_ORDER:
+            wh.register(f"tables/{name}", f"{catalog_prefix}{name}")
     baskets = mining.restaurant_baskets(tables["business"], tables["business_category"])
     audit_inputs = dict(tables, baskets=baskets)
     audits = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import schemas
@@ -13,10 +15,11 @@ from reviewlake.sources.tables import scan_table as read_stored
 
 
 def scan_table(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Store the business table, then read it back by its path."""
+    """Store the business table, register it under a name, and read it by that name."""
     wh = Warehouse.fresh(spark, "scan")
     wh.write("business", table(spark, feed_dir, "business"))
-    return read_stored(spark, wh.path("business"))
+    name = wh.register("business", f"business_{uuid.uuid4().hex[:12]}")
+    return read_stored(spark, name)
 
 
 def scan_jsonl(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -32,6 +32,17 @@ class Warehouse:
     def read(self, name: str, schema=None) -> DataFrame:
         return storage.read_table(self.spark, self.path(name), schema)
 
+    def register(self, name: str, table_name: str) -> str:
+        """Name the committed table ``name`` in the session catalog.
+
+        The table is registered as an external Parquet table over its folder,
+        so ``spark.table(table_name)`` and SQL read it; with a shared
+        metastore the name outlives the session.
+        """
+        if not self.spark.catalog.tableExists(table_name):
+            self.spark.catalog.createTable(table_name, path=self.path(name), source="parquet")
+        return table_name
+
     def put(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` and return the stored table."""
         self.write(name, df)

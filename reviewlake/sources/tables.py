@@ -10,7 +10,12 @@ from pyspark.sql.types import StructType
 from reviewlake import storage
 
 
-def scan_table(spark: SparkSession, path: str) -> DataFrame:
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Every row and column of the table registered as ``name``, in stored order."""
+    return spark.table(name)
+
+
+def scan_path(spark: SparkSession, path: str) -> DataFrame:
     """Every row and column of the committed table at ``path``, in stored order."""
     return storage.read_table(spark, path)
 

@@ -209,3 +209,12 @@ def test_append_casts_to_the_table_layout(spark, scratch):
     reordered = spark.createDataFrame([("x", 1)], "b string, a long")
     back = append_table(reordered, f"{scratch}/t", schema)
     assert back.schema == schema and back.collect()[0].asDict() == {"a": 1, "b": "x"}
+
+
+def test_load_registers_tables_by_name(spark, scratch):
+    import uuid
+    prefix = f"load_{uuid.uuid4().hex[:8]}_"
+    counts = {r.table_name: r.row_count for r in load.run_load(
+        spark, data_dir("sf0.001"), Warehouse(spark, f"{scratch}/wh"), catalog_prefix=prefix).collect()}
+    assert spark.table(f"{prefix}review").count() == counts["review"]
+    assert spark.sql(f"SELECT count(*) AS n FROM {prefix}checkin").first().n == counts["checkin"]
