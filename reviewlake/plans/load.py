@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake import schemas
+from reviewlake import schemas, storage
 from reviewlake.operators import documents, ingest, mining, quality
 from reviewlake.concurrent import run_all
 from reviewlake.plans.feeds import TABLE_SOURCES, feed
@@ -37,6 +37,18 @@ COLLECTIONS = {"business": "Business", "user": "Users", "review": "Review",
 
 TABLE_ORDER = tuple(TABLE_SOURCES)
 
+# Bucket keys for a bucketed load.  Only tables whose key is unique or
+# repeats a bounded number of times are bucketed; check-ins, reviews and tips
+# are not bucketed by business, because one business can hold a third of
+# their rows and its bucket would become one oversized task.
+BUCKET_KEYS = {
+    "business": "business_id",
+    "business_category": "business_id",
+    "user_table": "user_id",
+    "user_friend": "user_id",
+    "user_elite": "user_id",
+}
+
 
 class LoadFailed(RuntimeError):
     """Raised after the load when one or more feeds could not be loaded."""
@@ -46,13 +58,26 @@ def _quarantine(name: str) -> str:
     return f"quarantine/{name}"
 
 
+def _table_writer(wh: Warehouse, catalog_prefix: str | None, buckets: int | None
+                  ) -> Callable[[str, DataFrame], None]:
+    def write(table_name: str, df: DataFrame) -> None:
+        if catalog_prefix is not None and buckets and table_name in BUCKET_KEYS:
+            storage.write_bucketed_table(df, wh.path(f"tables/{table_name}"), f"{catalog_prefix}{table_name}",
+                                         BUCKET_KEYS[table_name], buckets)
+        else:
+            wh.write(f"tables/{table_name}", df)
+    return write
+
+
 def ingest_feed_tables(spark: SparkSession, feed_dir: str, wh: Warehouse, feed_name: str,
-                       on_step: Callable[[str], None] | None = None) -> None:
+                       on_step: Callable[[str], None] | None = None,
+                       write: Callable[[str, DataFrame], None] | None = None) -> None:
     """Write the tables and quarantine of one feed, skipping committed ones."""
+    write = write or _table_writer(wh, None, None)
     source = feed(spark, feed_dir, feed_name)
     for table_name, (src, make) in TABLE_SOURCES.items():
         if src == feed_name and not wh.exists(f"tables/{table_name}"):
-            wh.write(f"tables/{table_name}", make(source))
+            write(table_name, make(source))
             if on_step:
                 on_step(f"tables/{table_name}")
     if feed_name in QUARANTINE_SOURCES and not wh.exists(_quarantine(feed_name)):
@@ -61,10 +86,26 @@ def ingest_feed_tables(spark: SparkSession, feed_dir: str, wh: Warehouse, feed_n
             on_step(_quarantine(feed_name))
 
 
-def stored_tables(wh: Warehouse) -> dict[str, DataFrame]:
+def stored_tables(wh: Warehouse, catalog_prefix: str | None = None) -> dict[str, DataFrame]:
+    """The eight stored tables, by catalog name when they are registered."""
+    if catalog_prefix is not None:
+        return {name: wh.spark.table(f"{catalog_prefix}{name}") for name in TABLE_ORDER}
     return {name: wh.read(f"tables/{name}", schemas.TABLES[name]) for name in TABLE_ORDER}
 
 
+def register_tables(wh: Warehouse, catalog_prefix: str, buckets: int | None = None) -> None:
+    """Name the eight committed tables in the catalog, with their bucket layout."""
+    for name in TABLE_ORDER:
+        table_name = f"{catalog_prefix}{name}"
+        if wh.spark.catalog.tableExists(table_name):
+            continue
+        if buckets and name in BUCKET_KEYS:
+            storage.register_bucketed(wh.spark, wh.path(f"tables/{name}"), table_name,
+                                      schemas.TABLES[name], BUCKET_KEYS[name], buckets)
+        else:
+            wh.register(f"tables/{name}", table_name)
+
+
 def document_sets(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The five document sets, as typed rows (nested lists kept as arrays)."""
     return {
@@ -86,23 +127,25 @@ def _step(wh: Warehouse, name: str, make: Callable[[], DataFrame],
 
 def run_load(spark: SparkSession, feed_dir: str, wh: Warehouse,
              on_step: Callable[[str], None] | None = None, load_id: str = "load",
-             catalog_prefix: str | None = None) -> DataFrame:
+             catalog_prefix: str | None = None, buckets: int | None = None) -> DataFrame:
     """Run (or finish) the whole load into ``wh``; returns per-table row counts.
 
     ``on_step`` is called with the name of every output as it is committed.
     With ``catalog_prefix`` the eight tables are also registered in the
-    session catalog as ``<prefix><table>``.
+    session catalog as ``<prefix><table>``; adding ``buckets`` writes the
+    tables of :data:`BUCKET_KEYS` bucketed, so the document and audit joins
+    between them run without a shuffle.
     """
+    write = _table_writer(wh, catalog_prefix, buckets)
     _, failures = run_all({
-        feed_name: (lambda f=feed_name: ingest_feed_tables(spark, feed_dir, wh, f, on_step))
+        feed_name: (lambda f=feed_name: ingest_feed_tables(spark, feed_dir, wh, f, on_step, write))
         for feed_name in schemas.FEEDS})
     if failures:
         raise LoadFailed(f"feeds failed: {sorted(failures)}") from next(iter(failures.values()))
 
-    tables = stored_tables(wh)
     if catalog_prefix is not None:
-        for name in TABLE_ORDER:
-            wh.register(f"tables/{name}", f"{catalog_prefix}{name}")
+        register_tables(wh, catalog_prefix, buckets)
+    tables = stored_tables(wh, catalog_prefix)
     baskets = mining.restaurant_baskets(tables["business"], tables["business_category"])
     audit_inputs = dict(tables, baskets=baskets)
     audits = {

@@ -91,3 +91,32 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+
+
+def write_bucketed_table(df: DataFrame, path: str, table_name: str, key: str, buckets: int) -> None:
+    """Write ``df`` bucketed and sorted by ``key`` and register it as ``table_name``.
+
+    Spark writes buckets only through a catalog table, so the data is written
+    under a staging name and a temporary catalog entry, moved into place, and
+    then registered with its bucket layout; later joins and aggregations on
+    ``key`` with another table bucketed the same way need no shuffle.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        raise FileExistsError(path)
+    staging = staging_path(path)
+    temp_name = f"{table_name}_staging_{uuid.uuid4().hex[:8]}"
+    (df.write.bucketBy(buckets, key).sortBy(key).format("parquet")
+       .option("path", staging).saveAsTable(temp_name))
+    spark.catalog.dropTempView(temp_name)
+    spark.sql(f"DROP TABLE IF EXISTS {temp_name}")
+    commit_staged(spark, staging, path)
+    register_bucketed(spark, path, table_name, df.schema, key, buckets)
+
+
+def register_bucketed(spark: SparkSession, path: str, table_name: str, schema,
+                      key: str, buckets: int) -> None:
+    """Register the bucketed folder at ``path`` as ``table_name`` with its layout."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({columns}) USING parquet "
+              f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'")

@@ -218,3 +218,26 @@ def test_load_registers_tables_by_name(spark, scratch):
         spark, data_dir("sf0.001"), Warehouse(spark, f"{scratch}/wh"), catalog_prefix=prefix).collect()}
     assert spark.table(f"{prefix}review").count() == counts["review"]
     assert spark.sql(f"SELECT count(*) AS n FROM {prefix}checkin").first().n == counts["checkin"]
+
+
+def test_bucketed_load_joins_without_shuffle(spark, scratch):
+    import uuid
+    from reviewlake.operators import documents
+
+    prefix = f"bk_{uuid.uuid4().hex[:8]}_"
+    folder = data_dir("sf0.001")
+    plain = {r.table_name: r.row_count for r in load.run_load(
+        spark, folder, Warehouse(spark, f"{scratch}/plain")).collect()}
+    bucketed = {r.table_name: r.row_count for r in load.run_load(
+        spark, folder, Warehouse(spark, f"{scratch}/bk"), catalog_prefix=prefix, buckets=4).collect()}
+    assert bucketed == plain
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        tables = load.stored_tables(Warehouse(spark, f"{scratch}/bk"), prefix)
+        docs = documents.business_documents(tables["business"], tables["business_category"])
+        plan = docs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in plan
+    assert docs.count() == plain["business"]
