@@ -82,3 +82,16 @@ def test_export_and_collections(spark):
     assert by_coll["Review"] == counts["review"] and by_coll["Users"] == counts["user"]
     for r in loaded.collect():
         assert ":null" not in r.doc and "[]" not in r.doc and "{}" not in r.doc
+
+
+def test_append_to_collection_through_a_data_source(spark, scratch):
+    from reviewlake.sources.collections import append_to_collection
+
+    docs = doc_jobs.user_documents(spark, data_dir("odd"))
+    target = f"{scratch}/Users"
+    append_to_collection(docs, "json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}, target)
+    append_to_collection(docs, "json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}, target)
+    lines = spark.read.text(target).collect()
+    assert len(lines) == 2 * docs.count()
+    for line in lines:
+        assert ":null" not in line.value and "[]" not in line.value and "{}" not in line.value
