@@ -61,3 +61,20 @@ def test_clean_matches_python_definition_and_is_idempotent(spark):
         .select(F.from_json("j", schema).alias("r")).select("r.*")
     twice = [json.loads(r.doc) for r in again.select(clean_document(again).alias("doc")).collect()]
     assert sorted(map(json.dumps, twice)) == sorted(map(json.dumps, once))
+
+
+def test_split_pieces_rejoin_to_the_text(spark):
+    from reviewlake.functions import split_pieces, trim_spaces
+
+    rng = random.Random(11)
+    alphabet = ["a", "B", " ", ",", "\t", "é", "&", "'"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(300)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", "t", split_pieces(F.col("t")).alias("p"),
+                     F.transform(split_pieces(F.col("t")), trim_spaces).alias("q")).collect()
+    for r in rows:
+        if r.t == "":
+            assert r.p is None
+        else:
+            assert ",".join(r.p) == r.t
+            assert r.q == [piece.strip(" ") for piece in r.t.split(",")]
