@@ -22,21 +22,40 @@ HOLIDAY_YEARS = (2016, 2017, 2018)
 REVIEW_COUNT_THRESHOLD = 500
 
 
-def liked_businesses_by_city(business: DataFrame, review: DataFrame,
-                             keywords: Sequence[str] = LIKE_KEYWORDS) -> DataFrame:
-    """Per city, the number of businesses with a review containing a keyword.
+def reviews_mentioning(review: DataFrame, keywords: Sequence[str] = LIKE_KEYWORDS) -> DataFrame:
+    """Reviews whose text contains a keyword (case-sensitive substring, OR-ed).
 
-    Matching is a case-sensitive substring test ('unlikely' matches, 'Love'
-    does not).  Every city of ``business`` appears, with 0 when none match.
+    'unlikely' matches 'like', 'Love' does not match 'love'; NULL text never
+    matches.  The test reaches the Parquet scan as pushed string filters.
     """
     hit = None
     for word in keywords:
         test = F.col("review_text").contains(word)
         hit = test if hit is None else (hit | test)
-    liked = (review.where(hit).select("business_id").distinct()
-             .withColumn("liked", F.lit(1)))
-    return (business.select("business_id", "city")
-            .join(liked, "business_id", "left")
+    return review.where(hit)
+
+
+def liked_business_ids(review: DataFrame, keywords: Sequence[str] = LIKE_KEYWORDS) -> DataFrame:
+    """Distinct business ids with at least one matching review."""
+    return reviews_mentioning(review, keywords).select("business_id").distinct()
+
+
+def liked_flags(business: DataFrame, review: DataFrame,
+                keywords: Sequence[str] = LIKE_KEYWORDS) -> DataFrame:
+    """Every business with ``liked`` 1 when a review of it matches, else NULL."""
+    liked = liked_business_ids(review, keywords).withColumn("liked", F.lit(1))
+    return business.select("business_id", "city").join(liked, "business_id", "left")
+
+
+def liked_businesses_by_city(business: DataFrame, review: DataFrame,
+                             keywords: Sequence[str] = LIKE_KEYWORDS) -> DataFrame:
+    """Per city, the number of businesses with a review containing a keyword.
+
+    Every city of ``business`` appears, with 0 when none match.  Matching
+    review ids are de-duplicated per business before the join, so a hot
+    business crosses the shuffle once per partition.
+    """
+    return (liked_flags(business, review, keywords)
             .groupBy("city")
             .agg(F.count("liked").alias("businesses"))
             .orderBy(F.col("businesses").desc()))
@@ -67,6 +86,19 @@ def holiday_range(ts) -> F.Column:
         ts < F.date_add(F.lit(end).cast("timestamp_ntz"), 1).cast("timestamp_ntz"))
 
 
+def holiday_rows(checkin: DataFrame) -> DataFrame:
+    """Check-ins on a counted holiday, as (business_id, checkin_date, holiday)."""
+    return (checkin.where(holiday_range(F.col("checkin_date")))
+            .select("business_id", "checkin_date", holiday_label(F.col("checkin_date")).alias("holiday"))
+            .where(F.col("holiday").isNotNull()))
+
+
+def holiday_counts(checkin: DataFrame) -> DataFrame:
+    """Check-ins per (business_id, holiday); a hot business is pre-counted per partition."""
+    return (holiday_rows(checkin).groupBy("business_id", "holiday")
+            .agg(F.count(F.lit(1)).alias("checkins")))
+
+
 def holiday_checkins(checkin: DataFrame, business: DataFrame) -> DataFrame:
     """Check-ins per business and holiday, pooled over 2016-2018, most first.
 
@@ -75,16 +107,23 @@ def holiday_checkins(checkin: DataFrame, business: DataFrame) -> DataFrame:
     rows reach the aggregation.  business_id is not output: two branches of a
     chain can give identical rows, and both are kept.
     """
-    counted = (checkin.where(holiday_range(F.col("checkin_date")))
-               .select("business_id", holiday_label(F.col("checkin_date")).alias("holiday"))
-               .where(F.col("holiday").isNotNull())
-               .groupBy("business_id", "holiday")
-               .agg(F.count(F.lit(1)).alias("checkins")))
-    return (counted.join(business.select("business_id", "name", "state"), "business_id")
+    return (holiday_counts(checkin).join(business.select("business_id", "name", "state"), "business_id")
             .select("name", "state", "checkins", "holiday")
             .orderBy(F.col("checkins").desc()))
 
 
+def popular_businesses(business: DataFrame, min_reviews: int = REVIEW_COUNT_THRESHOLD) -> DataFrame:
+    """Businesses with more than ``min_reviews`` reviews; a NULL count fails."""
+    return business.where(F.col("review_count") > min_reviews)
+
+
+def popular_category_rows(business: DataFrame, business_category: DataFrame,
+                          min_reviews: int = REVIEW_COUNT_THRESHOLD) -> DataFrame:
+    """(category, state, stars) for each category row of a popular business."""
+    popular = popular_businesses(business, min_reviews).select("business_id", "state", "stars")
+    return business_category.join(popular, "business_id").select("category", "state", "stars")
+
+
 def category_rating_by_state(business: DataFrame, business_category: DataFrame,
                              min_reviews: int = REVIEW_COUNT_THRESHOLD) -> DataFrame:
     """Mean stars per (category, state) over businesses with more than ``min_reviews``.
@@ -92,17 +131,20 @@ def category_rating_by_state(business: DataFrame, business_category: DataFrame,
     Categories compare exactly as given; pass a trimmed category table to
     group ' Pizza' with 'Pizza'.  Sorted by the mean, descending, NULL first.
     """
-    popular = business.where(F.col("review_count") > min_reviews).select("business_id", "state", "stars")
-    return (business_category.join(popular, "business_id")
+    return (popular_category_rows(business, business_category, min_reviews)
             .groupBy("category", "state")
             .agg(F.avg("stars").alias("avg_stars"))
             .orderBy(F.col("avg_stars").desc_nulls_first()))
 
 
+def first_elite_years(user_elite: DataFrame) -> DataFrame:
+    """The smallest elite year of every user with one."""
+    return user_elite.groupBy("user_id").agg(F.min("elite").alias("first_elite"))
+
+
 def years_to_elite(user_table: DataFrame, user_elite: DataFrame) -> DataFrame:
     """Mean of (first elite year - sign-up year) over users with an elite year."""
-    first = user_elite.groupBy("user_id").agg(F.min("elite").alias("first_elite"))
-    joined = user_table.select("user_id", "member_since").join(first, "user_id")
+    joined = user_table.select("user_id", "member_since").join(first_elite_years(user_elite), "user_id")
     return joined.agg(
         F.avg((F.col("first_elite") - F.year("member_since")).cast("double")).alias("avg_years"))
 
@@ -118,3 +160,15 @@ def votes_by_stars(review: DataFrame) -> DataFrame:
         F.sum("cool").cast("bigint").alias("sum_cool"),
         F.count("review_id").alias("reviews"),
     )
+
+
+def daily_checkins(checkin: DataFrame) -> DataFrame:
+    """Check-ins per business and calendar day of the stored time."""
+    return (checkin.groupBy("business_id", F.to_date("checkin_date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("checkins")))
+
+
+def members_by_signup_year(user_table: DataFrame) -> DataFrame:
+    """Users per calendar year of sign-up; users without a sign-up time form the NULL year."""
+    return (user_table.groupBy(F.year("member_since").alias("signup_year"))
+            .agg(F.count(F.lit(1)).alias("users")))

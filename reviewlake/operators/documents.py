@@ -17,9 +17,14 @@ def _lists(child: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     return child.groupBy(key).agg(F.array_sort(F.collect_list(value)).alias(alias))
 
 
+def category_lists(business_category: DataFrame) -> DataFrame:
+    """Each business id with the sorted list of its category pieces, repeats kept."""
+    return _lists(business_category, "business_id", "category", "categories")
+
+
 def business_documents(business: DataFrame, business_category: DataFrame) -> DataFrame:
     """Each business with ``categories``: its category pieces, NULL when none."""
-    cats = _lists(business_category, "business_id", "category", "categories")
+    cats = category_lists(business_category)
     return business.join(cats, "business_id", "left").select(*business.columns, "categories")
 
 

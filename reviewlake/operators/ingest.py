@@ -92,6 +92,13 @@ def user_rejects(feed: DataFrame) -> DataFrame:
         _rejects(feed, "member_feed", INVALID_ELITE, bad_elite))
 
 
+def elite_year_lists(feed: DataFrame) -> DataFrame:
+    """Each user's elite years as an integer list, for readable non-empty lists."""
+    return (feed.where(_elite_ok())
+            .select("user_id", F.transform(_elite_pieces(), lambda p: trim_spaces(p).try_cast("int"))
+                    .alias("elite")))
+
+
 def user_elite(feed: DataFrame) -> DataFrame:
     """One (user_id, elite) integer row per elite year, repeats kept.
 

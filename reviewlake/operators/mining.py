@@ -40,14 +40,21 @@ def restaurant_baskets(business: DataFrame, business_category: DataFrame,
         test = F.col("city").contains(c)
         in_city = test if in_city is None else (in_city | test)
     places = business.where(in_city).select("business_id", "city")
-    tagged = business_category.where(trim_spaces(F.col("category")) == tag).select("business_id")
-    return (business_category.join(places, "business_id")
-            .join(tagged, "business_id", "left_semi")
+    return (tagged_category_rows(business_category, tag).join(places, "business_id")
             .select("business_id", trim_spaces(F.col("category")).alias("category"),
                     trim_spaces(F.col("city")).alias("city"))
             .distinct())
 
 
+def tagged_category_rows(business_category: DataFrame, tag: str = BASKET_TAG) -> DataFrame:
+    """All category rows of businesses that carry ``tag`` (trimmed, exact case).
+
+    A left-semi join keeps each row once however often the tag is listed.
+    """
+    tagged = business_category.where(trim_spaces(F.col("category")) == tag).select("business_id")
+    return business_category.join(tagged, "business_id", "left_semi")
+
+
 def _segment_array(segments: Sequence[str]):
     return F.filter(F.array(*[F.lit(s) for s in segments]), lambda s: F.col("city").contains(s))
 
@@ -126,6 +133,17 @@ def itemset_level_counts(itemsets: DataFrame) -> DataFrame:
     return itemsets.groupBy("segment", "level").agg(F.count(F.lit(1)).alias("itemsets"))
 
 
+def rule_candidates(itemsets: DataFrame) -> DataFrame:
+    """Every itemset of two or more items with each item left out in turn.
+
+    One row per (segment, items, consequent) with ``antecedent`` the other
+    items, still sorted; ``support_count`` is the itemset's support.
+    """
+    return (itemsets.where(F.col("level") >= 2)
+            .select("segment", "items", "support_count", F.explode("items").alias("consequent"))
+            .withColumn("antecedent", F.array_except("items", F.array("consequent"))))
+
+
 def association_rules(itemsets: DataFrame, basket_counts: DataFrame,
                       min_confidence: tuple[int, int] = MIN_CONFIDENCE,
                       min_lift: tuple[int, int] = MIN_LIFT) -> DataFrame:
@@ -138,9 +156,7 @@ def association_rules(itemsets: DataFrame, basket_counts: DataFrame,
     conf_num, conf_den = min_confidence
     lift_num, lift_den = min_lift
     big = "decimal(38,0)"
-    rules = (itemsets.where(F.col("level") >= 2)
-             .select("segment", "items", "support_count", F.explode("items").alias("consequent"))
-             .withColumn("antecedent", F.array_except("items", F.array("consequent"))))
+    rules = rule_candidates(itemsets)
     ante = itemsets.select("segment", F.col("items").alias("antecedent"),
                            F.col("support_count").alias("n_antecedent"))
     single = itemsets.where(F.col("level") == 1).select(

@@ -66,3 +66,8 @@ def load_collections(spark: SparkSession, feed_dir: str) -> DataFrame:
     for name, collection in load.COLLECTIONS.items():
         load.load_collection(spark, wh, name, collection, "1")
     return load.read_collections(wh)
+
+
+def category_lists(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each business id with the list of its category pieces."""
+    return documents.category_lists(table(spark, feed_dir, "business_category"))

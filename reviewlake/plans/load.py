@@ -277,6 +277,16 @@ def ingest_review(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _ingest_job(spark, feed_dir, "review")
 
 
+def elite_year_lists(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each user's elite years as an integer list."""
+    return ingest.elite_year_lists(feed(spark, feed_dir, "member_feed"))
+
+
+def tip_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The typed tip rows, text and date renamed, without storing them."""
+    return ingest.tip(feed(spark, feed_dir, "tip_feed"))
+
+
 def feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every refused feed row with its reason, written as the quarantine table."""
     feeds = {name: feed(spark, feed_dir, name) for name in schemas.FEEDS}

@@ -73,3 +73,15 @@ def city_rule_mining(spark: SparkSession, feed_dir: str) -> DataFrame:
     return mining.association_rules(itemsets, wh.read("basket_counts"))
 
 
+
+
+def tagged_category_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """All category rows of businesses tagged 'Restaurants'."""
+    return mining.tagged_category_rows(table(spark, feed_dir, "business_category"))
+
+
+def rule_candidates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every frequent itemset of two or more items with each item left out in turn."""
+    itemsets = mining.frequent_itemsets(_baskets(spark, feed_dir))
+    return mining.rule_candidates(itemsets).select("segment", "items", "antecedent", "consequent",
+                                                   "support_count")

@@ -36,3 +36,56 @@ def years_to_elite(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def votes_by_stars(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.votes_by_stars(table(spark, feed_dir, "review"))
+
+
+# -- the steps the reports are built from, each a query of its own ------------
+
+def reviews_mentioning(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reviews whose text contains 'love' or 'like'."""
+    return analytics.reviews_mentioning(table(spark, feed_dir, "review"))
+
+
+def liked_business_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Businesses with at least one review containing 'love' or 'like'."""
+    return analytics.liked_business_ids(table(spark, feed_dir, "review"))
+
+
+def liked_flags(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every business with its city and a liked flag (NULL when not liked)."""
+    return analytics.liked_flags(table(spark, feed_dir, "business"), table(spark, feed_dir, "review"))
+
+
+def holiday_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Check-ins on a counted holiday, labelled."""
+    return analytics.holiday_rows(table(spark, feed_dir, "checkin"))
+
+
+def holiday_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Check-ins per business and holiday."""
+    return analytics.holiday_counts(table(spark, feed_dir, "checkin"))
+
+
+def popular_businesses(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Businesses with more than 500 reviews."""
+    return analytics.popular_businesses(table(spark, feed_dir, "business"))
+
+
+def popular_category_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Category, state and stars of each category row of a popular business."""
+    return analytics.popular_category_rows(table(spark, feed_dir, "business"),
+                                           table(spark, feed_dir, "business_category"))
+
+
+def first_elite_years(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each elite user's first elite year."""
+    return analytics.first_elite_years(table(spark, feed_dir, "user_elite"))
+
+
+def daily_checkins(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Check-ins per business and calendar day."""
+    return analytics.daily_checkins(table(spark, feed_dir, "checkin"))
+
+
+def members_by_signup_year(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Users per sign-up year."""
+    return analytics.members_by_signup_year(table(spark, feed_dir, "user_table"))

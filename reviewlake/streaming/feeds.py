@@ -105,9 +105,7 @@ def holiday_counts_stream(spark: SparkSession, source: str, counts_root: str, qu
     """
     store = VersionedStore(spark, counts_root, HOLIDAY_COUNTS, ["business_id", "holiday"], "checkins")
     stream = read_feed_stream(spark, source, schemas.CHECKIN_FEED, files_per_batch)
-    labelled = (ingest.checkin(stream)
-                .select("business_id", analytics.holiday_label(F.col("checkin_date")).alias("holiday"))
-                .where(F.col("holiday").isNotNull()))
+    labelled = analytics.holiday_rows(ingest.checkin(stream)).select("business_id", "holiday")
     counts = labelled.groupBy("business_id", "holiday").agg(F.count(F.lit(1)).alias("checkins"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
