@@ -4,6 +4,10 @@ A table is a Parquet folder.  It is written under a staging name beside its
 final path and renamed into place when Spark's write job has committed, so a
 reader either sees the whole table or no table.  A job stopped part way leaves
 only a staging folder, which readers never look at.
+
+File-system calls go through the JVM gateway of a classic Spark session, so
+they reach whatever file system the cluster configures (HDFS, object stores,
+local disk) with the cluster's own credentials.
 """
 
 from __future__ import annotations
@@ -45,6 +49,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, src_path = _fs(spark, src)
     _, dst_path = _fs(spark, dst)
+    if fs.exists(dst_path):
+        # a rename onto an existing folder would nest the data inside it
+        raise FileExistsError(dst)
     parent = dst_path.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)

@@ -241,3 +241,12 @@ def test_bucketed_load_joins_without_shuffle(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Exchange" not in plan
     assert docs.count() == plain["business"]
+
+
+def test_commit_never_nests_into_an_existing_folder(spark, scratch):
+    os.makedirs(f"{scratch}/t")
+    staged = storage.staging_path(f"{scratch}/t")
+    spark.range(2).write.parquet(staged)
+    with pytest.raises(FileExistsError):
+        storage.commit_staged(spark, staged, f"{scratch}/t")
+    assert os.listdir(f"{scratch}/t") == []
