@@ -31,21 +31,22 @@ def test_resume_after_stop_equals_one_run(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/stopped")
     steps = []
 
-    def stop_at_four(name):
+    def stop_after_user_table(name):
         steps.append(name)
-        if len(steps) == 4:
+        if name == "tables/user_table":
             raise Stop(name)
 
     with pytest.raises((Stop, load.LoadFailed)):
-        load.run_load(spark, folder, wh, on_step=stop_at_four)
+        load.run_load(spark, folder, wh, on_step=stop_after_user_table)
+    assert not wh.exists("tables/user_elite") and not wh.exists("tables/user_friend")
     # a stop inside a write leaves a staged, uncommitted folder behind
-    pending = next(t for t in load.TABLE_ORDER if not wh.exists(f"tables/{t}"))
-    table(spark, folder, pending).write.parquet(storage.staging_path(wh.path(f"tables/{pending}")))
+    table(spark, folder, "user_elite").write.parquet(storage.staging_path(wh.path("tables/user_elite")))
     resumed_steps = []
     first = {r.table_name: r.row_count
              for r in load.run_load(spark, folder, wh, on_step=resumed_steps.append).collect()}
     assert first == whole
-    assert not set(resumed_steps) & set(steps[:3])
+    assert not set(resumed_steps) & set(steps)
+    assert {"tables/user_elite", "tables/user_friend"} <= set(resumed_steps)
     again = []
     assert {r.table_name: r.row_count for r in load.run_load(spark, folder, wh, on_step=again.append).collect()} == whole
     assert again == []
