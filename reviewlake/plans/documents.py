@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.concurrent import run_all
 from reviewlake.operators import documents
 from reviewlake.plans import load
 from reviewlake.plans.feeds import table, tables
@@ -42,8 +43,11 @@ def remove_nulls(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _export(spark: SparkSession, feed_dir: str, wh: Warehouse) -> None:
-    for name, docs in load.document_sets(tables(spark, feed_dir)).items():
-        write_jsonl(docs, wh.path(f"exports/{name}"))
+    """Write the five document sets side by side, one folder each."""
+    _, failures = run_all({name: (lambda n=name, d=docs: write_jsonl(d, wh.path(f"exports/{n}")))
+                           for name, docs in load.document_sets(tables(spark, feed_dir)).items()})
+    if failures:
+        raise next(iter(failures.values()))
 
 
 def export_jsonl(spark: SparkSession, feed_dir: str) -> DataFrame:
