@@ -95,3 +95,22 @@ def test_append_to_collection_through_a_data_source(spark, scratch):
     assert len(lines) == 2 * docs.count()
     for line in lines:
         assert ":null" not in line.value and "[]" not in line.value and "{}" not in line.value
+
+
+def test_shred_then_nest_keeps_each_list(spark):
+    from collections import Counter
+
+    from reviewlake.plans.feeds import feed
+
+    folder = data_dir("odd")
+    biz = {r.business_id: r.categories for r in feed(spark, folder, "biz_feed").collect()}
+    for doc in doc_jobs.business_documents(spark, folder).collect():
+        text = biz[doc.business_id]
+        expected = Counter(text.split(",")) if text else Counter()
+        assert Counter(doc.categories or []) == expected
+    members = {r.user_id: r for r in feed(spark, folder, "member_feed").collect()}
+    for doc in doc_jobs.user_documents(spark, folder).collect():
+        m = members[doc.user_id]
+        assert Counter(doc.friends or []) == (Counter(m.friends.split(",")) if m.friends else Counter())
+        years = Counter(int(y) for y in m.elite.split(",")) if m.elite else Counter()
+        assert Counter(doc.elite or []) == years
