@@ -69,35 +69,42 @@ class VersionedStore:
                     int(name.split("=", 1)[1])))]
         return max(done) if done else None
 
-    def _state(self, upto: int | None = None) -> DataFrame:
+    def _parts(self, upto: int | None = None) -> tuple[list[DataFrame], int]:
+        """The newest usable snapshot and the batches after it, and how many
+        reduced pieces (snapshot and batches) they hold."""
         names = self.schema.fieldNames()
         snap = self.latest_snapshot()
         if upto is not None and snap is not None and snap > upto:
             snap = None
-        parts = []
+        frames = []
         if snap is not None:
-            parts.append(self.spark.read.schema(self.schema).parquet(self._snapshot(snap)))
-        if storage.list_dirs(self.spark, self._batches()):
+            frames.append(self.spark.read.schema(self.schema).parquet(self._snapshot(snap)))
+        batch_ids = sorted(int(n.split("=", 1)[1]) for n in storage.list_dirs(self.spark, self._batches())
+                           if n.startswith("batch="))
+        batch_ids = [b for b in batch_ids if (snap is None or b > snap) and (upto is None or b <= upto)]
+        if batch_ids:
             with_batch = StructType(self.schema.fields + [StructField("batch", LongType(), True)])
             batches = self.spark.read.schema(with_batch).parquet(self._batches())
-            if snap is not None:
-                batches = batches.where(F.col("batch") > snap)
-            if upto is not None:
-                batches = batches.where(F.col("batch") <= upto)
-            parts.append(batches.select(*names))
-        if not parts:
+            frames.append(batches.where(F.col("batch").isin(*batch_ids)).select(*names))
+        return frames, (snap is not None) + len(batch_ids)
+
+    def _state(self, upto: int | None = None) -> DataFrame:
+        """The current rows.  Every piece is already one row per key, so a
+        single piece is returned as it is and only several are reduced."""
+        frames, pieces = self._parts(upto)
+        if not frames:
             return self.spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return latest_versions(out, self.key, self.order) if pieces > 1 else out
 
     def read(self) -> DataFrame:
         """The current table: one row per key, latest version."""
-        return latest_versions(self._state(), self.key, self.order)
+        return self._state()
 
     def compact(self, upto: int) -> None:
         """Write the merged state of all batches up to ``upto`` as a snapshot."""
         path = self._snapshot(int(upto))
         if not storage.table_exists(self.spark, path):
-            storage.write_table(latest_versions(self._state(upto), self.key, self.order), path)
+            storage.write_table(self._state(upto), path)
