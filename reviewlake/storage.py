@@ -115,7 +115,6 @@ def write_bucketed_table(df: DataFrame, path: str, table_name: str, key: str, bu
     temp_name = f"{table_name}_staging_{uuid.uuid4().hex[:8]}"
     (df.write.bucketBy(buckets, key).sortBy(key).format("parquet")
        .option("path", staging).saveAsTable(temp_name))
-    spark.catalog.dropTempView(temp_name)
     spark.sql(f"DROP TABLE IF EXISTS {temp_name}")
     commit_staged(spark, staging, path)
     register_bucketed(spark, path, table_name, df.schema, key, buckets)
