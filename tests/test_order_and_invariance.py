@@ -65,3 +65,22 @@ def test_partition_count_does_not_matter(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_holiday_boundaries_and_identical_rows(spark):
+    import datetime as dt
+
+    from reviewlake.operators import analytics
+
+    ts = dt.datetime
+    business = spark.createDataFrame(
+        [("b1", "Twin Diner", "NV"), ("b2", "Twin Diner", "NV")], "business_id string, name string, state string")
+    checkin = spark.createDataFrame([
+        ("b1", ts(2016, 2, 14, 23, 59, 59)), ("b2", ts(2016, 2, 14, 23, 59, 59)),
+        ("b1", ts(2016, 2, 15, 0, 0, 0)), ("b1", ts(2019, 2, 14, 12, 0, 0)),
+        ("b2", ts(2016, 2, 13, 23, 59, 59)), ("b2", ts(2018, 12, 31, 23, 59, 59)),
+        ("b2", ts(2019, 1, 1, 0, 0, 0)), ("b1", ts(2016, 2, 14, 0, 0, 0)),
+    ], "business_id string, checkin_date timestamp_ntz")
+    rows = sorted(tuple(r) for r in analytics.holiday_checkins(checkin, business).collect())
+    assert rows == [("Twin Diner", "NV", 1, "14th February"), ("Twin Diner", "NV", 1, "31st December"),
+                    ("Twin Diner", "NV", 2, "14th February")]
