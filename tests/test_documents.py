@@ -55,6 +55,7 @@ def test_review_documents_parse_back(spark):
 
 
 def test_user_documents_lists_do_not_multiply(spark):
+    # made-up user, friends and years for the test
     users = spark.createDataFrame([("u1", "Ann")], "user_id string, name string")
     friends = spark.createDataFrame([("u1", "a"), ("u1", "b"), ("u1", "c")], "user_id string, friend string")
     elite = spark.createDataFrame([("u1", 2014), ("u1", 2015), ("u9", 2010)], "user_id string, elite int")

@@ -67,6 +67,7 @@ def test_elite_years(spark):
 
 
 def test_user_rating_prefers_stars_field(spark):
+    # made-up member rows for the test
     rows = [("u1", "A", 1, None, 0, 0, 0, 0, 4.0, 3.5, "", ""),
             ("u2", "B", 1, None, 0, 0, 0, 0, None, 2.5, "", "")]
     df = spark.createDataFrame(rows, schemas.MEMBER_FEED)

@@ -73,6 +73,7 @@ def test_holiday_boundaries_and_identical_rows(spark):
     from reviewlake.operators import analytics
 
     ts = dt.datetime
+    # two made-up branches of one chain, with made-up check-ins around the holidays
     business = spark.createDataFrame(
         [("b1", "Twin Diner", "NV"), ("b2", "Twin Diner", "NV")], "business_id string, name string, state string")
     checkin = spark.createDataFrame([
