@@ -172,3 +172,15 @@ def members_by_signup_year(user_table: DataFrame) -> DataFrame:
     """Users per calendar year of sign-up; users without a sign-up time form the NULL year."""
     return (user_table.groupBy(F.year("member_since").alias("signup_year"))
             .agg(F.count(F.lit(1)).alias("users")))
+
+
+def votes_by_month(review: DataFrame) -> DataFrame:
+    """Per calendar month of the review time ('YYYY-MM'): reviews, mean stars
+    and vote totals, oldest month first.  Every version of a review counts."""
+    return (review.groupBy(F.date_format("review_date", "yyyy-MM").alias("month"))
+            .agg(F.count("review_id").alias("reviews"),
+                 F.avg("stars").alias("avg_stars"),
+                 F.sum("useful").cast("bigint").alias("sum_useful"),
+                 F.sum("funny").cast("bigint").alias("sum_funny"),
+                 F.sum("cool").cast("bigint").alias("sum_cool"))
+            .orderBy("month"))

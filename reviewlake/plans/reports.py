@@ -89,3 +89,8 @@ def daily_checkins(spark: SparkSession, feed_dir: str) -> DataFrame:
 def members_by_signup_year(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Users per sign-up year."""
     return analytics.members_by_signup_year(table(spark, feed_dir, "user_table"))
+
+
+def votes_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reviews, mean stars and vote totals per calendar month."""
+    return analytics.votes_by_month(table(spark, feed_dir, "review"))

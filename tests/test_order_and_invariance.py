@@ -85,3 +85,8 @@ def test_holiday_boundaries_and_identical_rows(spark):
     rows = sorted(tuple(r) for r in analytics.holiday_checkins(checkin, business).collect())
     assert rows == [("Twin Diner", "NV", 1, "14th February"), ("Twin Diner", "NV", 1, "31st December"),
                     ("Twin Diner", "NV", 2, "14th February")]
+
+
+def test_votes_by_month_sorted(spark):
+    months = [r.month for r in reports.votes_by_month(spark, data_dir("sf0.01")).collect()]
+    assert months == sorted(months) and all(len(m) == 7 for m in months)
