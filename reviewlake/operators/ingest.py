@@ -86,6 +86,7 @@ def _elite_ok() -> Column:
 
 
 def user_rejects(feed: DataFrame) -> DataFrame:
+    """Member rows refused for an invalid sign-up time or an unreadable elite list."""
     bad_time = F.col("member_since").isNotNull() & _member_since().isNull()
     bad_elite = ~F.coalesce(_elite_ok(), F.lit(True))
     return _rejects(feed, "member_feed", INVALID_TIME, bad_time).unionByName(
@@ -130,6 +131,7 @@ def tip(feed: DataFrame) -> DataFrame:
 
 
 def tip_rejects(feed: DataFrame) -> DataFrame:
+    """Tip rows refused because their time is missing or invalid."""
     return _rejects(feed, "tip_feed", INVALID_TIME, parse_time(F.col("date")).isNull())
 
 
@@ -144,6 +146,7 @@ def review(feed: DataFrame) -> DataFrame:
 
 
 def review_rejects(feed: DataFrame) -> DataFrame:
+    """Review rows refused because their time is missing or invalid."""
     return _rejects(feed, "review_feed", INVALID_TIME, parse_time(F.col("date")).isNull())
 
 
@@ -170,6 +173,7 @@ def checkin_pieces(feed: DataFrame) -> DataFrame:
 
 
 def piece_time(piece: Column) -> Column:
+    """A validated check-in piece read as a zone-less time."""
     # the piece is known to be valid; the cast only changes its type
     return trim_spaces(piece).try_cast("timestamp_ntz")
 
@@ -191,6 +195,7 @@ def checkin_documents_accepted(feed: DataFrame) -> DataFrame:
 
 
 def checkin_rejects(feed: DataFrame) -> DataFrame:
+    """Check-in documents refused because one of their times is invalid."""
     return _rejects(feed, "checkin_feed", INVALID_TIME, ~F.coalesce(_checkin_ok(), F.lit(True)))
 
 

@@ -78,6 +78,7 @@ def duplicate_keys(table: DataFrame, table_name: str, key: Sequence[str]) -> Dat
 
 def audit_primary_keys(tables: Mapping[str, DataFrame], keys: Mapping = PRIMARY_KEYS,
                        strict: bool = False) -> DataFrame:
+    """Duplicated or NULL key values of every keyed table, with their row counts."""
     result = _union(duplicate_keys(tables[name], name, cols) for name, cols in keys.items())
     return _strict(result, strict, "primary-key audit")
 

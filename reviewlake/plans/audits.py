@@ -17,14 +17,17 @@ def _audit_tables(spark: SparkSession, feed_dir: str, trim_friends: bool = False
 
 
 def audit_primary_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Duplicated or NULL key values in the six keyed tables."""
     return quality.audit_primary_keys(tables(spark, feed_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orphan references of the eight relationships, friend ids untrimmed."""
     return quality.audit_foreign_keys(_audit_tables(spark, feed_dir))
 
 
 def audit_foreign_keys_trimmed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orphan references, with friend ids trimmed before matching."""
     return quality.audit_foreign_keys(_audit_tables(spark, feed_dir, trim_friends=True))
 
 
@@ -34,10 +37,12 @@ def _baskets(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def validate_id_length(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Restaurant basket rows whose business id is not 22 characters."""
     return quality.validate_id_length(_baskets(spark, feed_dir))
 
 
 def validate_city_domain(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Restaurant basket rows whose city is not an allowed spelling."""
     return quality.validate_city_domain(_baskets(spark, feed_dir))
 
 

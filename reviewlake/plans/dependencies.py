@@ -14,14 +14,17 @@ def _review(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def fd_single_column(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dependencies of the review table with a one-column determinant."""
     return dependencies.fd_single_column(_review(spark, feed_dir), "review")
 
 
 def fd_minimal_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Minimal two-column dependencies of the review table, NULL dependents ignored."""
     return dependencies.fd_minimal_pairs(_review(spark, feed_dir), "review")
 
 
 def fd_minimal_pairs_nulls_equal(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Minimal two-column dependencies of the review table, NULL as a value."""
     return dependencies.fd_minimal_pairs(_review(spark, feed_dir), "review",
                                          nulls=dependencies.NULLS_EQUAL)
 

@@ -14,25 +14,30 @@ from reviewlake.sources.jsonl import read_lines, write_jsonl
 
 
 def business_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each business with the list of its categories."""
     return documents.business_documents(table(spark, feed_dir, "business"),
                                         table(spark, feed_dir, "business_category"))
 
 
 def user_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each user with the lists of their friends and elite years."""
     return documents.user_documents(table(spark, feed_dir, "user_table"),
                                     table(spark, feed_dir, "user_friend"),
                                     table(spark, feed_dir, "user_elite"))
 
 
 def review_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One JSON document per review row, explicit nulls."""
     return documents.flat_documents(table(spark, feed_dir, "review"))
 
 
 def checkin_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One JSON document per check-in row, not regrouped by business."""
     return documents.flat_documents(table(spark, feed_dir, "checkin"))
 
 
 def tip_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One JSON document per tip row, explicit nulls."""
     return documents.flat_documents(table(spark, feed_dir, "tip"))
 
 

@@ -24,6 +24,7 @@ TABLE_SOURCES = {
 
 
 def feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+    """One feed of ``feed_dir`` read with its schema (Parquet or JSON lines)."""
     return read_feed(spark, feed_path(feed_dir, name, spark), schemas.FEEDS[name])
 
 

@@ -238,42 +238,52 @@ def _ingest_job(spark: SparkSession, feed_dir: str, table_name: str) -> DataFram
 
 
 def ingest_business(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the business table; return it as stored."""
     return _ingest_job(spark, feed_dir, "business")
 
 
 def ingest_business_category(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load one category row per comma-separated piece, untrimmed."""
     return _ingest_job(spark, feed_dir, "business_category")
 
 
 def ingest_business_category_trimmed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Category rows with surrounding spaces removed from each piece."""
     return ingest.business_category(feed(spark, feed_dir, "biz_feed"), trim=True)
 
 
 def ingest_user(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the user table, quarantining invalid sign-up times."""
     return _ingest_job(spark, feed_dir, "user_table")
 
 
 def ingest_user_elite(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load one row per elite year, quarantining unreadable lists."""
     return _ingest_job(spark, feed_dir, "user_elite")
 
 
 def ingest_user_friend(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load one row per friend id, untrimmed."""
     return _ingest_job(spark, feed_dir, "user_friend")
 
 
 def ingest_user_friend_trimmed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Friend rows with surrounding spaces removed from each id."""
     return ingest.user_friend(feed(spark, feed_dir, "member_feed"), trim=True)
 
 
 def ingest_tip(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the tip table, quarantining invalid times."""
     return _ingest_job(spark, feed_dir, "tip")
 
 
 def ingest_checkin(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load one row per check-in time, quarantining documents with an invalid time."""
     return _ingest_job(spark, feed_dir, "checkin")
 
 
 def ingest_review(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the review table with every version, quarantining invalid times."""
     return _ingest_job(spark, feed_dir, "review")
 
 

@@ -28,22 +28,27 @@ def materialized_baskets(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def segment_basket_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct restaurant baskets per city segment."""
     return mining.segment_basket_counts(_baskets(spark, feed_dir))
 
 
 def frequent_itemsets(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Category sets held by at least each segment's minimum number of baskets."""
     return mining.frequent_itemsets(_baskets(spark, feed_dir))
 
 
 def frequent_items(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Single categories held by at least each segment's minimum number of baskets."""
     return mining.frequent_items(frequent_itemsets(spark, feed_dir))
 
 
 def itemset_level_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Number of frequent itemsets per segment and size."""
     return mining.itemset_level_counts(frequent_itemsets(spark, feed_dir))
 
 
 def association_rules(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Single-consequent rules with confidence above 0.6 and lift above 1."""
     baskets = _baskets(spark, feed_dir)
     # the itemsets feed three joins; keep them rather than mine three times
     itemsets = mining.frequent_itemsets(baskets).persist()

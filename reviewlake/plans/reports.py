@@ -9,32 +9,38 @@ from reviewlake.plans.feeds import table
 
 
 def liked_businesses_by_city(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per city, businesses with a review mentioning 'love' or 'like'."""
     return analytics.liked_businesses_by_city(
         table(spark, feed_dir, "business"), table(spark, feed_dir, "review"))
 
 
 def holiday_checkins(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Check-ins per business on the three holidays, 2016 to 2018, most first."""
     return analytics.holiday_checkins(
         table(spark, feed_dir, "checkin"), table(spark, feed_dir, "business"))
 
 
 def category_rating_by_state(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Mean rating per category and state of businesses with over 500 reviews."""
     return analytics.category_rating_by_state(
         table(spark, feed_dir, "business"), table(spark, feed_dir, "business_category"))
 
 
 def category_rating_by_state_trimmed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """As category_rating_by_state, with trimmed categories."""
     return analytics.category_rating_by_state(
         table(spark, feed_dir, "business"),
         table(spark, feed_dir, "business_category", trim=True))
 
 
 def years_to_elite(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Mean years from sign-up to the first elite year."""
     return analytics.years_to_elite(
         table(spark, feed_dir, "user_table"), table(spark, feed_dir, "user_elite"))
 
 
 def votes_by_stars(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Vote means and totals and review counts per rating."""
     return analytics.votes_by_stars(table(spark, feed_dir, "review"))
 
 

@@ -43,6 +43,7 @@ def checkin_stream_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def ingest_checkin_capped(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The first N check-ins in business order, N the number of feed documents."""
     return capped_checkins(feed(spark, feed_dir, "checkin_feed"))
 
 

@@ -21,15 +21,19 @@ class Warehouse:
         return cls(spark, new_run_dir(spark, label))
 
     def path(self, name: str) -> str:
+        """Folder of table ``name``."""
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """True when table ``name`` is committed."""
         return storage.table_exists(self.spark, self.path(name))
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Write ``df`` as the new committed table ``name``."""
         storage.write_table(df, self.path(name), partition_by)
 
     def read(self, name: str, schema=None) -> DataFrame:
+        """Read the committed table ``name``."""
         return storage.read_table(self.spark, self.path(name), schema)
 
     def register(self, name: str, table_name: str) -> str:

@@ -24,11 +24,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when anything exists at ``path``."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
