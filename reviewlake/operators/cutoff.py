@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+# Upper bound on the rows of the one range a window runs over.
+MAX_ROWS_PER_RANGE = 1_000_000
+
 
 def first_over_budget(df: DataFrame, keys: Sequence[str], weight: str, budget: int,
                       ranges: int | None = None) -> tuple[Row, int] | None:
@@ -25,7 +28,10 @@ def first_over_budget(df: DataFrame, keys: Sequence[str], weight: str, budget: i
     """
     spark = df.sparkSession
     if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # enough ranges that the one range the window runs over stays bounded
+        rows = df.count()
+        ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     -(-rows // MAX_ROWS_PER_RANGE))
     key = F.struct(*[F.col(k) for k in keys])
     ranged = df.select(*keys, weight).repartitionByRange(ranges, *keys)
     stats = (ranged.groupBy(F.spark_partition_id().alias("part"))
