@@ -92,3 +92,25 @@ def test_schema_report_levels(spark):
     levels = {(r.table_name, r.level) for r in rows}
     assert ("two", 2) not in levels
     assert {r.level for r in rows} <= {1, 2}
+
+
+@pytest.mark.parametrize("seed", [5, 13, 34])
+def test_random_tables_match_brute_force(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    n = rng.randint(5, 40)
+    rows = []
+    for _ in range(n):
+        a = rng.choice([1, 2, 3, None])
+        rows.append((a, rng.choice(["x", "y", None]), rng.choice([0.5, 1.5, None]),
+                     None if a is None else f"k{a}", "const"))
+    rows += rows[: rng.randint(0, 3)]  # repeated rows
+    df = spark.createDataFrame(rows, "a int, b string, c double, d string, e string")
+    pdf = df.toPandas()
+    single_ref, pairs_ref = brute_force(pdf, nulls_equal_level2=False)
+    _, pairs_eq = brute_force(pdf, nulls_equal_level2=True)
+    assert {(r.lhs[0], r.rhs) for r in fd.fd_single_column(df, "t").collect()} == single_ref
+    assert {(r.lhs[0], r.lhs[1], r.rhs) for r in fd.fd_minimal_pairs(df, "t").collect()} == pairs_ref
+    assert {(r.lhs[0], r.lhs[1], r.rhs)
+            for r in fd.fd_minimal_pairs(df, "t", nulls=fd.NULLS_EQUAL).collect()} == pairs_eq
