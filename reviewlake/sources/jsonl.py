@@ -11,17 +11,21 @@ from reviewlake.functions.documents import EXPLICIT_NULLS
 from reviewlake.functions.times import TIME_FORMAT_JSON
 
 
-def write_jsonl(df: DataFrame, path: str) -> None:
+def write_jsonl(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write rows as JSON lines, every column present and NULL as JSON null.
 
-    The folder is committed as a whole (see :mod:`reviewlake.storage`).
+    ``compression`` names a codec such as 'gzip' or 'zstd'; readers detect it
+    from the file names.  The folder is committed as a whole (see
+    :mod:`reviewlake.storage`).
     """
     spark = df.sparkSession
     staging = storage.staging_path(path)
-    (df.write.mode("errorifexists")
-       .option("ignoreNullFields", EXPLICIT_NULLS["ignoreNullFields"])
-       .option("timestampNTZFormat", TIME_FORMAT_JSON)
-       .json(staging))
+    writer = (df.write.mode("errorifexists")
+              .option("ignoreNullFields", EXPLICIT_NULLS["ignoreNullFields"])
+              .option("timestampNTZFormat", TIME_FORMAT_JSON))
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.json(staging)
     storage.commit_staged(spark, staging, path)
 
 

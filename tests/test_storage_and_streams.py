@@ -251,3 +251,11 @@ def test_commit_never_nests_into_an_existing_folder(spark, scratch):
     with pytest.raises(FileExistsError):
         storage.commit_staged(spark, staged, f"{scratch}/t")
     assert os.listdir(f"{scratch}/t") == []
+
+
+def test_compressed_jsonl_round_trip(spark, scratch):
+    review = table(spark, data_dir("sf0.001"), "review")
+    write_jsonl(review, f"{scratch}/review", compression="gzip")
+    assert any(name.endswith(".gz") for name in os.listdir(f"{scratch}/review"))
+    back = scan_jsonl(spark, f"{scratch}/review", schemas.REVIEW)
+    assert Counter(back.collect()) == Counter(review.collect())
