@@ -71,6 +71,23 @@ def holiday_label(ts) -> F.Column:
     return label
 
 
+def mentions_holiday(raw_dates) -> F.Column:
+    """True when a raw check-in list names a counted holiday day.
+
+    A piece is 'YYYY-MM-DD HH:MM:SS', so a list holds a holiday check-in
+    only if it contains one of the nine 'YYYY-MM-DD ' texts.  A document
+    without one adds no holiday row whether or not it is valid, so dropping
+    it before parsing changes nothing; the test reaches the scan as pushed
+    string filters.
+    """
+    hit = None
+    for year in HOLIDAY_YEARS:
+        for month, day, _ in HOLIDAYS:
+            test = raw_dates.contains(f"{year}-{month:02d}-{day:02d} ")
+            hit = test if hit is None else (hit | test)
+    return hit
+
+
 def holiday_range(ts) -> F.Column:
     """A plain time range around all holidays, which a Parquet scan can use.
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewlake.operators import analytics
-from reviewlake.plans.feeds import table
+from reviewlake.operators import analytics, ingest
+from reviewlake.plans.feeds import feed, table
 
 
 def liked_businesses_by_city(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -14,10 +15,17 @@ def liked_businesses_by_city(spark: SparkSession, feed_dir: str) -> DataFrame:
         table(spark, feed_dir, "business"), table(spark, feed_dir, "review"))
 
 
+def _holiday_candidate_checkins(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Check-ins of the documents that name a holiday day; the others are
+    skipped before their lists are parsed."""
+    documents = feed(spark, feed_dir, "checkin_feed").where(analytics.mentions_holiday(F.col("date")))
+    return ingest.checkin(documents)
+
+
 def holiday_checkins(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Check-ins per business on the three holidays, 2016 to 2018, most first."""
     return analytics.holiday_checkins(
-        table(spark, feed_dir, "checkin"), table(spark, feed_dir, "business"))
+        _holiday_candidate_checkins(spark, feed_dir), table(spark, feed_dir, "business"))
 
 
 def category_rating_by_state(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -63,12 +71,12 @@ def liked_flags(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def holiday_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Check-ins on a counted holiday, labelled."""
-    return analytics.holiday_rows(table(spark, feed_dir, "checkin"))
+    return analytics.holiday_rows(_holiday_candidate_checkins(spark, feed_dir))
 
 
 def holiday_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Check-ins per business and holiday."""
-    return analytics.holiday_counts(table(spark, feed_dir, "checkin"))
+    return analytics.holiday_counts(_holiday_candidate_checkins(spark, feed_dir))
 
 
 def popular_businesses(spark: SparkSession, feed_dir: str) -> DataFrame:
