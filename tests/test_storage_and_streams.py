@@ -259,3 +259,29 @@ def test_compressed_jsonl_round_trip(spark, scratch):
     assert any(name.endswith(".gz") for name in os.listdir(f"{scratch}/review"))
     back = scan_jsonl(spark, f"{scratch}/review", schemas.REVIEW)
     assert Counter(back.collect()) == Counter(review.collect())
+
+
+def test_review_stream_picks_up_files_that_arrive_later(spark, scratch):
+    import shutil
+
+    parts = f"{scratch}/parts"
+    os.makedirs(parts)
+    review_feed = feed(spark, data_dir("odd"), "review_feed")
+    _split_feed(spark, review_feed, parts, 4)
+    source = f"{scratch}/incoming"
+    os.makedirs(source)
+    args = (f"{scratch}/review", f"{scratch}/q", f"{scratch}/ck")
+    names = sorted(n for n in os.listdir(parts) if n.endswith(".parquet"))
+    for name in names[:2]:
+        shutil.copy(f"{parts}/{name}", f"{source}/{name}")
+    first = streams.review_upsert_stream(spark, source, *args, compact_every=2).read().count()
+    for name in names[2:]:
+        shutil.copy(f"{parts}/{name}", f"{source}/{name}")
+    store = streams.review_upsert_stream(spark, source, *args, compact_every=2)
+    full = VersionedStore(spark, f"{scratch}/full", schemas.REVIEW, "review_id", "review_date")
+    full.merge(ingest.review(review_feed), 0)
+    got = Counter(r.review_id for r in store.read().collect())
+    assert got == Counter(r.review_id for r in full.read().collect())
+    assert sum(got.values()) >= first
+    dates = {r.review_id: r.review_date for r in store.read().collect()}
+    assert dates == {r.review_id: r.review_date for r in full.read().collect()}
