@@ -45,8 +45,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
     by_pattern = F.filter("spans", lambda s: s["kind"] != "term")
-    numbers = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-               for k in ("email", "ip", "card", "phone")]
+
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    numbers = [number(kind) for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *numbers, F.sha2(listed(by_pattern), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 
