@@ -184,7 +184,7 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, shingle_wor
             for s in "ab")
     shared_at_most = F.least(F.col("n_shingles_a") - F.col("lone_a"), F.col("n_shingles_b") - F.col("lone_b"))
     apart = (a.join(b, "value").where("component_a < component_b")
-             .where((F.col("lone_a") + F.col("lone_b")) * percent <= shared_at_most * spare)
+             .where(shared_at_most * (100 + percent) >= (F.col("n_shingles_a") + F.col("n_shingles_b")) * percent)
              .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     return first_links.unionAll(confirmed(apart))
 

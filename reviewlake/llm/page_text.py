@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FRAME, OPEN, ARTICLE = "frame", "open", "article"
+SHORTEST_RUN = 1000  # pages; a host with fewer is never split
 
 SILENT = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "canvas", "select", "textarea"}
 FRAME_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
@@ -155,16 +156,16 @@ def extract_text(pages: DataFrame, largest_share: float = 0.001) -> DataFrame:
     Pages without a URL count as one host.  Repeated rows are returned each;
     other columns are ignored.
 
-    Hosts with more than ``largest_share`` of all pages are dealt into several
-    sorted runs by a hash of the path, so one host doesn't fill one task.
+    Hosts with more than ``largest_share`` of all pages, and more than
+    ``SHORTEST_RUN``, are dealt into several sorted runs by a hash of the path, so one host doesn't fill one task.
     """
     path = F.regexp_replace(F.coalesce("url", F.lit("")), "^[A-Za-z]+://", "")
     rows = pages.select("page_id", "url", "html", F.substring_index(path, "/", 1).alias("host"), path.alias("path"))
     hosts = rows.groupBy("host").count()
-    large = hosts.join(F.broadcast(hosts.agg(F.sum("count").alias("total"))),  # one row
-                       F.col("count") > F.col("total") * largest_share)
+    longest = hosts.agg(F.greatest(F.sum("count") * largest_share, F.lit(SHORTEST_RUN)).alias("longest"))  # one row
     # at most 1 / largest_share hosts
-    runs = large.select("host", F.ceil(F.col("count") / (F.col("total") * largest_share)).alias("n_runs"))
+    runs = (hosts.join(F.broadcast(longest), F.col("count") > F.col("longest"))
+            .select("host", F.ceil(F.col("count") / F.col("longest")).alias("n_runs")))
     rows = (rows.join(F.broadcast(runs), "host", "left")
             .withColumn("run", F.pmod(F.xxhash64("path"), F.coalesce("n_runs", F.lit(1)))).drop("n_runs")
             .repartition("host", "run").sortWithinPartitions("host", "run", "path", "page_id"))

@@ -75,7 +75,12 @@ class TokenCounter:
         if len(self.merged) > REMEMBERED_COUNTS:
             self.merged = {}
             self.unsure = set()
-        new = list(pieces.difference(self.merged))
+        new = pieces.difference(self.merged)
+        tokenize = self.tokenizer.model.tokenize
+        for piece in [p for p in new if p.isascii() and p.lstrip(" ").isalpha()]:
+            # letters after at most one space are one pre-token; the model spells the space so
+            self.merged[piece] = len(tokenize(piece.replace(" ", "\u0120")))
+        new = list(new.difference(self.merged))
         self.merged.update(zip(new, self._merge(new), strict=True))
         self.unsure.update(filter(UNSURE.search, new))
 

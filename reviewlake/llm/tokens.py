@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -36,6 +37,10 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _merged(self, word: str) -> bytes:
+        """The ids of a word of a-z, which is the only pre-token of itself."""
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+
     def _learn(self, words: set[str]) -> None:
         """Make sure that ``self.new`` holds all of ``words``."""
         if len(self.new) > REMEMBERED_WORDS:
@@ -47,8 +52,19 @@ class WordEncoder:
         # letters and the marks after them never share a token, and case is dropped
         split = {w: m.groups() for w in missing if (m := _LETTERS_THEN_MARKS.fullmatch(w))}
         parts = {stem.lower() for stem, _ in split.values()} | {marks for _, marks in split.values()}
-        plain = [w for w in (missing - split.keys()) | parts if w not in self.new]
+        for word in [w for w in missing - split.keys() if w.isascii() and w.isalpha()]:
+            split[word] = word, ""
+            parts.add(word.lower())
+        parts.discard("")
+        plain = []
+        for part in (missing - split.keys()) | parts:
+            if part not in self.new:
+                if part.isascii() and part.isalpha() and part.islower():
+                    self.new[part] = self._merged(part)
+                else:
+                    plain.append(part)
         self.new.update(zip(plain, self._ids(plain), strict=True))
+        self.new[""] = b""
         for word, (stem, marks) in split.items():
             self.new[word] = self.new[stem.lower()] + self.new[marks]
 
