@@ -179,13 +179,16 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, shingle_wor
                  .select("doc_id", "n_shingles", "lone", F.coalesce("component", "doc_id").alias("component")))
     lists = prefixes.join(open_docs, "doc_id")
     mixed = lists.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    lists = stored(lists.join(mixed.select("value"), "value", "left_semi").drop("central"), "apart")
-    a, b = (lists.select("value", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n_shingles", "lone", "component")])
+    lists = lists.join(mixed.select("value"), "value", "left_semi").select(
+        "*", F.collect_list("value").over(own).alias("met"))  # at most one value a coordinate
+    lists = stored(lists.drop("central"), "apart")
+    a, b = (lists.select("value", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n_shingles", "lone", "component", "met")])
             for s in "ab")
     shared_at_most = F.least(F.col("n_shingles_a") - F.col("lone_a"), F.col("n_shingles_b") - F.col("lone_b"))
     apart = (a.join(b, "value").where("component_a < component_b")
              .where(shared_at_most * (100 + percent) >= (F.col("n_shingles_a") + F.col("n_shingles_b")) * percent)
-             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+             .where(F.array_min(F.array_intersect("met_a", "met_b")) == F.col("value"))  # each pair once
+             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")))
     return first_links.unionAll(confirmed(apart))
 
 
