@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,23 +33,15 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that persist tables or cut lineage write below it.  On a local master
-    with no setting, a fresh folder is made and registered so that tests run;
-    on a cluster the setting is required, because a machine-local folder is
-    not visible to executors.
+    Jobs that persist tables or cut lineage write below it.  The session must
+    carry the setting, because executors can't see a folder of one machine.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
-    if value:
-        return value.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not value:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    value = tempfile.mkdtemp(prefix="reviewlake-")
-    spark.sparkContext.setCheckpointDir(value)
-    spark.conf.set("spark.checkpoint.dir", value)
-    return value
+    return value.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

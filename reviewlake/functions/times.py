@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted spelling of a feed time: 'YYYY-MM-DD HH:MM:SS'.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # How times are spelled in exported JSON documents: no fraction, no zone.
 TIME_FORMAT_JSON = "yyyy-MM-dd'T'HH:mm:ss"

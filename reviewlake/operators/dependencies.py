@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.concurrent import run_all
@@ -31,34 +31,45 @@ SETS_PER_JOB = 48
 RESULT_SCHEMA = "table_name string, lhs array<string>, rhs string"
 
 
-def _hashed(c: str):
-    return F.when(F.col(c).isNotNull(), F.xxhash64(c))
+def _first_hash(value: Column) -> Column:
+    return F.xxhash64(value)
+
+
+def _second_hash(value: Column) -> Column:
+    # the constant comes first, or both hashes would collide together
+    return F.xxhash64(F.lit(1), value)
 
 
 def compact_columns(df: DataFrame) -> DataFrame:
     """The table with text columns replaced by equality-preserving hashes.
 
     Dependency tests only ask whether two values are equal, so a column can be
-    replaced by any injective encoding.  One aggregation stacks every non-NULL
-    text value as (column, 64-bit hash, value), de-duplicates on the map side,
-    and looks for a (column, hash) holding two different values.  Columns
-    without such a collision are replaced by the hash (NULL stays NULL); a
-    column with one keeps its text.  Grouping sets then copy eight bytes
-    instead of long review text, and every aggregate buffer is fixed-width,
-    so Spark aggregates by hashing instead of sorting.
+    replaced by any injective encoding.  One aggregation takes the least and
+    greatest second 64-bit hash of each column and first hash.  Where they never
+    differ, the first hash stands for the column (NULL stays NULL); a column in
+    which two values collide takes both hashes.  No text is shuffled, and
+    grouping sets copy a few bytes instead of long review text.
     """
     text_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     if not text_cols:
         return df
     stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(c).alias("v")) for i, c in enumerate(text_cols)])).alias("s"))
+        F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), _first_hash(F.col(c))).alias("h"),
+                 _second_hash(F.col(c)).alias("other")) for i, c in enumerate(text_cols)])).alias("s"))
     collided = {r["i"] for r in (
-        stacked.where(F.col("s.v").isNotNull())
-        .select(F.col("s.i").alias("i"), F.xxhash64("s.v").alias("h"), F.col("s.v").alias("v"))
-        .groupBy("i", "h").agg(F.count_distinct("v").alias("n"))
-        .where(F.col("n") > 1).select("i").distinct().collect())}
-    safe = {c for i, c in enumerate(text_cols) if i not in collided}
-    return df.select(*[_hashed(c).alias(c) if c in safe else F.col(c) for c in df.columns])
+        stacked.select("s.*").where(F.col("h").isNotNull())
+        .groupBy("i", "h").agg(F.min("other").alias("low"), F.max("other").alias("high"))
+        .where(F.col("low") < F.col("high")).select("i").distinct().collect())}
+
+    def encoded(c: str) -> Column:
+        if c not in text_cols:
+            return F.col(c)
+        value = _first_hash(F.col(c))
+        if text_cols.index(c) in collided:
+            value = F.struct(value.alias("first"), _second_hash(F.col(c)).alias("second"))
+        return F.when(F.col(c).isNotNull(), value).alias(c)
+
+    return df.select(*[encoded(c) for c in df.columns])
 
 
 def _violations(df: DataFrame, determinants: Sequence[tuple[str, ...]]

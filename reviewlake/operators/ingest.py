@@ -15,7 +15,7 @@ from reviewlake.functions import parse_time, split_pieces, trim_spaces
 
 INVALID_TIME = "invalid time"
 INVALID_ELITE = "invalid elite"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _raw(df: DataFrame) -> Column:

@@ -26,6 +26,8 @@ SEGMENT_SUPPORT = {"Dallas": 5, "Las": 40, "Phoenix": 40, "Denver": 5}
 MIN_CONFIDENCE = (3, 5)   # confidence must exceed 3/5
 MIN_LIFT = (1, 1)         # lift must exceed 1
 
+ITEMSET_SCHEMA = "segment string, items array<string>, level int, support_count bigint"
+
 
 def restaurant_baskets(business: DataFrame, business_category: DataFrame,
                        tag: str = BASKET_TAG, cities: Sequence[str] = BASKET_CITIES) -> DataFrame:
@@ -114,17 +116,22 @@ def frequent_itemsets(baskets: DataFrame, support: Mapping[str, int] = SEGMENT_S
         raise next(iter(failures.values()))
     parts = [results[segment] for segment in support if segment in results]
     if not parts:
-        return spark.createDataFrame([], "segment string, items array<string>, level int, support_count bigint")
+        return spark.createDataFrame([], ITEMSET_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def frequent_items(itemsets: DataFrame) -> DataFrame:
-    """Level-one itemsets as (segment, category, support_count), by category."""
-    return (itemsets.where(F.col("level") == 1)
-            .select("segment", F.col("items")[0].alias("category"), "support_count")
+def frequent_items(baskets: DataFrame, support: Mapping[str, int] = SEGMENT_SUPPORT) -> DataFrame:
+    """Categories held by at least the segment's minimum number of baskets.
+
+    Returns (segment, category, support_count), by category.
+    """
+    least = F.create_map(*[F.lit(x) for item in support.items() for x in item])
+    return (segmented(baskets, tuple(support)).where(F.col("category").isNotNull()).distinct()
+            .groupBy("segment", "category").agg(F.count(F.lit(1)).alias("support_count"))
+            .where(F.col("support_count") >= least[F.col("segment")])
             .orderBy("segment", "category"))
 
 

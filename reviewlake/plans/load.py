@@ -232,8 +232,10 @@ def _ingest_job(spark: SparkSession, feed_dir: str, table_name: str) -> DataFram
     src, make = TABLE_SOURCES[table_name]
     source = feed(spark, feed_dir, src)
     wh.write(f"tables/{table_name}", make(source))
-    if src in QUARANTINE_SOURCES:
-        wh.write(_quarantine(src), QUARANTINE_SOURCES[src](source))
+    # a row is quarantined only for what keeps it out of this table
+    if src in QUARANTINE_SOURCES and table_name != "user_friend":
+        reason = ingest.INVALID_ELITE if table_name == "user_elite" else ingest.INVALID_TIME
+        wh.write(_quarantine(src), QUARANTINE_SOURCES[src](source).where(F.col("reason") == reason))
     return wh.read(f"tables/{table_name}")
 
 

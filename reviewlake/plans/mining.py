@@ -39,7 +39,7 @@ def frequent_itemsets(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def frequent_items(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Single categories held by at least each segment's minimum number of baskets."""
-    return mining.frequent_items(frequent_itemsets(spark, feed_dir))
+    return mining.frequent_items(_baskets(spark, feed_dir))
 
 
 def itemset_level_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ def city_rule_mining(spark: SparkSession, feed_dir: str) -> DataFrame:
     })
     if failures:
         raise next(iter(failures.values()))
-    itemsets = wh.read("itemsets").select("segment", "items", "level", "support_count")
+    # without a frequent itemset there is no file to take the schema from
+    itemsets = wh.read("itemsets", mining.ITEMSET_SCHEMA).select("segment", "items", "level", "support_count")
     return mining.association_rules(itemsets, wh.read("basket_counts"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlake import schemas
+from reviewlake.sources.jsonl import parse_lines, read_lines
 
 
 def _format_of(path: str) -> str:
@@ -18,16 +19,14 @@ def _format_of(path: str) -> str:
 def read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str | None = None) -> DataFrame:
     """Read one feed with ``schema``; the schema is never inferred.
 
-    JSON lines are read in FAILFAST mode, so a line that is not one JSON
-    object fails the read instead of being dropped.  A key that is missing
+    A JSON line that is not one object fails the read instead of being dropped.  A key that is missing
     from a document reads as NULL and unknown keys are ignored; the same holds
     for Parquet columns.
     """
     fmt = fmt or _format_of(path)
-    reader = spark.read.schema(schema)
     if fmt == "json":
-        return reader.option("mode", "FAILFAST").json(path)
-    return reader.format(fmt).load(path)
+        return parse_lines(read_lines(spark, path), schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 FEED_SUFFIXES = (".parquet", ".jsonl", ".json")

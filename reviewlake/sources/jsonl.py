@@ -34,17 +34,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The JSON object on each line of ``lines`` (``value``), typed by ``schema``.
+
+    Fails on a line that is anything but one object: blank, a list or a plain
+    value, text after the object, or a second object.  The check is a filter, so
+    it also runs when only rows are counted.  Works on streams too.
+    """
+    line = F.col("value")
+    one_object = (F.ltrim(line).startswith("{")
+                  & F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, F.lit(False))
+                  & F.json_object_keys(F.concat(F.lit('{"d":'), line, F.lit("}"))).isNotNull())
+    message = F.concat(F.lit("not one JSON object: "), F.substring(line, 1, 200))
+    checked = lines.where(F.when(one_object, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    options = {"mode": "FAILFAST", "timestampNTZFormat": TIME_FORMAT_JSON}
+    return checked.select(F.from_json(line, schema, options).alias("d")).select("d.*")
+
+
 def scan_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read JSON lines with ``schema``: every field as text, then cast.
 
     Reading fields as text first keeps a value's spelling out of the parser's
     type rules; the cast then types it.  A line that is not one JSON object
-    fails the whole read (FAILFAST).  Missing keys read as NULL and unknown
+    fails the whole read.  Missing keys read as NULL and unknown
     keys are ignored.
     """
     text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = (spark.read.schema(text_schema).option("mode", "FAILFAST")
-           .option("timestampNTZFormat", TIME_FORMAT_JSON).json(path))
+    raw = parse_lines(read_lines(spark, path), text_schema)
     casts = []
     for f in schema.fields:
         col = F.col(f.name)
@@ -58,5 +74,4 @@ def scan_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read exported documents, nested lists included, with their typed schema."""
-    return (spark.read.schema(schema).option("mode", "FAILFAST")
-            .option("timestampNTZFormat", TIME_FORMAT_JSON).json(path))
+    return parse_lines(read_lines(spark, path), schema)

@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from reviewlake import schemas, storage
 from reviewlake.operators import analytics, ingest
 from reviewlake.operators.upsert import VersionedStore
+from reviewlake.sources.jsonl import parse_lines
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None,
@@ -23,18 +24,18 @@ def read_feed_stream(spark: SparkSession, path: str, schema, files_per_batch: in
     """A file feed (Parquet or JSON-lines files in a folder, or one file) as a stream.
 
     The file source lists folders; a single file is named by a one-file glob.
-    JSON lines are read in FAILFAST mode, as in batch reads.
+    A JSON line that is not one object fails the stream, as in batch reads.
     """
     path = path.rstrip("/")
     fmt = fmt or ("json" if path.lower().endswith((".json", ".jsonl")) else "parquet")
     if storage.is_file(spark, path):
         path = path[:-1] + f"[{path[-1]}]"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "json":
-        return reader.option("mode", "FAILFAST").json(path)
-    return reader.format(fmt).load(path)
+        return parse_lines(reader.text(path), schema)
+    return reader.schema(schema).format(fmt).load(path)
 
 
 def _commit_once(df: DataFrame, path: str) -> None:
