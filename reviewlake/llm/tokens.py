@@ -28,8 +28,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join(["[\x1c-\x1f]", *special]))
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = ["\x1c", "\x1d", "\x1e", "\x1f", *special]
         self.new: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -71,7 +71,7 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
         texts = [t or "" for t in texts]
-        whole = [self.whole.search(t) is not None for t in texts]
+        whole = [any(s in t for s in self.whole) for t in texts]
         words = [[] if w else t.split() for t, w in zip(texts, whole, strict=True)]
         self._learn({w for ws in words for w in ws})
         ids = self.new.__getitem__
