@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FRAME, OPEN, ARTICLE = "frame", "open", "article"
-SHORTEST_RUN = 1000  # pages; a host with fewer is never split
+SHORTEST_RUN = 200  # pages; a host with fewer is never split
 
 SILENT = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "canvas", "select", "textarea"}
 FRAME_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
@@ -147,7 +147,7 @@ def _common_prefix(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 
-def extract_text(pages: DataFrame, largest_share: float = 0.001) -> DataFrame:
+def extract_text(pages: DataFrame, largest_share: float = 0.0001) -> DataFrame:
     """The main text of every page of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``.  Character
