@@ -4,8 +4,7 @@ The store is merge-on-read.  Each merged batch is reduced to its latest row
 per key and committed as its own partition ``batches/batch=<id>``; a batch id
 that is already committed is skipped, so replaying a batch after a failure
 changes nothing.  Reading reduces the newest snapshot and the batches after
-it to the latest row per key: one shuffle on the key, with partial
-aggregation on the map side.  ``compact`` writes a new snapshot so that reads
+it to the latest row per key: one shuffle on the key.  ``compact`` writes a new snapshot so that reads
 stay proportional to the table, not to the number of deliveries.
 """
 
@@ -24,12 +23,14 @@ def latest_versions(df: DataFrame, key: str | Sequence[str], order: str) -> Data
     """One row per ``key`` (a column or several): the row with the greatest ``order``.
 
     Ties on ``order`` are broken by the remaining columns, so the choice is
-    deterministic and identical rows collapse into one.
+    deterministic and identical rows collapse into one.  Keys are nearly
+    unique, so rows are dealt by key first: reducing them before the shuffle
+    would sort every row twice.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys and c != order]
     best = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_best")
-    return (df.groupBy(*keys).agg(best)
+    return (df.repartition(*keys).groupBy(*keys).agg(best)
             .select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]))
 
 

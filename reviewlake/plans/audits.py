@@ -16,14 +16,14 @@ def _audit_tables(spark: SparkSession, feed_dir: str, trim_friends: bool = False
     return t
 
 
-def audit_primary_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Duplicated or NULL key values in the six keyed tables."""
-    return quality.audit_primary_keys(tables(spark, feed_dir))
+def audit_primary_keys(spark: SparkSession, feed_dir: str, strict: bool = False) -> DataFrame:
+    """Duplicated or NULL key values in the six keyed tables; with ``strict``, any fails the job."""
+    return quality.audit_primary_keys(tables(spark, feed_dir), strict=strict)
 
 
-def audit_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Orphan references of the eight relationships, friend ids untrimmed."""
-    return quality.audit_foreign_keys(_audit_tables(spark, feed_dir))
+def audit_foreign_keys(spark: SparkSession, feed_dir: str, strict: bool = False) -> DataFrame:
+    """Orphan references of the eight relationships, friend ids untrimmed; with ``strict``, any fails the job."""
+    return quality.audit_foreign_keys(_audit_tables(spark, feed_dir), strict=strict)
 
 
 def audit_foreign_keys_trimmed(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -127,15 +127,19 @@ def _step(wh: Warehouse, name: str, make: Callable[[], DataFrame],
 
 def run_load(spark: SparkSession, feed_dir: str, wh: Warehouse,
              on_step: Callable[[str], None] | None = None, load_id: str = "load",
-             catalog_prefix: str | None = None, buckets: int | None = None) -> DataFrame:
+             catalog_prefix: str | None = None, buckets: int | None = None,
+             strict: bool = False) -> DataFrame:
     """Run (or finish) the whole load into ``wh``; returns per-table row counts.
 
     ``on_step`` is called with the name of every output as it is committed.
     With ``catalog_prefix`` the eight tables are also registered in the
     session catalog as ``<prefix><table>``; adding ``buckets`` writes the
     tables of :data:`BUCKET_KEYS` bucketed, so the document and audit joins
-    between them run without a shuffle.
+    between them run without a shuffle.  With ``strict`` the load fails when
+    a key audit finds any row.
     """
+    if buckets and catalog_prefix is None:
+        raise ValueError("buckets need a catalog_prefix")
     write = _table_writer(wh, catalog_prefix, buckets)
     _, failures = run_all({
         feed_name: (lambda f=feed_name: ingest_feed_tables(spark, feed_dir, wh, f, on_step, write))
@@ -150,9 +154,9 @@ def run_load(spark: SparkSession, feed_dir: str, wh: Warehouse,
     audit_inputs = dict(tables, baskets=baskets)
     audits = {
         "audits/primary_keys": lambda: _step(
-            wh, "audits/primary_keys", lambda: quality.audit_primary_keys(tables), on_step),
+            wh, "audits/primary_keys", lambda: quality.audit_primary_keys(tables, strict=strict), on_step),
         "audits/foreign_keys": lambda: _step(
-            wh, "audits/foreign_keys", lambda: quality.audit_foreign_keys(audit_inputs), on_step),
+            wh, "audits/foreign_keys", lambda: quality.audit_foreign_keys(audit_inputs, strict=strict), on_step),
     }
     exports = {f"exports/{doc_name}": (lambda n=doc_name, d=doc_df: _export_and_load(
         spark, wh, n, d, load_id, on_step)) for doc_name, doc_df in document_sets(tables).items()}

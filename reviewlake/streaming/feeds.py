@@ -87,6 +87,8 @@ def checkin_stream(spark: SparkSession, source: str, table_root: str, quarantine
     _run(read_feed_stream(spark, source, schemas.CHECKIN_FEED, files_per_batch), handle, checkpoint)
 
 
+COMPACT_EVERY = 20  # micro-batches between snapshots of the counts
+
 HOLIDAY_COUNTS = StructType([
     StructField("business_id", StringType(), True),
     StructField("holiday", StringType(), True),
@@ -111,6 +113,8 @@ def holiday_counts_stream(spark: SparkSession, source: str, counts_root: str, qu
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            store.compact(batch_id)
 
     rejects = (stream.writeStream.foreachBatch(
         lambda batch, batch_id: _commit_once(ingest.checkin_rejects(batch), f"{quarantine_root}/batch={batch_id}"))
