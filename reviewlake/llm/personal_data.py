@@ -1,36 +1,43 @@
 """Personal data in whole texts, and the terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern.  A person stays recognisable, though, when words next to an address
-hardly occur without it.  How much a term reveals about a protected value is
+pattern.  A person stays recognisable, though, when words of the texts with an
+address hardly occur without it.  How much a term reveals about a protected value is
 measured over the corpus by pointwise mutual information,
 
     log(N * both / (with_term * with_value)) / log(N / with_value),
 
 in numbers of documents: 1 when the term never occurs without the value, 0 when
 they have nothing to do with each other.  Terms above a threshold are replaced
-wherever they occur.
+wherever they occur.  Rare terms reach 1 easily by chance, so value and term must
+also meet more often, in texts that aren't copies, than any term would by chance.
+A value known from a single text reveals no terms: every rare word of that text
+fits it equally well.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.words import text_slices
+from reviewlake.config import new_run_dir
+from reviewlake.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "term")
 REPLACEMENT = {kind: f"[{kind.upper()}]" for kind in KINDS}
 
-NEAR = 80  # characters before and after a value in which terms count as next to it
-MIN_CONTEXTS = 3  # different surroundings in which value and term must meet
+NEAR = 80  # characters before and after a value that tell a copied passage
 DISCLOSURE = 0.8
+FLUSH = 1_000_000  # counts a task holds before it passes them on
 TERMS_AT_ONCE = 100_000  # terms sent to the tasks together
 
 SPANS = "array<struct<kind:string,start:int,stop:int>>"
@@ -94,28 +101,64 @@ def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
 
 
-def values_in_context(docs: DataFrame) -> DataFrame:
-    """One row per document and protected value: hashes of the value and its
-    surroundings, and the terms next to it."""
+def _signature(text: str) -> tuple[int, int]:
+    """Two values that copies and near copies of a text mostly share."""
+    runs = shingle_hashes(*word_hashes(next(text_slices(pa.array([text])))[1]), 3)[0]
+    return int(runs.min().view(np.int64)), int(mix(~runs).min().view(np.int64))
+
+
+def documents_with_values(docs: DataFrame) -> DataFrame:
+    """One row per document with protected values: hashes of each value and its
+    surroundings, the text's signature, and all its terms."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
             for _, texts in text_slices(batch.column("text")):
+                rows = []
                 for text in texts.to_pylist():
-                    found: dict[int, tuple[int, set[str]]] = {}
+                    found: dict[int, int] = {}
                     spans = pattern_spans(text)
                     for kind, start, stop in spans:
-                        before, after = text[max(0, start - NEAR):start], text[stop:stop + NEAR]
-                        terms = _TERM.findall(lower(before)) + _TERM.findall(lower(after))
+                        around = _TERM.findall(lower(text[max(0, start - NEAR):start] + " " + text[stop:stop + NEAR]))
                         value = text[start:stop] if kind == "email" else _NO_DIGIT.sub("", text[start:stop])
-                        context = found.setdefault(_hash(f"{kind} {value.lower()}"), (_hash(" ".join(terms)), set()))
-                        context[1].update(terms)
-                    rows += [(value, context, sorted(terms)) for value, (context, terms) in found.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate([pa.int64(), pa.int64(), pa.list_(pa.string())])],
-                names=["value", "context", "terms"])
+                        found.setdefault(_hash(f"{kind} {value.lower()}"), _hash(" ".join(around)))
+                    if found:
+                        at = 0
+                        rest = []
+                        for _, start, stop in sorted(spans, key=lambda s: s[1]):
+                            rest.append(text[at:start])
+                            at = max(at, stop)
+                        terms = set(_TERM.findall(lower(" ".join([*rest, text[at:]]))))
+                        rows.append((list(found.items()), *_signature(text), sorted(terms)))
+                values = [[{"value": v, "context": c} for v, c in r[0]] for r in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, pa.list_(pa.struct({"value": pa.int64(), "context": pa.int64()}))),
+                     *(pa.array([r[i] for r in rows], pa.int64()) for i in (1, 2)),
+                     pa.array([r[3] for r in rows], pa.list_(pa.string()))],
+                    names=["found", "first", "second", "terms"])
+
+    return docs.select("text").mapInArrow(
+        run, "found array<struct<value:long,context:long>>, first long, second long, terms array<string>")
+
+
+def term_counts(docs: DataFrame) -> DataFrame:
+    """The number of documents with each term: ``term`` and ``with_term``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["term", "n"])
+
+        for batch in batches:
+            for _, texts in text_slices(batch.column("text")):
+                for text in texts.to_pylist():
+                    counts.update(set(_TERM.findall(lower(text))))
+                if len(counts) > FLUSH:
+                    yield counted()
+                    counts.clear()
+        yield counted()
 
-    return docs.select("text").mapInArrow(run, "value long, context long, terms array<string>")
+    return docs.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
 
 
 def _matcher(terms: list[str]):
@@ -145,34 +188,40 @@ def _blocks(terms: DataFrame) -> Iterator[list[str]]:
 def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """The terms of the corpus that reveal a protected value: column ``term``."""
     spark = docs.sparkSession
-    met = values_in_context(docs)
-    both = (met.select("value", "context", F.explode("terms").alias("term")).groupBy("value", "term")
-            .agg(F.count("*").alias("both"), F.count_distinct("context").alias("contexts"))
-            .where(F.col("contexts") >= MIN_CONTEXTS)
-            .join(met.groupBy("value").agg(F.count("*").alias("with_value")), "value"))
-    both = both.select("term", "both", "with_value").checkpoint()
-    total = docs.count()
-
-    def count(terms):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher, counts = _matcher(terms.value), {}
-            for batch in batches:
-                for _, texts in text_slices(batch.column("text")):
-                    for text in map(lower, texts.to_pylist()):
-                        for term in {text[a:b] for a, b in _occurrences(text, matcher)}:
-                            counts[term] = counts.get(term, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                             names=["term", "n"])
-
-        return docs.select("text").mapInArrow(run, "term string, n long")
-
-    counted = spark.createDataFrame([], "term string, n long")
-    for block in _blocks(both.select("term").distinct()):
-        counted = counted.unionAll(count(spark.sparkContext.broadcast(block)))
-    counted = counted.groupBy("term").agg(F.sum("n").alias("with_term"))
+
+    def stored(rows: DataFrame, label: str) -> DataFrame:
+        path = new_run_dir(spark, label)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def texts():
+        """Different texts of a group; copies and copied passages count once."""
+        return F.least(*(F.count_distinct(c) for c in ("context", "first", "second")))
+
+    met = stored(documents_with_values(docs), "values")
+    values = met.select(F.inline("found"), "first", "second")
+    repeated = (values.groupBy("value").agg(F.count("*").alias("with_value"), texts().alias("texts"))
+                .where("texts > 1").drop("texts"))
+    both = (met.select(F.inline("found"), "first", "second", "terms").join(repeated, "value")
+            .select("value", "with_value", "context", "first", "second", F.explode("terms").alias("term"))
+            .groupBy("value", "with_value", "term").agg(F.count("*").alias("both"), texts().alias("texts"))
+            .where("texts > 1"))
+    both = stored(both.select("term", "both", "with_value", "texts"), "pairs")
+    if both.isEmpty():
+        return both.select("term")
+    counted = stored(term_counts(docs), "terms")
+    total, n_terms = docs.count(), counted.count()
+
     shared = F.log(total * F.col("both") / (F.col("with_term") * F.col("with_value")))
-    return (both.join(counted, "term").where(shared >= disclosure * F.log(F.lit(total) / F.col("with_value")))
-            .where(F.col("with_value") < total).select("term").distinct())
+    # the chance of so many meetings is below exp(-surprise); one in n_terms leaves less than one false term a value
+    usual = F.col("with_value") / total
+    alone = F.col("with_term") - F.col("both")
+    met_share = F.col("texts") / (F.col("texts") + alone)
+    surprise = F.col("texts") * F.log(met_share / usual) + F.when(
+        alone > 0, alone * F.log((1 - met_share) / (1 - usual))).otherwise(0)
+    return (both.where(F.col("with_value") < total).join(counted, "term")
+            .where(shared >= disclosure * F.log(F.lit(total) / F.col("with_value")))
+            .where((met_share > usual) & (surprise >= math.log(n_terms))).select("term").distinct())
 
 
 def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:

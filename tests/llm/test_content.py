@@ -49,6 +49,18 @@ def test_terms_that_reveal_a_person_are_replaced(spark):
     assert all(found[i].text == t and not found[i].spans for i, t in rows if i >= 100)
 
 
+def test_terms_far_from_a_rare_value_are_replaced(spark):
+    rng = random.Random(12)
+    # made-up person and address
+    rows = [(i, f"Quentin {sentence(rng, 60)} q@example.org {sentence(rng, 20)}") for i in range(2)]
+    copied = f"Roswitha {sentence(rng, 60)} r@example.org {sentence(rng, 20)}"
+    rows += [(10, copied), (11, copied), (12, f"{copied} again"), (13, f"Sieglinde {sentence(rng, 30)} s@example.org")]
+    rows += [(100 + i, sentence(rng, 40)) for i in range(400)]
+    found = {r.doc_id: r.text for r in personal_data.sanitise(frame(spark, rows)).collect()}
+    assert all(found[i].startswith("[TERM] ") for i in range(2))
+    assert all(found[i] == t.replace("r@example.org", "[EMAIL]").replace("s@example.org", "[EMAIL]") for i, t in rows if i >= 10)
+
+
 def quality_by_hand(text):
     own = re.findall(r"[^ \t-\r]+", text or "")
     windows = [tuple(own[i:i + 3]) for i in range(len(own) - 2)]
