@@ -1,12 +1,16 @@
 """Score documents by how much more they read like a target corpus.
 
-Two bigram models share one vocabulary and one list of bigrams: one counts the
-documents marked as target, the other all others.  A document's score is the
-difference of its cross-entropies under the two, in bits a token.
+Two bigram models share one list of words and bigrams: one counts the documents
+marked as target, the other all others.  A document's score is the difference of
+its cross-entropies under the two, in bits a token.
 
-Every word and every bigram of the corpus is counted.  Words and bigrams below
-a fixed share of the corpus then give way to an unknown word and to single-word
-estimates, so that the models fit every task however large the corpus is.
+Every word and bigram that occurs ``LEAST_COUNT`` times is kept, however large
+the corpus is, so the models are tables and no task ever holds one.  A bigram's
+loss is a sum of what its first word, its second word and the pair add,
+
+    -log2(rest(first)) - log2(p(second)) - log2(1 + pair's share / estimate without it),
+
+so a document's loss is a join of its counted words and bigrams to one table.
 """
 
 from __future__ import annotations
@@ -19,123 +23,152 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.config import new_run_dir
-from reviewlake.llm.words import text_slices, word_hashes
+from reviewlake.llm.words import mix, text_slices, word_hashes
 
-VOCABULARY = 50_000  # a word in the vocabulary is at least this fraction of all words
-BIGRAMS = 2_000_000  # likewise for bigrams with an estimate of their own
+LEAST_COUNT = 5  # rarer words count as one unknown word, rarer bigrams by their words
 PRIOR = 500.0  # weight of the single-word estimate, in tokens
 FLUSH = 2_000_000  # counts a task holds before it passes them on
+UNIT = 1 << 20  # of a bit; losses are summed as integers, so a sum doesn't depend on its order
 
+ANY, START = 0, 1  # in place of a word's hash: any word, and a text's start
+MODELS = ("target", "background")
 
-class Counts:
-    """Summed counts by key, kept as sorted arrays."""
 
-    def __init__(self, columns: int):
-        self.keys, self.sums = np.zeros(0, np.int64), np.zeros((0, columns), np.int64)
+def _pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(before.view(np.uint64)) + word.view(np.uint64))
 
-    def add(self, keys: np.ndarray, weights: np.ndarray) -> None:
-        keys = np.concatenate([self.keys, keys])
-        self.keys, which = np.unique(keys, return_inverse=True)
-        weights = np.concatenate([self.sums, weights])
-        self.sums = np.stack([np.bincount(which, w, len(self.keys)).astype(np.int64) for w in weights.T], axis=1)
 
-    def batch(self, names: list[str]) -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays([pa.array(self.keys), *(pa.array(c) for c in self.sums.T)], names=names)
-        self.__init__(self.sums.shape[1])
+class Counts:
+    """Summed counts in target and background by pair of words."""
+
+    def __init__(self):
+        self.keys = np.zeros(0, np.uint64)
+        self.rows = np.zeros((0, 4), np.int64)  # both words, both counts
+
+    def add(self, before: np.ndarray, word: np.ndarray, in_target: np.ndarray) -> None:
+        rows = np.concatenate([self.rows, np.stack([before, word, in_target, ~in_target], axis=1)])
+        self.keys, first, which = np.unique(np.concatenate([self.keys, _pair_hashes(before, word)]),
+                                            return_index=True, return_inverse=True)
+        sums = [np.bincount(which, rows[:, i], len(first)).astype(np.int64) for i in (2, 3)]
+        self.rows = np.stack([rows[first, 0], rows[first, 1], *sums], axis=1)
+
+    def batch(self) -> pa.RecordBatch:
+        out = pa.RecordBatch.from_arrays([pa.array(c) for c in self.rows.T], names=["before", "word", *MODELS])
+        self.__init__()
         return out
 
 
-def vocabulary(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes, ascending, of the words that are at least 1 / size of all words."""
+def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of each word and the one before it, and each text's range."""
+    hashes, bounds = word_hashes(texts)
+    word = hashes.view(np.int64)
+    before = np.concatenate([[START], word[:-1]])[:len(word)]
+    before[bounds[:-1][np.diff(bounds) > 0]] = START
+    return before, word, bounds
+
+
+def count_bigrams(docs: DataFrame, least_count: int) -> DataFrame:
+    """Counts of all frequent bigrams (``before``, ``word``) in both models.
+
+    ``ANY`` stands for any word, so there are also counts of each word, of each
+    word as the first of two, and of all words.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counts(1)
+        counts = Counts()
         for batch in batches:
-            for _, texts in text_slices(batch.column("text"), 4 << 20):
-                hashes = word_hashes(texts)[0].view(np.int64)
-                counts.add(hashes, np.ones((len(hashes), 1), np.int64))
+            for start, texts in text_slices(batch.column("text"), 4 << 20):
+                wanted = np.array(batch.column("target").slice(start, len(texts)).to_pylist(), bool)
+                before, word, bounds = bigrams(texts)
+                own, anything = np.repeat(wanted, np.diff(bounds)), np.full(len(word), ANY)
+                counts.add(np.concatenate([before, before, anything, anything]),
+                           np.concatenate([word, anything, word, anything]), np.tile(own, 4))
                 if len(counts.keys) > FLUSH:
-                    yield counts.batch(["word", "n"])
-        yield counts.batch(["word", "n"])
+                    yield counts.batch()
+        yield counts.batch()
 
-    words = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    path = new_run_dir(docs.sparkSession, "words")
-    words.write.parquet(path)
-    words = docs.sparkSession.read.schema("word long, n long").parquet(path)
-    total = words.agg(F.sum("n")).first()[0] or 0
-    return np.sort(np.array([r[0] for r in words.where(F.col("n") * size >= total).select("word").collect()], np.int64))
+    counted = (docs.mapInArrow(run, "before long, word long, target long, background long")
+               .groupBy("before", "word").agg(*(F.sum(m).alias(m) for m in MODELS))
+               .where((F.col("target") + F.col("background") >= least_count) | ((F.col("before") == ANY) & (F.col("word") == ANY))))
+    path = new_run_dir(docs.sparkSession, "bigrams")
+    counted.write.parquet(path)
+    return docs.sparkSession.read.schema(counted.schema).parquet(path)
 
 
-def bigram_keys(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each word and the one before it, and each text's range.
+def losses(counts: DataFrame) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
+    """What each word and bigram adds to a loss, and what the rest adds.
 
-    Word number ``len(words)`` is any other word, the next one a text's start.
+    The table has a ``key`` and, for each model, what the key adds as a word (or
+    bigram) and what it adds to the word after it, in ``UNIT``.  A word adds this
+    to the loss of an unknown word.  For each model, the rest is the loss of an
+    unknown word, and what a text's start adds to the first word.
+    """
+    single = counts.where((F.col("before") == ANY) & (F.col("word") != ANY)).drop("before")
+    first = counts.where((F.col("before") != ANY) & (F.col("word") == ANY)).drop("word")
+    pairs = counts.where((F.col("before") != ANY) & (F.col("word") != ANY))
+    total = counts.where((F.col("before") == ANY) & (F.col("word") == ANY)).first()
+    known = single.agg(F.count("*").alias("n"), *(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS)).first()
+
+    def bits(share):
+        return F.round(-F.log2(share) * UNIT).cast("long")
+
+    sizes = {m: (total[m] if total else 0) + known["n"] + 1.0 for m in MODELS}
+    unknown = {m: ((total[m] if total else 0) - known[m] + 1.0) / sizes[m] for m in MODELS}
+    single = single.select("word", *(((F.col(m) + 1.0) / sizes[m]).alias(f"{m}_share") for m in MODELS))
+    # a first word's tokens in rare bigrams go to the single-word estimate
+    kept = pairs.groupBy("before").agg(*(F.sum(m).alias(f"{m}_kept") for m in MODELS))
+    first = first.join(kept, "before", "left").select("before", *(
+        column for m in MODELS for rest in [F.col(m) - F.coalesce(f"{m}_kept", F.lit(0)) + PRIOR]
+        for column in (rest.alias(f"{m}_rest"), bits(rest / (F.col(m) + PRIOR)).alias(f"{m}_after"))))
+    start = first.where(F.col("before") == START).first()
+    words = single.join(first.withColumnRenamed("before", "word"), "word", "left").select(
+        F.xxhash64(F.lit(ANY).cast("long"), "word").alias("key"),
+        *(bits(F.col(f"{m}_share") / unknown[m]).alias(m) for m in MODELS),
+        *(F.coalesce(f"{m}_after", F.lit(0)).alias(f"{m}_after") for m in MODELS))
+    both = pairs.join(first, "before").join(single, "word").select(
+        F.xxhash64("before", "word").alias("key"),
+        *(bits(1 + F.col(m) / (F.col(f"{m}_rest") * F.col(f"{m}_share"))).alias(m) for m in MODELS),
+        *(F.lit(0).cast("long").alias(f"{m}_after") for m in MODELS))
+    rest = {m: (float(-np.log2(unknown[m])), start[f"{m}_after"] / UNIT if start else 0.0) for m in MODELS}
+    return words.unionAll(both), rest
+
+
+def counted_documents(docs: DataFrame) -> DataFrame:
+    """The distinct words and bigrams of each document, with their numbers.
+
+    ``n`` counts a word or bigram, ``n_before`` a word that another one follows.
+    One more row for each document has its ``doc_id`` and ``n_tokens``.
     """
-    hashes, bounds = word_hashes(texts)
-    hashes = hashes.view(np.int64)
-    at = np.searchsorted(words, hashes)
-    at[at == len(words)] = 0
-    known = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
-    own = np.where(known, at, len(words))
-    before = np.concatenate([[0], own[:-1]]) if len(own) else own
-    before[bounds[:-1][np.diff(bounds) > 0]] = len(words) + 1
-    return before * (len(words) + 2) + own, bounds
-
-
-class BigramModels:
-    """Both models: per word and bigram, the counts in target and background."""
-
-    def __init__(self, size: int, single: np.ndarray, keys: np.ndarray, counts: np.ndarray):
-        """``single`` counts words, ``counts`` the bigrams of ``keys``, ascending."""
-        self.size, self.keys, self.counts = size, keys, counts.astype(np.float64)
-        seen = single + 1.0
-        seen[-1] = 0  # a text's start is no word
-        self.single = seen / seen.sum(0)
-        self.after = np.stack([np.bincount(keys // size, c, size) for c in counts.T], axis=1)
-
-    def losses(self, keys: np.ndarray) -> np.ndarray:
-        """Bits for each bigram: a column for the target, one for the background."""
-        counts = np.zeros((len(keys), 2))
-        if len(self.keys):
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            counts = self.counts[at] * (self.keys[at] == keys)[:, None]
-        return -np.log2((counts + PRIOR * self.single[keys % self.size]) / (self.after[keys // self.size] + PRIOR))
-
-
-def train(docs: DataFrame, words: np.ndarray, target: str, bigrams: int = BIGRAMS) -> BigramModels:
-    """Count all bigrams of ``docs`` and keep those of at least 1 / bigrams."""
-    spark, size = docs.sparkSession, len(words) + 2
-    shared = spark.sparkContext.broadcast(words)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, names = Counts(2), ["key", "in_target", "in_background"]
         for batch in batches:
-            for start, texts in text_slices(batch.column("text"), 4 << 20):
-                wanted = np.array(batch.column("target").slice(start, len(texts)).to_pylist(), bool)
-                keys, bounds = bigram_keys(texts, shared.value)
-                own = np.repeat(wanted, np.diff(bounds))
-                counts.add(keys, np.stack([own, ~own], axis=1).astype(np.int64))
-                if len(counts.keys) > FLUSH:
-                    yield counts.batch(names)
-        yield counts.batch(names)
-
-    schema = "key long, in_target long, in_background long"
-    path = new_run_dir(spark, "bigrams")
-    (docs.select("text", F.coalesce(F.col(target), F.lit(False)).alias("target")).mapInArrow(run, schema)
-     .groupBy("key").agg(F.sum("in_target").alias("in_target"), F.sum("in_background").alias("in_background"))
-     .write.parquet(path))
-    counted = spark.read.schema(schema).parquet(path)
-    single = np.zeros((size, 2))
-    by_word = counted.groupBy((F.col("key") % size).alias("w")).agg(F.sum("in_target"), F.sum("in_background"))
-    for word, *n in by_word.collect():  # a row per word of the vocabulary
-        single[word] = n
-    both = F.col("in_target") + F.col("in_background")
-    kept = counted.where(both * bigrams >= int(single.sum())).toArrow().sort_by("key")
-    columns = [kept.column(c).to_numpy() for c in kept.column_names]
-    return BigramModels(size, single, columns[0], np.stack(columns[1:], axis=1))
-
-
-def score(docs: DataFrame, target: str = "target", vocabulary_size: int = VOCABULARY,
-          bigrams: int = BIGRAMS) -> DataFrame:
+            for start, texts in text_slices(batch.column("text")):
+                rows, ids = (batch.column(c).slice(start, len(texts)) for c in ("row", "doc_id"))
+                before, word, bounds = bigrams(texts)
+                text, size = np.repeat(np.arange(len(texts)), np.diff(bounds)), len(word)
+                inner = before != START
+                follows = np.ones(size, bool)
+                follows[bounds[1:][np.diff(bounds) > 0] - 1] = False
+                text = np.concatenate([text, text[inner], text[~inner]])
+                before = np.concatenate([np.full(size, ANY), before[inner], before[~inner]])
+                word = np.concatenate([word, word[inner], word[~inner]])
+                keys = mix(_pair_hashes(before, word) + text.astype(np.uint64))
+                _, at, which, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+                n_before = np.bincount(which[:size], follows, len(at)).astype(np.int64)
+                none = pa.nulls(len(at), pa.int64())
+                names = ["row", "before", "word", "n", "n_before", "doc_id", "n_tokens"]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.take(pa.array(text[at])), *(pa.array(c, pa.int64()) for c in (before[at], word[at], n, n_before)),
+                     none, none], names=names)
+                # the row's own number as key spreads these rows over all tasks
+                nothing = pa.array(np.zeros(len(texts), np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [rows, rows, nothing, nothing, nothing, ids, pa.array(np.diff(bounds), pa.int64())], names=names)
+
+    found = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "row long, before long, word long, n long, n_before long, doc_id long, n_tokens long")
+    return found.withColumn("key", F.xxhash64("before", "word")).drop("before", "word")
+
+
+def score(docs: DataFrame, target: str = "target", least_count: int = LEAST_COUNT) -> DataFrame:
     """Score every document of ``docs`` (``doc_id``, ``text`` and the boolean
     column ``target``).
 
@@ -146,22 +179,12 @@ def score(docs: DataFrame, target: str = "target", vocabulary_size: int = VOCABU
     rows both models know single words only from the prior.  Other columns are
     ignored.
     """
-    words = vocabulary(docs, vocabulary_size)
-    models = docs.sparkSession.sparkContext.broadcast(train(docs, words, target, bigrams))
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
-                keys, bounds = bigram_keys(texts, shared.value)
-                sums = np.concatenate([np.zeros((1, 2)), models.value.losses(keys).cumsum(0)])
-                n = np.diff(bounds)
-                means = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(n, 1)[:, None]
-                columns = [*means.T, means[:, 0] - means[:, 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(texts)), pa.array(n, pa.int64()),
-                     *(pa.array(c, mask=n == 0) for c in columns)],
-                    names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+    marked = docs.select("text", F.coalesce(F.col(target), F.lit(False)).alias("target"))
+    table, rest = losses(count_bigrams(marked, least_count))
+    sums = (counted_documents(docs).join(table, "key", "left").where("n_tokens IS NOT NULL OR target IS NOT NULL")
+            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *(
+                F.coalesce(F.sum(F.col("n") * F.col(m) + F.col("n_before") * F.col(f"{m}_after")), F.lit(0)).alias(m)
+                for m in MODELS)))
+    means = [F.when(F.col("n_tokens") > 0, (F.col(m) / UNIT + F.col("n_tokens") * rest[m][0] + rest[m][1]) / F.col("n_tokens"))
+             .alias(f"{m}_loss") for m in MODELS]
+    return sums.select("doc_id", "n_tokens", *means).withColumn("score", F.col("target_loss") - F.col("background_loss"))

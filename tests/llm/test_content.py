@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -126,3 +127,40 @@ def test_held_out_documents_score_like_their_kind(spark):
     assert sum(right) >= 48
     assert found[500].score is None and found[501].n_tokens == 0
     assert language_scoring.score(frame(spark, [], "doc_id long, text string, target boolean")).count() == 0
+
+
+def test_losses_equal_those_of_a_plain_model(spark):
+    rng = random.Random(13)
+    texts = [" ".join(rng.choices("abcdefghijkl", range(12), k=rng.randint(1, 40))) for _ in range(60)]
+    rows = [(i, t, i % 3 == 0) for i, t in enumerate(texts)]
+    found = {r.doc_id: r for r in language_scoring.score(frame(spark, rows, "doc_id long, text string, target boolean")).collect()}
+    own = [["^", *t.split()] for t in texts]
+    pairs = {m: Counter(p for i, x in enumerate(own) if (i % 3 == 0) == m for p in zip(x, x[1:], strict=False)) for m in (True, False)}
+    words = {m: Counter(w for p, n in pairs[m].items() for w in [p[1]] * n) for m in pairs}
+    known = {w for w in words[True] + words[False] if words[True][w] + words[False][w] >= 5}
+    kept = {p for p in pairs[True] + pairs[False] if pairs[True][p] + pairs[False][p] >= 5}
+    for m, name in ((True, "target_loss"), (False, "background_loss")):
+        size = words[m].total() + len(known) + 1
+        unknown = sum(n for w, n in words[m].items() if w not in known)
+
+        def bits(a, b, m=m, size=size, unknown=unknown):
+            after = {p: n for p, n in pairs[m].items() if p[0] == a}
+            rest = sum(n for p, n in after.items() if p not in kept) + 500
+            single = ((words[m][b] if b in known else unknown) + 1) / size
+            return -math.log2(((pairs[m][a, b] if (a, b) in kept else 0) + rest * single) / (sum(after.values()) + 500))
+
+        for i, x in enumerate(own):
+            assert abs(found[i][name] - sum(map(bits, x, x[1:])) / (len(x) - 1)) < 1e-4
+
+
+def test_rare_words_count_in_a_large_corpus(spark):
+    rng = random.Random(14)
+    common = [sentence(rng, 1) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(common, k=20_000)), i % 2 == 0) for i in range(30)]
+    for i in range(8):
+        rows += [(100 + i, " ".join(["zymurgy", *rng.choices(common, k=5)]), True),
+                 (200 + i, " ".join(["quoits", *rng.choices(common, k=5)]), False)]
+    rows += [(300, "zymurgy", None), (301, "quoits", None)]
+    found = {r.doc_id: r.score for r in language_scoring.score(
+        frame(spark, rows, "doc_id long, text string, target boolean")).where("doc_id >= 300").collect()}
+    assert found[300] < -1 and found[301] > 1
