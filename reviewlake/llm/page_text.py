@@ -10,17 +10,21 @@ the article stay even if a neighbour repeats them.
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
-from itertools import chain
+from itertools import groupby
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FRAME, OPEN, ARTICLE = "frame", "open", "article"
-SHORTEST_RUN = 200  # pages; a host with fewer is never split
+SHORTEST_RANGE = 200  # pages that a task takes at least
+NEIGHBOURS = 10  # pages by URL on either side that a page may be compared with
 
 SILENT = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "canvas", "select", "textarea"}
 FRAME_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
@@ -131,13 +135,16 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return out
 
 
-def main_text(blocks: list[tuple[str, str]], neighbour: list[tuple[str, str]] | None) -> str:
-    """The text left when the frame is gone, blocks joined by a space."""
+def main_text(blocks: list[tuple[str, str]], neighbours: list[list[tuple[str, str]]]) -> str:
+    """The text left when the frame is gone, blocks joined by a space.
+
+    ``neighbours`` are the blocks of other pages, the nearest first.
+    """
     lines = [i for i, (_, part) in enumerate(blocks) if part == OPEN]
     gone: set[int] = set()
-    if lines and neighbour:
+    if lines and neighbours:
         own = [blocks[i][0] for i in lines]
-        gone = {lines[i] for i in shared_lines(own, [t for t, part in neighbour if part == OPEN])}
+        gone = {lines[i] for i in shared_lines(own, [t for t, part in neighbours[0] if part == OPEN])}
         if sum(len(blocks[i][0]) for i in gone) * 2 > sum(map(len, own)):
             gone = set()  # a copy of the page, not only the same frame
     return " ".join(t for i, (t, part) in enumerate(blocks) if part != FRAME and i not in gone)
@@ -156,42 +163,99 @@ def extract_text(pages: DataFrame, largest_share: float = 0.0001) -> DataFrame:
     Pages without a URL count as one host.  Repeated rows are returned each;
     other columns are ignored.
 
-    Hosts with more than ``largest_share`` of all pages, and more than
-    ``SHORTEST_RUN``, are dealt into several sorted runs by a hash of the path, so one host doesn't fill one task.
+    Pages are dealt into contiguous ranges by host and path, of about
+    ``largest_share`` of all pages or ``SHORTEST_RANGE``.  Each range also gets the
+    ``NEIGHBOURS`` pages before and after it, so a page meets the same neighbours
+    however large its host is.
     """
     path = F.regexp_replace(F.coalesce("url", F.lit("")), "^[A-Za-z]+://", "")
-    rows = pages.select("page_id", "url", "html", F.substring_index(path, "/", 1).alias("host"), path.alias("path"))
-    hosts = rows.groupBy("host").count()
-    longest = hosts.agg(F.greatest(F.sum("count") * largest_share, F.lit(SHORTEST_RUN)).alias("longest"))  # one row
-    # at most 1 / largest_share hosts
-    runs = (hosts.join(F.broadcast(longest), F.col("count") > F.col("longest"))
-            .select("host", F.ceil(F.col("count") / F.col("longest")).alias("n_runs")))
-    rows = (rows.join(F.broadcast(runs), "host", "left")
-            .withColumn("run", F.pmod(F.xxhash64("path"), F.coalesce("n_runs", F.lit(1)))).drop("n_runs")
-            .repartition("host", "run").sortWithinPartitions("host", "run", "path", "page_id"))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
+                        F.substring_index(path, "/", 1).alias("host"), path.alias("path"))
+    # nulls first, as a number that can be compared
+    rows = rows.withColumn("place", F.struct("host", "path", F.coalesce("page_id", F.lit(-1 << 63)).alias("page_id")))
+    total = rows.count()
+    n_ranges = max(1, math.ceil(total / max(total * largest_share, SHORTEST_RANGE)))
+    ends = range_ends(rows.select("place"), n_ranges)
+    shared = pages.sparkSession.sparkContext.broadcast(ends)
+
+    @F.pandas_udf("array<int>")
+    def ranges(host: pd.Series, path: pd.Series, page_id: pd.Series) -> pd.Series:
+        first = [e[0] for e in shared.value]
+        return pd.Series([ranges_of(p, first, shared.value) for p in zip(host, path, page_id, strict=True)], dtype=object)
+
+    rows = (rows.withColumn("ranges", ranges("place.host", "place.path", "place.page_id"))
+            .select("page_id", "url", "html", "host", "path", "place", F.element_at("ranges", 1).alias("own"),
+                    F.explode("ranges").alias("range"))
+            .repartition(n_ranges, "range").sortWithinPartitions("range", "place").drop("place"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def read():
             for batch in batches:
-                columns = [batch.column(c) for c in ("page_id", "url", "host", "run", "path", "html")]
+                columns = [batch.column(c) for c in ("page_id", "url", "host", "path", "own", "range", "html")]
                 for i in range(batch.num_rows):
                     *row, html = (c[i].as_py() for c in columns)
                     yield *row, text_blocks(html)
 
-        previous = current = None
         out = []
-        for following in chain(read(), [None]):
-            if current is not None:
-                near = [p for p in (previous, following) if p is not None and p[2:4] == current[2:4]]
-                nearest = max(near, key=lambda p: _common_prefix(p[4], current[4]), default=None)
-                text = main_text(current[5], nearest and nearest[5])
-                out.append((*current[:2], text, len(text)))
-            if len(out) == 500 or (following is None and out):
-                yield pa.RecordBatch.from_pylist(
-                    [dict(zip(("page_id", "url", "text", "n_chars"), r, strict=True)) for r in out],
-                    pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_chars": pa.int64()}))
-                out = []
-            previous, current = current, following
-
-    return rows.withColumn("page_id", F.col("page_id").cast("long")).mapInArrow(
-        run, "page_id long, url string, text string, n_chars long")
+        for _, site in groupby(read(), key=lambda p: (p[5], p[2])):
+            for page, near in with_neighbours(site):
+                if page[4] == page[5]:
+                    near.sort(key=lambda p, own=page[3]: -_common_prefix(p[3], own))
+                    text = main_text(page[6], [p[6] for p in near])
+                    out.append((*page[:2], text, len(text)))
+                if len(out) == 500:
+                    yield _batch(out)
+                    out = []
+        yield _batch(out)
+
+    return rows.mapInArrow(run, "page_id long, url string, text string, n_chars long")
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(
+        [dict(zip(("page_id", "url", "text", "n_chars"), r, strict=True)) for r in rows],
+        pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_chars": pa.int64()}))
+
+
+def with_neighbours(pages: Iterable[tuple]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Each page with those up to ``NEIGHBOURS`` places from it, the closest first."""
+    window: list[tuple] = []
+    at = 0  # of the next page to give out
+
+    def give() -> tuple[tuple, list[tuple]]:
+        order = [i for d in range(1, NEIGHBOURS + 1) for i in (at - d, at + d) if 0 <= i < len(window)]
+        return window[at], [window[i] for i in order]
+
+    for page in pages:
+        window.append(page)
+        if len(window) - at > NEIGHBOURS:
+            yield give()
+            at += 1
+            if at > NEIGHBOURS:
+                del window[0]
+                at -= 1
+    while at < len(window):
+        yield give()
+        at += 1
+
+
+def range_ends(places: DataFrame, n_ranges: int) -> list[tuple[tuple, tuple, tuple]]:
+    """For each contiguous range of ``place``, in order: the first place, and the
+    places up to and from which the ranges beside it need its pages."""
+    held = (places.repartitionByRange(n_ranges, "place").groupBy(F.spark_partition_id().alias("range"))
+            .agg(F.array_sort(F.collect_list("place")).alias("all")))
+    found = held.select(F.slice("all", 1, NEIGHBOURS), F.slice("all", -F.least(F.size("all"), F.lit(NEIGHBOURS)), NEIGHBOURS))
+    out: list[tuple[list, list]] = []
+    for head, tail in sorted(([tuple(p) for p in head], [tuple(p) for p in tail]) for head, tail in found.collect()):
+        if out and min(len(head), len(out[-1][0])) < NEIGHBOURS:  # too short to stand alone
+            before = out.pop()
+            head, tail = (before[0] + head)[:NEIGHBOURS], (before[1] + tail)[-NEIGHBOURS:]
+        out.append((head, tail))
+    return [(head[0], head[-1], tail[0]) for head, tail in out]
+
+
+def ranges_of(place: tuple, first: list[tuple], ends: list[tuple[tuple, tuple, tuple]]) -> list[int]:
+    """The range of a page, then those beside it that need the page too."""
+    own = max(bisect_right(first, place) - 1, 0)
+    _, head, tail = ends[own]
+    return [own, *[own - 1] * (own > 0 and place <= head), *[own + 1] * (own + 1 < len(ends) and place >= tail)]

@@ -103,6 +103,17 @@ def test_page_text_drops_the_shared_frame(spark):
     assert page_text.extract_text(frame(spark, [], "page_id long, url string, html string")).count() == 0
 
 
+def test_sections_of_a_large_site_lose_their_own_frame(spark):
+    rng = random.Random(15)
+    rows, expected = [], {}
+    for i in range(1500):
+        expected[i] = sentence(rng, 30)
+        rows.append((i, f"https://site.example/{i // 2:04}/{i % 2}", f"<div>Section {i // 2}</div><p>{expected[i]}</p>"))
+    rng.shuffle(rows)
+    found = page_text.extract_text(frame(spark, rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows) and {r.page_id: r.text for r in found} == expected
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(9)
     for _ in range(300):
