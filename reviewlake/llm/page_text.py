@@ -2,7 +2,7 @@
 
 Pages of a site that are close by URL share their frame: menus, notices and
 footers.  Pages are sorted by URL path within each host and each is compared
-with the nearer of the two beside it.  Text lines that both have in the same
+with the nearest that isn't a copy of it.  Text lines that both have in the same
 order are the frame and go.  Where a page's own markup says what a block is, the
 markup decides: blocks in menus, adverts or comments always go, and blocks in
 the article stay even if a neighbour repeats them.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 FRAME, OPEN, ARTICLE = "frame", "open", "article"
 SHORTEST_RANGE = 200  # pages that a task takes at least
 NEIGHBOURS = 10  # pages by URL on either side that a page may be compared with
+OWN_SHARE = 0.1  # of a page's text; a page with less of its own is a copy
 
 SILENT = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "canvas", "select", "textarea"}
 FRAME_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
@@ -138,15 +139,18 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 def main_text(blocks: list[tuple[str, str]], neighbours: list[list[tuple[str, str]]]) -> str:
     """The text left when the frame is gone, blocks joined by a space.
 
-    ``neighbours`` are the blocks of other pages, the nearest first.
+    ``neighbours`` are the blocks of other pages, the nearest first.  The first that
+    isn't a copy of this page shows the frame; without one, all lines stay.
     """
     lines = [i for i, (_, part) in enumerate(blocks) if part == OPEN]
     gone: set[int] = set()
-    if lines and neighbours:
-        own = [blocks[i][0] for i in lines]
-        gone = {lines[i] for i in shared_lines(own, [t for t, part in neighbours[0] if part == OPEN])}
-        if sum(len(blocks[i][0]) for i in gone) * 2 > sum(map(len, own)):
-            gone = set()  # a copy of the page, not only the same frame
+    text = [t for t, part in blocks if part != FRAME]
+    for other in neighbours if lines else []:
+        again = shared_lines(text, [t for t, part in other if part != FRAME])
+        if sum(len(t) for i, t in enumerate(text) if i not in again) > OWN_SHARE * sum(map(len, text)):
+            same = shared_lines([blocks[i][0] for i in lines], [t for t, part in other if part == OPEN])
+            gone = {lines[i] for i in same}
+            break
     return " ".join(t for i, (t, part) in enumerate(blocks) if part != FRAME and i not in gone)
 
 

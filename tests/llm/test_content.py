@@ -114,6 +114,20 @@ def test_sections_of_a_large_site_lose_their_own_frame(spark):
     assert len(found) == len(rows) and {r.page_id: r.text for r in found} == expected
 
 
+def test_frame_goes_beside_articles_long_menus_and_copies(spark):
+    rng = random.Random(16)
+    menu, rights = sentence(rng, 40), "All rights reserved"
+    rows, expected = [], {}
+    for i in range(12):
+        site, text = f"{'abc'[i % 3]}.example", sentence(rng, 20)
+        tag = "article" if i % 3 == 0 else "p"
+        for copy in range(3 if i % 3 == 2 else 1):
+            expected[10 * i + copy] = text
+            rows.append((10 * i + copy, f"https://{site}/{i:02}/{copy}", f"<div>{menu}</div><{tag}>{text}</{tag}><div>{rights}</div>"))
+    found = page_text.extract_text(frame(spark, rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == expected
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(9)
     for _ in range(300):
