@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from reviewlake.llm import language_scoring, page_text, personal_data, quality_rules
 from tests.llm.rows import ODD_TEXTS, frame, sentence
 
@@ -154,7 +156,9 @@ def test_held_out_documents_score_like_their_kind(spark):
     assert language_scoring.score(frame(spark, [], "doc_id long, text string, target boolean")).count() == 0
 
 
-def test_losses_equal_those_of_a_plain_model(spark):
+@pytest.mark.parametrize("head", [0, 20, 1_000_000])
+def test_losses_equal_those_of_a_plain_model(spark, monkeypatch, head):
+    monkeypatch.setattr(language_scoring, "HEAD", head)
     rng = random.Random(13)
     texts = [" ".join(rng.choices("abcdefghijkl", range(12), k=rng.randint(1, 40))) for _ in range(60)]
     rows = [(i, t, i % 3 == 0) for i, t in enumerate(texts)]
