@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.config import new_run_dir
 from reviewlake.llm import (
-    decontamination, language_scoring, line_dedup, near_dedup, packing, page_text, personal_data, quality_rules,
-    token_counts, token_files,
+    decontamination, importance_sampling, language_scoring, line_dedup, near_dedup, ngram_join, packing, page_text,
+    personal_data, quality_rules, token_counts, token_files,
 )
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +96,13 @@ def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def sampled_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the 5 % drawn by it."""
+    return importance_sampling.resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document whose runs of four words are 85 % shared with another's."""
+    return ngram_join.join_similar(documents(spark, folder), percent=85, size=4)
