@@ -4,8 +4,8 @@ The n-grams of a document are ordered from rare to common.  Two similar
 documents share at least ``m`` of their first few n-grams, whatever ``m`` is, if
 these prefixes are ``m - 1`` longer than for one match.  Each document picks its
 own ``m``: a longer prefix costs more postings, but leaves fewer chance meetings
-to verify.  A pair is verified when it shares as many prefix n-grams as the
-document with the lower ``m`` asks for.
+to verify.  A pair is verified only when it shares as many prefix n-grams as the
+lengths of both prefixes ask for.
 
 Equal sets are joined first and one document stands for all.  Then each document
 is compared with the most central one that it meets, which links most of a large
@@ -32,7 +32,7 @@ VERIFY_COST = 8  # of a chance meeting, in postings read
 BLOCK = 4096  # documents of one posting list that meet in one task
 BROADCAST_ROWS = 1_000_000  # ids go to all tasks up to here; more are joined by a shuffle
 
-PREFIX_SCHEMA = "doc_id long, n long, hash_1 long, hash_2 long, matches int, prefix array<long>"
+PREFIX_SCHEMA = "doc_id long, n long, hash_1 long, hash_2 long, prefix array<long>"
 
 
 def common_levels(docs: DataFrame, size: int) -> np.ndarray:
@@ -75,7 +75,7 @@ def least_shared(n: np.ndarray | Column, percent: int):
 
 
 def prefixes(docs: DataFrame, levels: np.ndarray, percent: int, size: int) -> DataFrame:
-    """Every document's size, set hash, number of matches asked for, and prefix.
+    """Every document's size, set hash and prefix.
 
     Two 64-bit hashes of the set tell equal sets.  Texts without words have no prefix.
     """
@@ -97,18 +97,17 @@ def prefixes(docs: DataFrame, levels: np.ndarray, percent: int, size: int) -> Da
                 own, spent = own[order], np.concatenate([[0], np.cumsum(cost[level[order]])])
 
                 least = least_shared(n, percent)
-                asked, taken, lowest = np.ones(len(n), np.int64), np.minimum(n - least + 1, n), np.full(len(n), np.inf)
+                taken, lowest = np.zeros(len(n), np.int64), np.full(len(n), np.inf)
                 for m in MATCHES:
                     take = np.where(least >= m, n - least + m, 0)
                     price = (spent[first + take] - spent[first]) * (1 + VERIFY_COST / m)
                     better = (least >= m) & (price < lowest)
-                    asked[better], taken[better], lowest[better] = m, take[better], price[better]
+                    taken[better], lowest[better] = take[better], price[better]
                 inside = np.arange(len(own)) - first[text] < taken[text]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, len(texts)), pa.array(n), *(pa.array(s.view(np.int64)) for s in sums),
-                     pa.array(asked, pa.int32()),
                      list_array(own[inside].view(np.int64), np.concatenate([[0], np.cumsum(taken)]), pa.int64())],
-                    names=["doc_id", "n", "hash_1", "hash_2", "matches", "prefix"])
+                    names=["doc_id", "n", "hash_1", "hash_2", "prefix"])
 
     return docs.mapInArrow(run, PREFIX_SCHEMA)
 
@@ -151,7 +150,7 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 4) -> DataFrame
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(prefixes(docs, common_levels(docs, size), percent, size), "prefixes")
     key = ["n", "hash_1", "hash_2"]
-    firsts = stored(found.where("n > 0").groupBy(key).agg(F.min(F.struct("doc_id", "matches", "prefix")).alias("first"))
+    firsts = stored(found.where("n > 0").groupBy(key).agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
                     .select(*key, "first.*"), "firsts")
 
     links = _links(docs, firsts, stored, percent, size)
@@ -172,7 +171,7 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, size: int)
     # An n-gram that stands in one prefix only can't be shared if it comes
     # before a shared one.  So `shared` counts the n-grams that a document can
     # share up to this place, and `left` those after it.
-    postings = firsts.select("doc_id", "n", "matches", F.posexplode("prefix").alias("at", "ngram"))
+    postings = firsts.select("doc_id", "n", (F.col("n") - F.size("prefix")).alias("rest"), F.posexplode("prefix").alias("at", "ngram"))
     lists = postings.groupBy("ngram").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
     own = Window.partitionBy("doc_id", "n")
     met = postings.join(lists, "ngram").select(
@@ -211,16 +210,19 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, size: int)
 
     # step 2: documents still apart
     open_ = stored(met.drop("central").join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
-        "ngram", "n_docs", "doc_id", "n", "matches", "shared", "left", F.coalesce("component", "doc_id").alias("component")), "open")
+        "ngram", "n_docs", "doc_id", "n", "rest", "shared", "left", F.coalesce("component", "doc_id").alias("component")), "open")
     mixed = open_.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = open_.join(mixed.select("ngram"), "ngram", "left_semi")
-    values = ["doc_id", "n", "matches", "shared", "left", "component"]
+    open_ = open_.join(mixed.select("ngram"), "ngram", "left_semi").withColumn("met", F.collect_list("ngram").over(own))
+    values = ["doc_id", "n", "rest", "shared", "left", "component", "met"]
     a = open_.select("ngram", block.alias("i"), every_block.alias("j"), *[F.col(c).alias(f"{c}_a") for c in values])
     b = open_.select("ngram", every_block.alias("i"), block.alias("j"), *[F.col(c).alias(f"{c}_b") for c in values])
     most = F.least("shared_a", "shared_b") + F.least("left_a", "left_b")
+    common = F.array_intersect("met_a", "met_b")
+    # What two documents share outside their prefixes is in the rest of the one
+    # whose prefix ends first.  The other shared n-grams have to be met here.
     pairs = (a.join(b, ["ngram", "i", "j"]).where("component_a < component_b").where(near_in_size(F.col("n_a"), F.col("n_b")))
              .where(most * both >= (F.col("n_a") + F.col("n_b")) * percent)
-             .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-             .agg(F.count("*").alias("times"), F.min(F.least("matches_a", "matches_b")).alias("asked"))
-             .where("times >= asked").select("a", "b"))
+             .where((F.size(common) + F.greatest("rest_a", "rest_b")) * both >= (F.col("n_a") + F.col("n_b")) * percent)
+             .where(F.array_min(common) == F.col("ngram"))  # each pair once
+             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))).distinct()
     return links.unionAll(confirmed(pairs, "apart"))
