@@ -63,6 +63,29 @@ class VersionedStore:
         storage.write_table(latest_versions(rows.to(self.schema), self.key, self.order), path)
         return True
 
+    def merge_reported(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Merge ``rows`` as batch ``batch_id`` and tell what became of each key.
+
+        Returns the key, ``action``, ``old`` and ``new``: the key's greatest
+        ``order`` value before and after.  The action is 'inserted' for a new
+        key, 'updated' when the rows hold a later version, else 'stale'; a stale
+        key's stored row stays as it is.  The report is stored with the batch,
+        so merging a batch id again returns the same report and changes nothing.
+        """
+        keys = [self.key] if isinstance(self.key, str) else list(self.key)
+        rows, path = rows.to(self.schema), f"{self.root}/reports/batch={int(batch_id)}"
+        if not storage.table_exists(self.spark, path):
+            delivered = rows.groupBy(*keys).agg(F.max(self.order).alias("delivered"))
+            stored = self._state(batch_id - 1).select(*keys, F.col(self.order).alias("old"), F.lit(True).alias("known"))
+            known, later = F.col("known").isNotNull(), F.col("old").isNull() | (F.col("delivered") > F.col("old"))
+            report = delivered.join(stored, keys, "left").select(
+                *keys, F.when(~known, "inserted").when(later, "updated").otherwise("stale").alias("action"),
+                "old", F.greatest("old", "delivered").alias("new"))
+            storage.write_table(report, path)
+        report = storage.read_table(self.spark, path)
+        self.merge(rows.join(report.where("action <> 'stale'").select(*keys), keys, "left_semi"), batch_id)
+        return report
+
     def latest_snapshot(self) -> int | None:
         """Batch id covered by the newest committed snapshot, if any."""
         done = [int(name.split("=", 1)[1]) for name in storage.list_dirs(self.spark, f"{self.root}/snapshots")

@@ -25,6 +25,23 @@ def review_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     return store.read()
 
 
+def merge_review_delivery(spark: SparkSession, delivery: DataFrame, root: str, number: int) -> DataFrame:
+    """Merge one delivery of review-feed rows into the review table stored at ``root``.
+
+    ``number`` counts the deliveries; a repeated number is not merged twice.
+    Rows with an invalid time go to the quarantine.  Returns one row per
+    delivered ``review_id``: whether it was inserted, updated or stale, and its
+    date before and after.
+    """
+    wh = Warehouse(spark, root)
+    quarantine = f"quarantine/delivery={number}"
+    if not wh.exists(quarantine):
+        wh.write(quarantine, ingest.review_rejects(delivery))
+    store = VersionedStore(spark, wh.path("review"), schemas.REVIEW, "review_id", "review_date")
+    return store.merge_reported(ingest.review(delivery), number).select(
+        "review_id", "action", F.col("old").alias("old_date"), F.col("new").alias("new_date"))
+
+
 def review_stream_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stream the review feed into the keyed review table until caught up."""
     wh = Warehouse.fresh(spark, "review-stream")

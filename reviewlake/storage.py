@@ -43,6 +43,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (none when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails when it exists."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a committed table sits at ``path``."""
     return path_exists(spark, f"{path}/_SUCCESS")
@@ -100,8 +114,6 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-
-
 def write_bucketed_table(df: DataFrame, path: str, table_name: str, key: str, buckets: int) -> None:
     """Write ``df`` bucketed and sorted by ``key`` and register it as ``table_name``.
 
