@@ -1,13 +1,17 @@
 """Functional-dependency discovery: which columns determine which.
 
-``X -> A`` holds when rows that agree on ``X`` agree on ``A``.  All candidate
-determinants, of one and of two columns, are tested together in aggregation
-passes with grouping sets: every group computes, per column, its minimum,
-maximum and non-NULL count, and a group breaks ``X -> A`` when the minimum
-differs from the maximum, or, with NULL treated as a value, when ``A`` is
-NULL in some rows but not all.  A second, tiny aggregation folds groups into
-flags per candidate for both NULL modes, so only those flags reach the
-driver.
+``X -> A`` holds when rows that agree on ``X`` agree on ``A``.  Candidate
+determinants of one column are tested together in an aggregation with grouping
+sets, and then those of two columns that are still open.  Every group computes,
+per column, its minimum, maximum and non-NULL count, and a group breaks
+``X -> A`` when the minimum differs from the maximum, or, with NULL treated as a
+value, when ``A`` is NULL in some rows but not all.  A second, tiny aggregation
+folds groups into flags per candidate for both NULL modes, so only those flags
+reach the driver.
+
+A dependency that only a few rows break is found from the sizes of the groups
+that agree on both columns: all but the largest within each value of ``X`` are
+exceptions.
 """
 
 from __future__ import annotations
@@ -40,88 +44,105 @@ def _second_hash(value: Column) -> Column:
     return F.xxhash64(F.lit(1), value)
 
 
-def compact_columns(df: DataFrame) -> DataFrame:
-    """The table with text columns replaced by equality-preserving hashes.
+class Encoded:
+    """A table whose values are 64-bit numbers, and the numbers that stand for each column.
 
-    Dependency tests only ask whether two values are equal, so a column can be
-    replaced by any injective encoding.  One aggregation takes the least and
-    greatest second 64-bit hash of each column and first hash.  Where they never
-    differ, the first hash stands for the column (NULL stays NULL); a column in
-    which two values collide takes both hashes.  No text is shuffled, and
-    grouping sets copy a few bytes instead of long review text.
+    Dependency tests only ask whether two values are equal, so any encoding will
+    do that keeps them apart.  No text is shuffled, and grouping sets copy a few
+    bytes instead of long review text.
     """
-    text_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
-    if not text_cols:
-        return df
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), _first_hash(F.col(c))).alias("h"),
-                 _second_hash(F.col(c)).alias("other")) for i, c in enumerate(text_cols)])).alias("s"))
-    collided = {r["i"] for r in (
-        stacked.select("s.*").where(F.col("h").isNotNull())
-        .groupBy("i", "h").agg(F.min("other").alias("low"), F.max("other").alias("high"))
-        .where(F.col("low") < F.col("high")).select("i").distinct().collect())}
-
-    def encoded(c: str) -> Column:
-        if c not in text_cols:
-            return F.col(c)
-        value = _first_hash(F.col(c))
-        if text_cols.index(c) in collided:
-            value = F.struct(value.alias("first"), _second_hash(F.col(c)).alias("second"))
-        return F.when(F.col(c).isNotNull(), value).alias(c)
-
-    return df.select(*[encoded(c) for c in df.columns])
-
-
-def _violations(df: DataFrame, determinants: Sequence[tuple[str, ...]]
-                ) -> dict[tuple[str, ...], tuple[set[str], set[str]]]:
-    """For each determinant, the columns it fails to determine.
 
-    Returns two sets per determinant: failures when NULL dependents are
-    ignored, and failures when NULL is an ordinary value.  Both come from
-    the same per-group minimum, maximum and non-NULL count.
+    def __init__(self, table: DataFrame, parts: dict[str, list[str]]):
+        self.table = table
+        self.parts = parts
+        self.columns = list(parts)
+        self.numbers = [p for own in parts.values() for p in own]
+
+    def grouping_id(self, columns: Sequence[str]) -> int:
+        """Spark's grouping id of the set of ``columns``: a bit for every number left out."""
+        own = {p for c in columns for p in self.parts[c]}
+        return sum(1 << (len(self.numbers) - 1 - i) for i, p in enumerate(self.numbers) if p not in own)
+
+    def grouped(self, sets: Sequence[Sequence[str]], *aggregates: Column) -> DataFrame:
+        """The table aggregated by each set of columns, with the set's ``_gid``."""
+        return self.table.groupingSets([[p for c in own for p in self.parts[c]] for own in sets], *self.numbers).agg(
+            F.grouping_id().alias("_gid"), *aggregates)
+
+
+def encode(df: DataFrame) -> Encoded:
+    """Replace every value by its hash; NULL stays NULL.
+
+    The hash of a number or a time is one to one.  For text, one aggregation
+    looks for values that share a hash and differ in a second one.  A column
+    that has such values is encoded by both hashes, as two numbers.
+    """
+    names = {c: f"c{i}" for i, c in enumerate(df.columns)}
+    text_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    collided = set()
+    if text_cols:
+        stacked = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), _first_hash(F.col(c))).alias("h"),
+                     _second_hash(F.col(c)).alias("other")) for i, c in enumerate(text_cols)])).alias("s"))
+        collided = {text_cols[r["i"]] for r in (
+            stacked.select("s.*").where(F.col("h").isNotNull())
+            .groupBy("i", "h").agg(F.min("other").alias("low"), F.max("other").alias("high"))
+            .where(F.col("low") < F.col("high")).select("i").distinct().collect())}
+
+    parts, values = {}, []
+    for c in df.columns:
+        parts[c] = [names[c]]
+        values.append(F.when(F.col(c).isNotNull(), _first_hash(F.col(c))).alias(names[c]))
+        if c in collided:
+            parts[c].append(f"{names[c]}_2")
+            values.append(F.when(F.col(c).isNotNull(), _second_hash(F.col(c))).alias(f"{names[c]}_2"))
+    return Encoded(df.select(*values), parts)
+
+
+def broken_sets(table: Encoded, determinants: Sequence[tuple[str, ...]], dependents: Sequence[str]) -> DataFrame:
+    """Per set of determinants, which of ``dependents`` it fails to determine.
+
+    ``_bad<i>`` ignores NULL dependents, ``_badn<i>`` takes NULL as a value.
+    Both come from the same minimum, maximum and non-NULL count of each group.
     """
-    cols = df.columns
-    width = len(cols)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        aggs += [F.min(c).alias(f"_min{i}"), F.max(c).alias(f"_max{i}"), F.count(c).alias(f"_cnt{i}")]
-    grouped = df.groupingSets([list(d) for d in determinants], *cols).agg(
-        F.grouping_id().alias("_gid"), *aggs)
+    aggregates = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(dependents):
+        aggregates.append(F.count(table.parts[c][0]).alias(f"_cnt{i}"))
+        for k, p in enumerate(table.parts[c]):
+            aggregates += [F.min(p).alias(f"_min{i}_{k}"), F.max(p).alias(f"_max{i}_{k}")]
     flags = []
-    for i in range(width):
-        differs = F.coalesce(F.col(f"_min{i}") != F.col(f"_max{i}"), F.lit(False))
+    for i, c in enumerate(dependents):
+        differs = F.lit(False)
+        for k in range(len(table.parts[c])):
+            differs = differs | F.coalesce(F.col(f"_min{i}_{k}") != F.col(f"_max{i}_{k}"), F.lit(False))
         mixed = (F.col(f"_cnt{i}") > 0) & (F.col(f"_cnt{i}") < F.col("_n"))
-        flags.append(F.max(differs).alias(f"_bad{i}"))
-        flags.append(F.max(differs | mixed).alias(f"_badn{i}"))
-    rows = grouped.groupBy("_gid").agg(*flags).collect()
-
-    def gid_of(det):
-        # grouping_id sets bit (width-1-i) for every column i left out of the set
-        gid = 0
-        for i in range(width):
-            if cols[i] not in det:
-                gid |= 1 << (width - 1 - i)
-        return gid
-
-    by_gid = {r["_gid"]: r for r in rows}
+        flags += [F.max(differs).alias(f"_bad{i}"), F.max(differs | mixed).alias(f"_badn{i}")]
+    return table.grouped(determinants, *aggregates).groupBy("_gid").agg(*flags)
+
+
+def _violations(table: Encoded, determinants: Sequence[tuple[str, ...]], dependents: Sequence[str]
+                ) -> dict[tuple[str, ...], tuple[set[str], set[str]]]:
+    """For each determinant, the columns it fails to determine: with NULL
+    dependents ignored, and with NULL as an ordinary value."""
+    by_gid = {r["_gid"]: r for r in broken_sets(table, determinants, dependents).collect()}
     out = {}
     for det in determinants:
-        r = by_gid.get(gid_of(det))
+        r = by_gid.get(table.grouping_id(det))
         if r is None:
             continue  # no rows at all: nothing can be decided
-        out[det] = ({cols[i] for i in range(width) if r[f"_bad{i}"] and cols[i] not in det},
-                    {cols[i] for i in range(width) if r[f"_badn{i}"] and cols[i] not in det})
+        out[det] = ({c for i, c in enumerate(dependents) if r[f"_bad{i}"] and c not in det},
+                    {c for i, c in enumerate(dependents) if r[f"_badn{i}"] and c not in det})
     return out
 
 
-def prepared(df: DataFrame) -> DataFrame:
-    """The compacted table, spread over the cluster and kept for the several
+def prepared(df: DataFrame) -> Encoded:
+    """The encoded table, spread over the cluster and kept for the several
     aggregation passes that test its candidates."""
-    out = compact_columns(df)
+    out = encode(df)
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if out.rdd.getNumPartitions() < parallelism:
-        out = out.repartition(parallelism)
-    return out.persist()
+    if out.table.rdd.getNumPartitions() < parallelism:
+        out.table = out.table.repartition(parallelism)
+    out.table = out.table.persist()
+    return out
 
 
 def _batched(items: Sequence, size: int):
@@ -129,34 +150,27 @@ def _batched(items: Sequence, size: int):
         yield items[start:start + size]
 
 
-def _discover(table: DataFrame, nulls: str, pairs: bool
+def _discover(table: Encoded, nulls: str, pairs: bool
               ) -> tuple[dict[str, set[str]], list[tuple[list[str], str]]]:
     """Single-column dependencies and, if asked, minimal two-column ones.
 
-    All determinants of both sizes are tested in the same aggregation passes;
-    a pair's dependent is dropped afterwards when either column alone
-    determines it.
+    A pair of columns is tested only if neither column alone determines some
+    third one, and only for such columns.
     """
     cols = table.columns
-    determinants = [(c,) for c in cols]
-    if pairs and len(cols) > 2:
-        determinants += list(combinations(cols, 2))
     failures = {}
-    for batch in _batched(determinants, SETS_PER_JOB):
-        failures.update(_violations(table, batch))
-    single = {det[0]: {c for c in cols if c != det[0] and c not in failures[det][1]}
-              for det in determinants if len(det) == 1 and det in failures}
+    for batch in _batched([(c,) for c in cols], SETS_PER_JOB):
+        failures.update(_violations(table, batch, cols))
+    single = {c: {a for a in cols if a != c and a not in failures[c,][1]} for c in cols if (c,) in failures}
+    if not pairs or not single:
+        return single, []
+    open_ = {(x1, x2): [a for a in cols if a not in (x1, x2) and a not in single[x1] and a not in single[x2]]
+             for x1, x2 in combinations(cols, 2)}
     found = []
-    for det in determinants:
-        if len(det) != 2 or det not in failures:
-            continue
-        x1, x2 = det
-        bad = failures[det][1] if nulls == NULLS_EQUAL else failures[det][0]
-        found += [([x1, x2], a) for a in cols
-                  if a not in det and a not in bad
-                  and a not in single.get(x1, set()) and a not in single.get(x2, set())]
-    order = {c: i for i, c in enumerate(cols)}
-    found.sort(key=lambda fd: (order[fd[0][0]], order[fd[0][1]], order[fd[1]]))
+    for batch in _batched([pair for pair, left in open_.items() if left], SETS_PER_JOB):
+        dependents = [c for c in cols if any(c in open_[pair] for pair in batch)]
+        for pair, bad in _violations(table, batch, dependents).items():
+            found += [(list(pair), a) for a in open_[pair] if a not in bad[nulls == NULLS_EQUAL]]
     return single, found
 
 
@@ -166,7 +180,7 @@ def single_column_dependencies(df: DataFrame) -> dict[str, set[str]]:
     try:
         return _discover(table, NULLS_IGNORED, pairs=False)[0]
     finally:
-        table.unpersist()
+        table.table.unpersist()
 
 
 def minimal_pair_dependencies(df: DataFrame, nulls: str = NULLS_IGNORED) -> list[tuple[list[str], str]]:
@@ -175,7 +189,7 @@ def minimal_pair_dependencies(df: DataFrame, nulls: str = NULLS_IGNORED) -> list
     try:
         return _discover(table, nulls, pairs=True)[1]
     finally:
-        table.unpersist()
+        table.table.unpersist()
 
 
 def _result(spark: SparkSession, table_name: str, fds: list[tuple[list[str], str]]) -> DataFrame:
@@ -209,7 +223,7 @@ def fd_schema_report(tables: Mapping[str, DataFrame], nulls: str = NULLS_IGNORED
             found = [(name, [x], a, 1) for x in df.columns for a in df.columns if a in single.get(x, set())]
             return found + [(name, lhs, a, 2) for lhs, a in pairs]
         finally:
-            table.unpersist()
+            table.table.unpersist()
 
     results, failures = run_all({name: (lambda n=name, d=df: one_table(n, d)) for name, df in tables.items()})
     if failures:
@@ -217,3 +231,49 @@ def fd_schema_report(tables: Mapping[str, DataFrame], nulls: str = NULLS_IGNORED
     spark = next(iter(tables.values())).sparkSession
     rows = [row for name in tables for row in results[name]]
     return spark.createDataFrame(rows, RESULT_SCHEMA + ", level int")
+
+
+def exceptions(table: Encoded, pairs: Sequence[tuple[str, str]]) -> dict[tuple[str, str], int]:
+    """How many rows have to go, at least, for one column to determine another.
+
+    Each pair of columns is counted once and serves both directions.
+    """
+    place = {table.grouping_id(pair): pair for pair in pairs}
+    numbers = F.array(*table.numbers, F.lit(None).cast("long"))  # the last one stands for a second hash that isn't needed
+    at = {p: i for i, p in enumerate(table.numbers)}
+
+    def value(side: int, part: int) -> Column:
+        """A part of the value of the pair's first or second column."""
+        which = {gid: at[own[part]] if part < len(own := table.parts[pair[side]]) else len(at) for gid, pair in place.items()}
+        return F.get(numbers, F.create_map(*[F.lit(x) for item in which.items() for x in item])[F.col("_gid")])
+
+    sides = F.explode(F.array(*[F.struct(F.lit(s).alias("side"), value(s, 0).alias("x"), value(s, 1).alias("y")) for s in (0, 1)]))
+    kept = (table.grouped(pairs, F.count(F.lit(1)).alias("_n")).select("_gid", "_n", sides.alias("s"))
+            .groupBy("_gid", "s.side", "s.x", "s.y").agg(F.max("_n").alias("largest"))
+            .groupBy("_gid", "side").agg(F.sum("largest").alias("kept")).collect())
+    count = table.table.count()
+    return {(place[r["_gid"]][r["side"]], place[r["_gid"]][1 - r["side"]]): count - r["kept"] for r in kept}
+
+
+def near_dependencies(tables: Mapping[str, DataFrame], most_percent: int = 1) -> DataFrame:
+    """One-column dependencies that some rows break, but at most ``most_percent`` of all.
+
+    NULL is an ordinary value.  ``exceptions`` is the smallest number of rows
+    whose removal makes the dependency hold.
+    """
+    def one_table(name: str, df: DataFrame) -> list[tuple]:
+        table = prepared(df)
+        try:
+            count, found = table.table.count(), {}
+            for batch in _batched(list(combinations(table.columns, 2)), SETS_PER_JOB):
+                found.update(exceptions(table, batch))
+            return [(name, [x], a, n, count) for (x, a), n in sorted(found.items()) if 0 < n * 100 <= count * most_percent]
+        finally:
+            table.table.unpersist()
+
+    results, failures = run_all({name: (lambda n=name, d=df: one_table(n, d)) for name, df in tables.items()})
+    if failures:
+        raise next(iter(failures.values()))
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame([row for name in tables for row in results[name]],
+                                 RESULT_SCHEMA + ", exceptions bigint, row_count bigint")

@@ -39,3 +39,8 @@ def fd_schema_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Dependencies of all eight tables, written as the report table."""
     report = dependencies.fd_schema_report(tables(spark, feed_dir))
     return Warehouse.fresh(spark, "fd-report").put("fd_report", report)
+
+
+def near_dependencies(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One-column dependencies of all eight tables that at most 1 % of the rows break."""
+    return dependencies.near_dependencies(tables(spark, feed_dir))

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from reviewlake.operators import dependencies as fd
-from reviewlake.plans.feeds import table
+from reviewlake.plans.feeds import table, tables
 from tests.conftest import data_dir
 
 
@@ -114,3 +114,43 @@ def test_random_tables_match_brute_force(spark, seed):
     assert {(r.lhs[0], r.lhs[1], r.rhs) for r in fd.fd_minimal_pairs(df, "t").collect()} == pairs_ref
     assert {(r.lhs[0], r.lhs[1], r.rhs)
             for r in fd.fd_minimal_pairs(df, "t", nulls=fd.NULLS_EQUAL).collect()} == pairs_eq
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reports_of_all_tables_match_brute_force(spark, scale):
+    loaded = {name: df.toPandas() for name, df in tables(spark, data_dir(scale)).items()}
+    frames = tables(spark, data_dir(scale))
+    expected, near = set(), set()
+    for name, pdf in loaded.items():
+        single, pairs = brute_force(pdf, nulls_equal_level2=False)
+        expected |= {(name, (x,), a, 1) for x, a in single} | {(name, (x1, x2), a, 2) for x1, x2, a in pairs}
+        con = duckdb.connect()
+        con.register("t", pdf)
+        for x in pdf.columns:
+            for a in pdf.columns:
+                if x != a:
+                    n = len(pdf) - con.execute(f'SELECT coalesce(sum(n), 0) FROM (SELECT max(n) AS n FROM (SELECT "{x}" AS x, count(*) AS n '
+                                               f'FROM t GROUP BY "{x}", "{a}") GROUP BY x)').fetchone()[0]
+                    if 0 < 100 * n <= len(pdf):
+                        near.add((name, (x,), a, n, len(pdf)))
+    assert {(r[0], tuple(r[1]), r[2], r[3]) for r in fd.fd_schema_report(frames).collect()} == expected
+    assert near and {(r[0], tuple(r[1]), *r[2:]) for r in fd.near_dependencies(frames).collect()} == near
+
+
+def test_colliding_hashes_keep_results_and_hash_aggregation(spark, monkeypatch):
+    rows = [(i, f"a{i % 7}", f"b{i % 7 if i else 3}", None if i % 7 == 2 else "c") for i in range(300)]
+    df = spark.createDataFrame(rows, "i int, a string, b string, c string")
+
+    def results():
+        return ([sorted((*r.lhs, r.rhs) for r in found.collect()) for found in (fd.fd_single_column(df, "t"), fd.fd_minimal_pairs(df, "t"))],
+                sorted(map(str, fd.near_dependencies({"t": df}).collect())))
+
+    before = results()
+    assert before[1]
+    monkeypatch.setattr(fd, "_first_hash", lambda value: fd.F.xxhash64(value) % 2)
+    monkeypatch.setattr(fd, "encode", lambda df, encode=fd.encode: encode(df.select(df.i.cast("string"), "a", "b", "c")))
+    assert results() == before
+    table = fd.encode(df)
+    assert all(len(parts) == 2 for c, parts in table.parts.items() if c != "c")
+    plan = fd.broken_sets(table, [("a", "b")], table.columns)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
