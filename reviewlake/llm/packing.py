@@ -139,23 +139,24 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = word_encoder(tokenizer_path), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
-        for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
-                keys = batch.column("doc_id").slice(start, len(texts)).to_pylist()
-                rows = []
-                for key, ids in zip(keys, encoder.encode(texts.to_pylist()), strict=True):
-                    ids += end
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[at:at + 4 * capacity]
-                        length = len(own) // 4
-                        rows.append((key, piece, at // 4, length, zlib.crc32(own), part, seen[length]))
-                        seen[length] += 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [
-                        pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()], strict=True)],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32", "part", "rank_in_part"])
+        with word_encoder(tokenizer_path) as encoder:
+            for batch in batches:
+                for start, texts in text_slices(batch.column("text")):
+                    keys = batch.column("doc_id").slice(start, len(texts)).to_pylist()
+                    rows = []
+                    for key, ids in zip(keys, encoder.encode(texts.to_pylist()), strict=True):
+                        ids += end
+                        for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                            own = ids[at:at + 4 * capacity]
+                            length = len(own) // 4
+                            rows.append((key, piece, at // 4, length, zlib.crc32(own), part, seen[length]))
+                            seen[length] += 1
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [
+                            pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()], strict=True)],
+                        names=["doc_id", "piece", "start", "length", "ids_crc32", "part", "rank_in_part"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(run, PIECE_SCHEMA)

@@ -22,35 +22,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FRAME, OPEN, ARTICLE = "frame", "open", "article"
+FRAME, FORM, OPEN, ARTICLE = "frame", "form", "open", "article"
 SHORTEST_RANGE = 200  # pages that a task takes at least
 NEIGHBOURS = 10  # pages by URL on either side that a page may be compared with
 OWN_SHARE = 0.1  # of a page's text; a page with less of its own is a copy
 
 SILENT = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "canvas", "select", "textarea"}
-FRAME_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
+FRAME_TAGS = {"nav", "footer", "aside", "menu", "dialog", "button"}
 ARTICLE_TAGS = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "br", "caption", "center", "dd", "details", "dialog", "div",
           "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
           "header", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody",
           "td", "tfoot", "th", "thead", "tr", "ul"}
-# whole words in a class, id or role that name a part of the frame, or the article
+# End tags that may be missing: what a new tag closes, unless it is inside one of the last tags.
+_P_INSIDE = ("button", "caption", "object", "table", "td", "th")
+CLOSES = {
+    "li": (("li",), ("ol", "ul", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "tr": (("tr",), ("table",)), "td": (("td", "th"), ("table", "tr")), "th": (("td", "th"), ("table", "tr")),
+    "thead": (("thead", "tbody", "tfoot"), ("table",)), "tbody": (("thead", "tbody", "tfoot"), ("table",)),
+    "tfoot": (("thead", "tbody", "tfoot"), ("table",)), "option": (("option",), ("select",)),
+}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title", "head"}
+
+# names in a class, id or role that say what a block is
 FRAME_NAMES = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies copyright disqus footer masthead menu nav navbar navigation newsletter notice pagination popup "
                   "promo promoted related replies share sharing sidebar signup social sponsor sponsored subscribe "
                   "toolbar widget".split())
 ARTICLE_NAMES = set("article articlebody content entry main post story".split())
+# words that may follow such a name ("sidebar-left"), and words that say it is about something else ("no-sidebar")
+AFTER_NAME = set("area bar block body bottom box column container content inner item items left list outer panel right section "
+                 "slot text top unit wrap wrapper".split())
+ABOUT_OTHERS = {"has", "hide", "no", "with", "without"}
 
 _NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
+def named_part(name: str) -> str | None:
+    """What a class, id or role says its block is, by the last word that counts."""
+    words = [w.lower() for w in _NAME.findall(name)]
+    while len(words) > 1 and words[-1] in AFTER_NAME:
+        words.pop()
+    if not words or ABOUT_OTHERS & set(words):
+        return None
+    return FRAME if words[-1] in FRAME_NAMES else ARTICLE if words[-1] in ARTICLE_NAMES else None
+
+
 class _Blocks(HTMLParser):
     """Collects a page's text blocks and the part of the page they are in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str | None]] = []  # tag, and the part in force around it
+        self.places: dict[str, list[int]] = {}  # of each tag in `open`
         self.part: str | None = OPEN  # None: no text at all
         self.text: list[str] = []
         self.blocks: list[tuple[str, str]] = []
@@ -61,20 +86,39 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.part or FRAME))
         self.text = []
 
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open one of ``tags``, or -1."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
     def part_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
         if self.part is None or tag in SILENT:
             return None
-        named = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
-        if self.part == FRAME or tag in FRAME_TAGS or named & FRAME_NAMES or (tag == "header" and self.part != ARTICLE):
-            return FRAME if tag not in ("html", "body") else self.part
-        return ARTICLE if tag in ARTICLE_TAGS or named & ARTICLE_NAMES else self.part
+        if self.part == FRAME or tag in ("html", "body"):
+            return self.part
+        names = {named_part(w) for k, v in attrs if k in ("class", "id", "role") and v for w in v.split()}
+        if tag in ARTICLE_TAGS:
+            return ARTICLE
+        if tag in FRAME_TAGS or FRAME in names or (tag == "header" and self.part != ARTICLE):
+            return FRAME
+        if ARTICLE in names:
+            return ARTICLE
+        return FORM if tag == "form" and self.part == OPEN else self.part
 
     def handle_starttag(self, tag, attrs):
+        if self.places.get("head") and tag not in IN_HEAD and not self.last(("noscript", "template")) > self.last(("head",)):
+            self.close_from(self.last(("head",)))
+        if tag in CLOSES:
+            closed, inside = CLOSES[tag]
+            if (at := self.last(closed)) > self.last(inside):
+                self.close_from(at)
+        elif tag in BLOCKS and tag != "br" and (at := self.last(("p",))) > self.last(_P_INSIDE):
+            self.close_from(at)
         if tag in BLOCKS:
             self.end_block()
         if tag not in VOID:
-            self.open.append((tag, self.part))
             part = self.part_of(tag, attrs)
+            self.places.setdefault(tag, []).append(len(self.open))
+            self.open.append((tag, self.part))
             if part != self.part:
                 self.end_block()
                 self.part = part
@@ -84,13 +128,20 @@ class _Blocks(HTMLParser):
             self.end_block()
 
     def handle_endtag(self, tag):
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is None:
-            return
-        if tag in BLOCKS or self.open[at][1] != self.part:
+        if (at := self.last((tag,))) >= 0:
+            self.close_from(at)
+
+    def close_from(self, at: int) -> None:
+        """End an open tag and all inside it."""
+        if self.open[at][1] != self.part or any(tag in BLOCKS for tag, _ in self.open[at:]):
             self.end_block()
         self.part = self.open[at][1]
-        del self.open[at:]
+        while len(self.open) > at:
+            self.places[self.open.pop()[0]].pop()
+
+    def parse_html_declaration(self, i):
+        # in HTML, a section such as <![if IE]> is a comment up to the next >
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
 
     def handle_data(self, data):
         if self.part is not None:
@@ -98,12 +149,16 @@ class _Blocks(HTMLParser):
 
 
 def text_blocks(html: str | None) -> list[tuple[str, str]]:
-    """A page's text blocks, white space joined, each with its part."""
+    """A page's text blocks, white space joined, each with its part.
+
+    A form is part of the frame, unless all text of the page is in forms.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.blocks
+    other = FRAME if any(part in (OPEN, ARTICLE) for _, part in parser.blocks) else OPEN
+    return [(text, other if part == FORM else part) for text, part in parser.blocks]
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:

@@ -19,6 +19,7 @@ from reviewlake.llm import (
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BROADCAST_ROWS = 1_000_000  # ids of good documents go to all tasks up to here
 
 
 def tokenizer_file(name: str) -> str:
@@ -34,7 +35,13 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like those labelled as good than like the rest."""
     good = (spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
             .select("doc_id", F.lit(True).alias("target")).distinct())
-    return language_scoring.score(documents(spark, folder).select("doc_id", "text").join(good, "doc_id", "left"))
+    docs = documents(spark, folder).select("doc_id", "text")
+    if good.count() <= BROADCAST_ROWS:
+        return language_scoring.score(docs.join(F.broadcast(good), "doc_id", "left"))
+    # the texts are read several times, but cross the network for their labels only once
+    path, marked = new_run_dir(spark, "marked"), docs.join(good, "doc_id", "left")
+    marked.write.parquet(path)
+    return language_scoring.score(spark.read.schema(marked.schema).parquet(path))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

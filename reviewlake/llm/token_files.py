@@ -43,19 +43,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = word_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
-                ids = [x + end for x in encoder.encode(texts.to_pylist())]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
-                bounds = np.concatenate([[0], np.cumsum(counts)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(texts)),
-                     pa.array(np.full(len(ids), part), pa.int32()), pa.array(before + bounds[:-1], pa.int64()),
-                     pa.array(counts, pa.int64()),
-                     list_array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32), bounds, pa.int32())],
-                    names=["doc_id", "part", "start_in_part", "n_tokens", "ids"])
-                before += int(bounds[-1])
+        part, before = TaskContext.get().partitionId(), 0
+        with word_encoder(tokenizer_path) as encoder:
+            for batch in batches:
+                for start, texts in text_slices(batch.column("text")):
+                    ids = [x + end for x in encoder.encode(texts.to_pylist())]
+                    counts = np.array([len(x) // 4 for x in ids], np.int64)
+                    bounds = np.concatenate([[0], np.cumsum(counts)])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").slice(start, len(texts)),
+                         pa.array(np.full(len(ids), part), pa.int32()), pa.array(before + bounds[:-1], pa.int64()),
+                         pa.array(counts, pa.int64()),
+                         list_array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32), bounds, pa.int32())],
+                        names=["doc_id", "part", "start_in_part", "n_tokens", "ids"])
+                    before += int(bounds[-1])
 
     rows = ordered.mapInArrow(encode, "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>")
     rows.write.options(**ORC_OPTIONS).orc(path)
@@ -72,7 +73,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # one row per written part
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    return rows.join(before, "part").select(
+    return rows.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -130,6 +131,38 @@ def test_frame_goes_beside_articles_long_menus_and_copies(spark):
     assert {r.page_id: r.text for r in found} == expected
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><meta charset=x><body><p>The article</p></body></html>",
+    "<head><title>t</title><p>The article",
+    "<p class=advert>Buy<p>The article",
+    "<ul><li class=share>Share<li>The article</ul>",
+    "<article class='post comments-open'>The article</article><div class=comments>me too</div>",
+    "<main class='no-sidebar'>The article</main>",
+    "<div class='content with-sidebar'>The article</div><div class='sidebar-left'>Links</div>",
+    "<form id=aspnet><div>Search</div><article>The article</article></form>",
+    "<form id=aspnet><p>The article</p></form>",
+    "<![if !IE]><p>The article</p><![ endif]--><![>",
+    "<table><tr><td class=menu>Home<td>The article</table>",
+    "<div><span>The <b>art</b>icle</span></div></div></p><footer>Legal",
+])
+def test_article_of_loosely_written_pages(html):
+    assert " ".join(t for t, part in page_text.text_blocks(html) if part != page_text.FRAME) == "The article"
+
+
+def test_no_markup_stops_the_parser():
+    rng = random.Random(21)
+    pieces = ["<", ">", "</", "/>", "<!", "<![", "]]>", "<!--", "-->", "&", "&#", "&#x110000;", "&amp", "=", "'", '"', " ", "\n", "text", "<p>",
+              "<li>", "</li>", "<ul>", "</ul>", "<table>", "<td>", "</tr>", "<head>", "<script>", "</script>", "<?php", "\x00", "<a b='", "[CDATA["]
+    for _ in range(3000):
+        page_text.text_blocks("".join(rng.choices(pieces, k=rng.randint(1, 40))))
+
+
+def test_many_tags_without_a_partner_take_linear_time():
+    begun = time.process_time()
+    assert page_text.text_blocks("<b>" * 20_000 + "</i>" * 20_000 + "x") == [("x", page_text.OPEN)]
+    assert time.process_time() - begun < 3
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(9)
     for _ in range(300):
