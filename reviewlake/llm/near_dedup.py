@@ -48,6 +48,14 @@ def _salts() -> np.ndarray:
     return np.random.default_rng(20240911).integers(1 << 16, 1 << 32, COORDINATES, dtype=np.uint32) | np.uint32(1)
 
 
+def set_hashes(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each text's whole shingle set; 0 for an empty one."""
+    out, some = np.zeros(len(bounds) - 1, np.uint64), np.flatnonzero(np.diff(bounds))
+    if len(some):
+        out[some] = np.add.reduceat(mix(own ^ np.uint64(0x5BD1E995)), bounds[:-1][some])
+    return out.view(np.int64)
+
+
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     """The size, a hash and the signature of every document's shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,17 +66,15 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
                 sizes = np.diff(bounds)
                 some = np.flatnonzero(sizes)  # texts with words; the others stay apart
                 at = bounds[:-1][some]
-                hashes = np.zeros(len(sizes), np.uint64)
                 signatures = np.zeros((len(some), COORDINATES), np.uint32)
                 if len(some):
-                    hashes[some] = np.add.reduceat(mix(own ^ np.uint64(0x5BD1E995)), at)
                     short = (own >> np.uint64(32)).astype(np.uint32)
                     for k, salt in enumerate(salts):
                         signatures[:, k] = np.minimum.reduceat(short * salt, at)
                 counts = np.where(sizes > 0, COORDINATES, 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, len(texts)), pa.array(sizes, pa.int64()),
-                     pa.array(hashes.view(np.int64)),
+                     pa.array(set_hashes(own, bounds)),
                      list_array(signatures.view(np.int32).ravel(), np.concatenate([[0], np.cumsum(counts)]), pa.int32())],
                     names=["doc_id", "n_shingles", "set_hash", "signature"])
 
@@ -76,16 +82,16 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Every document's full shingle set as an ascending array of hashes."""
+    """Every document's full shingle set, as an ascending array of hashes, and the set's hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
                 own, bounds = distinct_sorted(*shingle_hashes(*word_hashes(texts), shingle_words))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(texts)), list_array(own.view(np.int64), bounds, pa.int64())],
-                    names=["doc_id", "shingles"])
+                    [batch.column("doc_id").slice(start, len(texts)), list_array(own.view(np.int64), bounds, pa.int64()),
+                     pa.array(set_hashes(own, bounds))], names=["doc_id", "shingles", "set_hash"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>, set_hash long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -113,16 +119,27 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     newest = F.max(F.struct("n_shingles", "set_hash", "signature")).alias("s")
     sketches = stored(sketch(docs, shingle_words).groupBy("doc_id").agg(newest).select("doc_id", "s.*"), "sketches")
 
-    # one document stands for all with an equal set
-    classes = sketches.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
-        F.min(F.struct("doc_id", "signature")).alias("first"))
-    firsts = stored(classes.select("set_hash", "n_shingles", "first.*"), "firsts")
+    # One document stands for all with an equal set.  Different sets that share
+    # a hash are told apart by comparing them; their documents stand for themselves.
+    key = ["set_hash", "n_shingles"]
+    several = sketches.where("n_shingles > 0").groupBy(key).count().where("count > 1")
+    ids = stored(sketches.join(several, key, "left_semi").select("doc_id"), "copies")
+    if ids.count() <= BROADCAST_ROWS:
+        ids = F.broadcast(ids)
+    copies = shingle_sets(docs.join(ids, "doc_id", "left_semi"), shingle_words)
+    mixed = stored(copies.groupBy("set_hash", F.size("shingles").cast("long").alias("n_shingles"), "shingles").agg(F.count("*"))
+                   .groupBy(key).count().where("count > 1").select(*key, F.lit(True).alias("mixed")), "mixed")
+    sketches = sketches.join(mixed, key, "left").withColumn(
+        "apart", F.when(F.col("mixed"), F.col("doc_id")).otherwise(F.lit(0))).drop("mixed")
+    key.append("apart")
+    classes = sketches.where("n_shingles > 0").groupBy(key).agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+    firsts = stored(classes.select(*key, "first.*"), "firsts")
 
     links = _links(docs, firsts, stored, percent, shingle_words)
     components = connected_components(links)
     joined = firsts.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "set_hash", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-    return sketches.join(joined, ["set_hash", "n_shingles"], "left").select(
+        *key, F.coalesce("component", "doc_id").alias("component_id"))
+    return sketches.join(joined, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"))
 
