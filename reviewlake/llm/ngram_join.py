@@ -171,9 +171,9 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, size: int)
     # An n-gram that stands in one prefix only can't be shared if it comes
     # before a shared one.  So `shared` counts the n-grams that a document can
     # share up to this place, and `left` those after it.
-    postings = firsts.select("doc_id", "n", (F.col("n") - F.size("prefix")).alias("rest"), F.posexplode("prefix").alias("at", "ngram"))
+    postings = firsts.select("doc_id", "n", "hash_1", (F.col("n") - F.size("prefix")).alias("rest"), F.posexplode("prefix").alias("at", "ngram"))
     lists = postings.groupBy("ngram").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
-    own = Window.partitionBy("doc_id", "n")
+    own = Window.partitionBy("doc_id", "n", "hash_1")
     met = postings.join(lists, "ngram").select(
         "*", F.row_number().over(own.orderBy("at")).alias("shared"), (F.col("n") - F.col("at") - 1).alias("left"),
         F.sum("n_docs").over(own).alias("central"))
@@ -210,19 +210,27 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, size: int)
 
     # step 2: documents still apart
     open_ = stored(met.drop("central").join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
-        "ngram", "n_docs", "doc_id", "n", "rest", "shared", "left", F.coalesce("component", "doc_id").alias("component")), "open")
+        "ngram", "n_docs", "doc_id", "n", "hash_1", "rest", "shared", "left", F.coalesce("component", "doc_id").alias("component")), "open")
     mixed = open_.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = open_.join(mixed.select("ngram"), "ngram", "left_semi").withColumn("met", F.collect_list("ngram").over(own))
-    values = ["doc_id", "n", "rest", "shared", "left", "component", "met"]
+    in_order = own.orderBy("shared")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    open_ = open_.join(mixed.select("ngram"), "ngram", "left_semi").select(
+        "*", F.collect_list("ngram").over(whole).alias("met"), F.row_number().over(in_order).alias("nth"))
+    open_ = open_.withColumn("later", F.size("met") - F.col("nth"))
+    values = ["doc_id", "n", "rest", "left", "later", "component", "met"]
     a = open_.select("ngram", block.alias("i"), every_block.alias("j"), *[F.col(c).alias(f"{c}_a") for c in values])
     b = open_.select("ngram", every_block.alias("i"), block.alias("j"), *[F.col(c).alias(f"{c}_b") for c in values])
-    most = F.least("shared_a", "shared_b") + F.least("left_a", "left_b")
+    # A pair is met at the first n-gram that it shares, so nothing before it is
+    # shared.  What two documents share outside their prefixes is in the rest of
+    # the one whose prefix ends first; the other shared n-grams have to be met.
     common = F.array_intersect("met_a", "met_b")
-    # What two documents share outside their prefixes is in the rest of the one
-    # whose prefix ends first.  The other shared n-grams have to be met here.
+
+    def enough(shared: Column) -> Column:
+        return shared * both >= (F.col("n_a") + F.col("n_b")) * percent
+
+    rest = F.greatest("rest_a", "rest_b")
     pairs = (a.join(b, ["ngram", "i", "j"]).where("component_a < component_b").where(near_in_size(F.col("n_a"), F.col("n_b")))
-             .where(most * both >= (F.col("n_a") + F.col("n_b")) * percent)
-             .where((F.size(common) + F.greatest("rest_a", "rest_b")) * both >= (F.col("n_a") + F.col("n_b")) * percent)
-             .where(F.array_min(common) == F.col("ngram"))  # each pair once
+             .where(enough(F.least("left_a", "left_b") + 1) & enough(F.least("later_a", "later_b") + 1 + rest))
+             .where(F.when(F.get(common, F.lit(0)) == F.col("ngram"), enough(F.size(common) + rest)).otherwise(False))
              .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))).distinct()
     return links.unionAll(confirmed(pairs, "apart"))
