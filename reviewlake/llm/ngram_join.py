@@ -216,7 +216,7 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, size: int)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     open_ = open_.join(mixed.select("ngram"), "ngram", "left_semi").select(
         "*", F.collect_list("ngram").over(whole).alias("met"), F.row_number().over(in_order).alias("nth"))
-    open_ = open_.withColumn("later", F.size("met") - F.col("nth"))
+    open_ = open_.withColumn("later", F.size("met") - F.col("nth")).where(F.col("left") + 1 >= least_shared(F.col("n"), percent))
     values = ["doc_id", "n", "rest", "left", "later", "component", "met"]
     a = open_.select("ngram", block.alias("i"), every_block.alias("j"), *[F.col(c).alias(f"{c}_a") for c in values])
     b = open_.select("ngram", every_block.alias("i"), block.alias("j"), *[F.col(c).alias(f"{c}_b") for c in values])
