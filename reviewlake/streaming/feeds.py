@@ -87,7 +87,7 @@ def checkin_stream(spark: SparkSession, source: str, table_root: str, quarantine
     _run(read_feed_stream(spark, source, schemas.CHECKIN_FEED, files_per_batch), handle, checkpoint)
 
 
-COMPACT_EVERY = 20  # micro-batches between snapshots of the counts
+COUNTS_COMPACT_EVERY = 20  # micro-batches between snapshots of the counts
 
 HOLIDAY_COUNTS = StructType([
     StructField("business_id", StringType(), True),
@@ -113,7 +113,7 @@ def holiday_counts_stream(spark: SparkSession, source: str, counts_root: str, qu
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, batch_id)
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        if batch_id % COUNTS_COMPACT_EVERY == COUNTS_COMPACT_EVERY - 1:
             store.compact(batch_id)
 
     rejects = (stream.writeStream.foreachBatch(

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.operators.quality import AuditFailed
-from reviewlake.plans.strict_load import load_checked, stored_table
-from reviewlake.plans.upserts import merge_review_delivery
 from reviewlake.operators.upsert import VersionedStore
+from reviewlake.plans.sql import ORACLES
+from reviewlake.plans.strict_load import load_checked, stored_table, strict_load
+from reviewlake.plans.upserts import merge_review_delivery
 from reviewlake.versions import VersionedTable
+from tests.compare import duckdb_rows
+from tests.conftest import data_dir
 
 
 def test_a_version_is_visible_only_once_published(spark, scratch):
@@ -75,3 +78,14 @@ def test_merging_late_reviews(spark, scratch):
     assert table() == after
     assert merge(late, 1) == report and table() == after  # replayed after a failure
     assert {r[1] for r in merge(late, 2)} == {"stale"} and table() == after  # delivered again
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_violations_are_those_of_the_audits(spark, scale):
+    folder = data_dir(scale)
+    counts, keys, references = (duckdb_rows(folder, ORACLES[name])[0] for name in ("load_all_feeds", "audit_primary_keys", "audit_foreign_keys"))
+    expected = set()
+    for name, rows in counts:
+        broken = sum(r[0] == name for r in keys), sum(r[0].split(".")[0] == name for r in references)
+        expected.add((name, rows, *broken, broken == (0, 0)))
+    assert {tuple(r) for r in strict_load(spark, folder).collect()} == expected
