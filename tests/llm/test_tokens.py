@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from reviewlake.llm import packing, token_counts, token_files
+from reviewlake.llm import packing, token_counts, token_files, tokens
 from tests.conftest import data_dir
 from tests.llm.rows import BYTE_FILE, WORD_FILE, documents, frame
 
@@ -77,3 +78,15 @@ def test_empty_tables(spark, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
     assert packing.pack_documents(none, WORD_FILE).count() == 0
     assert token_counts.count_tokens(none, BYTE_FILE).count() == 0
+
+
+def test_encoder_equals_the_tokenizer_on_any_characters(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 50_000)  # so that words are forgotten and learned again
+    rng = random.Random(6)
+    pools = ["abcXYZ'’stremvld019.-_!?", "éèÀßſİıΣςσŒǅª²½", "̀́‍​", "你好日本語한국กำ", "\U0001f600\U0001f468", "  \u0085\t\n",
+             "\x00\x01\x1c\x7f", "".join(map(chr, range(0x20, 0x3000, 37)))]
+    texts = ["".join(rng.choice(rng.choice(pools)) if rng.random() < .85 else " " for _ in range(rng.randint(0, 60))) for _ in range(4000)]
+    encoder, tokenizer = tokens.WordEncoder(WORD_FILE), Tokenizer.from_file(WORD_FILE)
+    found = [ids for i in range(0, len(texts), 100) for ids in encoder.encode(texts[i:i + 100])]
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in expected]
