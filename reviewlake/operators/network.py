@@ -1,4 +1,4 @@
-"""The friendship network: influence, and what friends recommend."""
+"""Users and each other: influence, what friends recommend, and coordinated reviews."""
 
 from __future__ import annotations
 
@@ -82,3 +82,65 @@ def friend_recommendations(users: DataFrame, friends: DataFrame, business: DataF
     order = Window.partitionBy("user_id").orderBy(F.col("friends").desc(), "business_id")
     return new.withColumn("position", F.row_number().over(order)).where(F.col("position") <= most).select(
         "user_id", "position", "business_id", "friends")
+
+
+def coordinated_reviewers(review: DataFrame, days: int = 30, least: int = 3) -> DataFrame:
+    """Pairs of users who reviewed ``least`` or more of the same businesses within ``days``.
+
+    Returns ``user_id`` and ``other_user_id``, the greater id, with the number
+    and the list of the ``businesses`` where some review of one and some review
+    of the other are at most ``days`` apart.
+
+    Two users with ``least`` businesses in common also share one outside the
+    ``least - 1`` most reviewed businesses of either.  So each user is looked up
+    only under the others, and the businesses that everybody reviews bring
+    nobody together.  Pairs found this way are then compared as wholes.
+    """
+    spark = review.sparkSession
+    root = new_run_dir(spark, "coordinated")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    # Time is cut into periods of `days`.  Any two reviews of a period are close
+    # enough, and of two periods in a row only the last and the first matter.
+    width, date = days * 86400, F.col("review_date")
+    second = (F.datediff(date.cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+              + F.hour(date) * 3600 + F.minute(date) * 60 + F.second(date))
+    visits = stored(review.where("user_id IS NOT NULL AND business_id IS NOT NULL").select("user_id", "business_id", second.alias("at"))
+                    .groupBy("user_id", "business_id", F.floor(F.col("at") / width).alias("period"))
+                    .agg(F.min("at").alias("first"), F.max("at").alias("last")), "visits")
+    visited = stored(visits.select("user_id", "business_id").distinct(), "visited")
+    popular = visited.join(visited.groupBy("business_id").agg(F.count(F.lit(1)).alias("visitors")), "business_id")
+    order = Window.partitionBy("user_id").orderBy(F.col("visitors").desc(), "business_id")
+    most_popular = popular.withColumn("place", F.row_number().over(order)).where(F.col("place") < least)
+    posted = stored(visits.join(most_popular, ["user_id", "business_id"], "left_anti"), "posted")
+
+    def later(df: DataFrame, *names: str) -> DataFrame:
+        """Visits to be met from the same period and from the one before."""
+        return df.select(*names, F.col("first").alias("other_first"), F.explode(F.array(F.lit(0), F.lit(1))).alias("step"), "period"
+                         ).withColumn("period", F.col("period") - F.col("step"))
+
+    close = (F.col("step") == 0) | (F.col("other_first") - F.col("last") <= width)
+    user, other = F.col("user_id"), F.col("other_user_id")
+    pairs = stored(posted.join(later(posted, "business_id", user.alias("other_user_id")), ["business_id", "period"])
+                   .where(close & F.when(F.col("step") == 0, user < other).otherwise(user != other))
+                   .select(F.least(user, other).alias("user_id"), F.greatest(user, other).alias("other_user_id")).distinct(), "pairs")
+
+    # the user with fewer businesses is looked up among those of the other
+    sizes = visited.groupBy("user_id").agg(F.count(F.lit(1)).alias("size"))
+    sized = pairs.join(sizes, "user_id").join(
+        sizes.select(user.alias("other_user_id"), F.col("size").alias("other_size")), "other_user_id")
+    smaller = F.col("size") <= F.col("other_size")
+    asked = sized.select("user_id", "other_user_id", F.when(smaller, user).otherwise(other).alias("a"),
+                         F.when(smaller, other).otherwise(user).alias("b"))
+    of_a = asked.join(visits.withColumnRenamed("user_id", "a"), "a").select(
+        "user_id", "other_user_id", "b", "business_id", F.col("first").alias("a_first"), F.col("last").alias("a_last"),
+        F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("step"), "period").withColumn("period", F.col("period") + F.col("step"))
+    met = of_a.join(visits.withColumnRenamed("user_id", "b"), ["b", "business_id", "period"]).where(
+        F.when(F.col("step") == 0, True).when(F.col("step") == 1, F.col("first") - F.col("a_last") <= width)
+        .otherwise(F.col("a_first") - F.col("last") <= width))
+    return (met.groupBy("user_id", "other_user_id").agg(F.sort_array(F.collect_set("business_id")).alias("business_ids"))
+            .where(F.size("business_ids") >= least)
+            .select("user_id", "other_user_id", F.size("business_ids").cast("bigint").alias("businesses"), "business_ids"))

@@ -70,3 +70,34 @@ def rating_words(review: DataFrame) -> DataFrame:
     words = F.array_distinct(F.transform(F.split("review_text", r"\P{L}+"), F.lower))
     return (rows.select("stars", F.explode(words).alias("word")).where("word <> ''").groupBy("word")
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars")))
+
+
+def rating_history(business: DataFrame, review: DataFrame) -> DataFrame:
+    """``reviews`` and ``avg_stars`` of each business as they stood at the end of each month.
+
+    One row per month in which the business has a review row.  A review counts
+    from its first row on, with the rating that was its newest at that time, so
+    later versions change no earlier month.
+
+    Each review is turned into its changes per month first.  Only the monthly
+    sums of a business are then added up in order.
+    """
+    rows = (review.select("business_id", "review_id", "review_date", "stars")
+            .join(business.select("business_id").distinct(), "business_id", "left_semi")
+            .repartition("business_id", "review_id"))  # serves the next two steps
+    rated = F.when(F.col("stars").isNotNull(), F.struct("review_date", "stars"))
+    monthly = rows.groupBy("business_id", "review_id", F.trunc(F.col("review_date").cast("date"), "month").alias("month")).agg(
+        F.max(rated).alias("newest"))
+    versions = Window.partitionBy("business_id", "review_id").orderBy("month")
+    changes = monthly.select(
+        "business_id", "month", "newest", F.row_number().over(versions).alias("version"),
+        F.last("newest", ignorenulls=True).over(versions.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    now, before = F.col("newest.stars"), F.col("before.stars")
+    summed = changes.groupBy("business_id", "month").agg(
+        F.count_if(F.col("version") == 1).alias("reviews"),
+        F.count_if(now.isNotNull() & before.isNull()).alias("rated"),
+        F.sum(F.when(now.isNotNull(), now - F.coalesce(before, F.lit(0.0)))).alias("stars"))
+    so_far = Window.partitionBy("business_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("rated").over(so_far)
+    return summed.select("business_id", "month", F.sum("reviews").over(so_far).alias("reviews"),
+                         F.when(total > 0, F.sum("stars").over(so_far) / total).alias("avg_stars"))

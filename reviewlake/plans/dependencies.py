@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import dependencies
+from reviewlake.operators import dependencies, references
+from reviewlake.plans import normalization
 from reviewlake.plans.feeds import table, tables
 from reviewlake.plans.warehouse import Warehouse
 
@@ -44,3 +45,13 @@ def fd_schema_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 def near_dependencies(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One-column dependencies of all eight tables that at most 1 % of the rows break."""
     return dependencies.near_dependencies(tables(spark, feed_dir))
+
+
+def find_references(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Columns of the eight tables that refer to a key, whether declared or not."""
+    return references.find_references(tables(spark, feed_dir))
+
+
+def normalize_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The eight tables split and stored so that each fact stands once; one row per part."""
+    return normalization.normalize_tables(tables(spark, feed_dir), Warehouse.fresh(spark, "normalized"))

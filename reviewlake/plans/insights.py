@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import network, scorecards
-from reviewlake.plans import prediction
+from reviewlake.plans import prediction, search
 from reviewlake.plans.feeds import table
 from reviewlake.plans.warehouse import Warehouse
 
 TRAINED_UNTIL = dt.datetime(2018, 1, 1)
+QUERIES = ("pizza", "great coffee", "friendly staff", "crème brûlée")
 
 
 def business_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -46,3 +48,20 @@ def friend_recommendations(spark: SparkSession, feed_dir: str) -> DataFrame:
     return network.friend_recommendations(
         table(spark, feed_dir, "user_table"), table(spark, feed_dir, "user_friend", trim=True),
         table(spark, feed_dir, "business"), table(spark, feed_dir, "review"))
+
+
+def rating_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reviews and mean rating of each business as they stood month by month."""
+    return scorecards.rating_history(table(spark, feed_dir, "business"), table(spark, feed_dir, "review"))
+
+
+def coordinated_reviewers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Pairs of users who repeatedly review the same businesses within a month."""
+    return network.coordinated_reviewers(table(spark, feed_dir, "review"))
+
+
+def search_reviews(spark: SparkSession, feed_dir: str, queries: Sequence[str] = QUERIES) -> DataFrame:
+    """Index the words of all reviews and answer ``queries`` from the index."""
+    wh = Warehouse.fresh(spark, "search")
+    search.build_index(table(spark, feed_dir, "review"), wh)
+    return search.search(wh, queries)
