@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import network, scorecards
+from reviewlake.operators import competitors, network, scorecards
 from reviewlake.plans import prediction, search
 from reviewlake.plans.feeds import table
 from reviewlake.plans.warehouse import Warehouse
@@ -28,6 +28,12 @@ def best_businesses(spark: SparkSession, feed_dir: str) -> DataFrame:
         table(spark, feed_dir, "review"))
 
 
+def nearest_competitors(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The ten nearest businesses that share a category, for each business."""
+    return competitors.nearest_competitors(
+        table(spark, feed_dir, "business"), table(spark, feed_dir, "business_category", trim=True))
+
+
 def rating_words(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How many reviews use each word, and how they rate."""
     return scorecards.rating_words(table(spark, feed_dir, "review"))
