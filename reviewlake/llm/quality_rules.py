@@ -3,7 +3,8 @@
 Besides counting rules for length and repetition, each text's shares of
 character classes and of common words are compared with its language's
 reference by Jensen-Shannon distance.  References are the mean shares over all
-documents that pass the counting rules, so they follow the corpus.
+documents that pass the counting rules, and a language's common words are those
+that most of its documents use, so both follow the corpus in any language.
 """
 
 from __future__ import annotations
@@ -12,19 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.llm.words import shingle_hashes, text_bytes, text_slices, word_hashes
+from reviewlake.llm.words import distinct_sorted, shingle_hashes, text_bytes, text_slices, word_hashes
 
-# frequent function words by language
-COMMON_WORDS = {
-    "de": "als auch auf das dem den der des die ein eine für im in ist mit nicht sich und von werden zu",
-    "en": "a and are as at be by for from in is it of on or that the this to was with",
-    "es": "al como con de del el en es la las lo los no para por que se su un una y",
-    "fr": "au avec ce dans de des du en est et il la le les par pas pour que qui sur un une",
-}
-OTHER = ""  # texts of any other language share one reference and have no common words
+COMMON_WORDS = 24  # of each language
+NO_LANGUAGE = ""  # texts without a language; they may be in any, so they have no common words
 
 CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "stop", "mark", "beyond_ascii")
 MAX_CHARACTER_DISTANCE = 0.3
@@ -48,11 +43,36 @@ _CLASS[[ord(c) for c in "#*$%&|<>"]] = 8  # marks that are counted on their own
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _hashes_of(words: str) -> np.ndarray:
-    return np.sort(word_hashes(next(text_slices(pa.array([words])))[1])[0])
+Reference = tuple[int, np.ndarray, np.ndarray]  # documents counted, summed character and word shares
 
 
-_COMMON = {lang: _hashes_of(words) for lang, words in COMMON_WORDS.items()}
+def common_words(docs: DataFrame) -> dict[str, np.ndarray]:
+    """By language: hashes, in ascending order, of the words that most documents use.
+
+    Texts of fewer than ``MIN_WORDS`` words don't count.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            met: dict[str, list[np.ndarray]] = {}
+            for start, texts in text_slices(batch.column("text")):
+                langs = batch.column("lang").slice(start, len(texts)).to_pylist()
+                hashes, bounds = word_hashes(texts)
+                own, own_bounds = distinct_sorted(hashes, bounds)
+                for i in np.flatnonzero(np.diff(bounds) >= MIN_WORDS):
+                    if langs[i]:
+                        met.setdefault(langs[i], []).append(own[own_bounds[i]:own_bounds[i + 1]])
+            for lang, words in met.items():
+                word, n = np.unique(np.concatenate(words), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang]).take(pa.array(np.zeros(len(word), np.int32))), pa.array(word.view(np.int64)), pa.array(n, pa.int64())],
+                    names=["lang", "word", "n"])
+
+    counts = docs.select("text", "lang").mapInArrow(run, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("lang").orderBy(F.col("n").desc(), "word")
+    top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_WORDS)
+    # a few words for each language
+    return {r["lang"]: np.sort(np.array(r["words"], np.int64).view(np.uint64))
+            for r in top.groupBy("lang").agg(F.collect_list("word").alias("words")).collect()}
 
 
 def _duplicate_lines(text: str) -> int:
@@ -67,7 +87,8 @@ def _repeated_words(runs: np.ndarray) -> int:
     return int((again[2:] | again[1:-1] | again[:-2]).sum())
 
 
-def measure(texts: pa.Array, langs: list[str | None]) -> tuple[dict[str, np.ndarray], np.ndarray, list[np.ndarray]]:
+def measure(texts: pa.Array, langs: list[str | None],
+            common_words: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray, list[np.ndarray]]:
     """The counting metrics, character-class counts and common-word counts."""
     data, bounds = text_bytes(texts)
     hashes, word_bounds = word_hashes(texts, fold_case=False)
@@ -87,7 +108,7 @@ def measure(texts: pa.Array, langs: list[str | None]) -> tuple[dict[str, np.ndar
     folded = word_hashes(texts)[0]
     words = []
     for i, lang in enumerate(langs):
-        own, common = folded[word_bounds[i]:word_bounds[i + 1]], _COMMON.get(lang, _COMMON["en"][:0])
+        own, common = folded[word_bounds[i]:word_bounds[i + 1]], common_words.get(lang, folded[:0])
         at = np.searchsorted(common, own)
         hit = at < len(common)
         hit[hit] = common[at[hit]] == own[hit]
@@ -112,16 +133,16 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> float:
     return max(0.0, (divergence(p) + divergence(q)) / 2) ** 0.5
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[int, np.ndarray, np.ndarray]]:
-    """By language: documents counted, summed character and word shares."""
+def language_references(docs: DataFrame, common_words: dict[str, np.ndarray]) -> dict[str, Reference]:
+    """By language, the reference that ``MIN_DOCUMENTS`` or more documents make."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, list] = {}
         for batch in batches:
             for start, texts in text_slices(batch.column("text")):
                 langs = batch.column("lang").slice(start, len(texts)).to_pylist()
-                metrics, chars, words = measure(texts, langs)
+                metrics, chars, words = measure(texts, langs, common_words)
                 for i in np.flatnonzero(~base_failed(metrics)):
-                    lang = langs[i] if langs[i] in _COMMON else OTHER
+                    lang = langs[i] or NO_LANGUAGE
                     both = np.concatenate([chars[i] * SHARE // chars[i].sum(), words[i] * SHARE // words[i].sum()])
                     own = sums.setdefault(lang, [0, np.zeros(len(both), np.int64)])
                     own[0] += 1
@@ -132,8 +153,9 @@ def language_references(docs: DataFrame) -> dict[str, tuple[int, np.ndarray, np.
             names=["lang", "n", "at", "share"])
 
     shares = docs.select("text", "lang").mapInArrow(run, "lang string, n long, at int, share long")
-    # a few dozen rows for each of the languages named above
-    rows = shares.groupBy("lang", "at").agg(F.sum("n").alias("n"), F.sum(F.col("share").cast("double")).alias("share"))
+    # a few dozen rows for each language
+    rows = shares.groupBy("lang", "at").agg(F.sum("n").alias("n"), F.sum(F.col("share").cast("double")).alias("share")).where(
+        F.col("n") >= MIN_DOCUMENTS)
     found: dict[str, dict[int, tuple[int, float]]] = {}
     for r in rows.collect():
         found.setdefault(r["lang"], {})[r["at"]] = (r["n"], r["share"])
@@ -144,18 +166,28 @@ def language_references(docs: DataFrame) -> dict[str, tuple[int, np.ndarray, np.
     return out
 
 
+def distances(chars: np.ndarray, words: np.ndarray, lang: str | None,
+              references: dict[str, Reference]) -> tuple[float | None, float | None]:
+    """How far a text's characters and words are from what is usual."""
+    own = references.get(lang or NO_LANGUAGE)
+    near = [own] if lang else list(references.values())
+    return (min((distance(chars, r[1]) for r in near if r), default=None) if chars.sum() >= MIN_CHARACTERS else None,
+            distance(words, own[2]) if own and words.sum() >= MIN_WORDS else None)
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Add the metrics, both distances, ``base_failed`` and ``kept`` to ``docs``.
 
     ``docs`` has ``text`` and ``lang``.  A null or empty text has no words and
-    fails.  A null or unknown language is compared with all such texts.  A
-    distance is null, and doesn't count against the text, when the text is
-    shorter than ``MIN_CHARACTERS`` or ``MIN_WORDS`` or fewer than
-    ``MIN_DOCUMENTS`` documents make its reference.  Rows are judged each on
+    fails.  A text without a language may be in any, so its characters are compared
+    with the nearest reference.  A distance is null, and doesn't count against the
+    text, when the text is shorter than ``MIN_CHARACTERS`` or ``MIN_WORDS`` or
+    fewer than ``MIN_DOCUMENTS`` documents make its reference.  Rows are judged each on
     their own, so repeated rows get the same verdict.  Columns of ``docs`` that
     bear an added name are replaced.
     """
-    references = language_references(docs)
+    common = common_words(docs)
+    references = language_references(docs, common)
     added = [*METRICS, "character_distance", "word_distance", "base_failed", "kept"]
     own = docs.select(*[c for c in docs.columns if c not in added])
 
@@ -164,14 +196,9 @@ def judge(docs: DataFrame) -> DataFrame:
             for start, texts in text_slices(batch.column("text")):
                 rows = batch.slice(start, len(texts))
                 langs = rows.column("lang").to_pylist()
-                metrics, chars, words = measure(texts, langs)
+                metrics, chars, words = measure(texts, langs, common)
                 failed = base_failed(metrics)
-                far: list[tuple[float | None, float | None]] = []
-                for i, lang in enumerate(langs):
-                    n, usual_chars, usual_words = references.get(lang if lang in _COMMON else OTHER, (0, None, None))
-                    far.append((
-                        distance(chars[i], usual_chars) if n >= MIN_DOCUMENTS and chars[i].sum() >= MIN_CHARACTERS else None,
-                        distance(words[i], usual_words) if n >= MIN_DOCUMENTS and words[i].sum() >= MIN_WORDS else None))
+                far = [distances(*row, references) for row in zip(chars, words, langs, strict=True)]
                 kept = [not f and (c or 0) <= MAX_CHARACTER_DISTANCE and (w or 0) <= MAX_WORD_DISTANCE
                         for f, (c, w) in zip(failed, far, strict=True)]
                 yield pa.RecordBatch.from_arrays(

@@ -8,6 +8,7 @@ import re
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from reviewlake.llm import language_scoring, page_text, personal_data, quality_rules
@@ -91,6 +92,33 @@ def test_quality_metrics_and_verdict(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_every_language_has_its_own_reference(spark):
+    """Texts of invented words: a small language in another script is judged by its own kind."""
+    rng = random.Random(9)
+
+    def prose(letters, common, n=150):
+        return " ".join(rng.choice(common) if rng.random() < .4 else "".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(n))
+
+    latin, cyrillic = ("abcdefghijklmnop", ["na", "em", "os", "um"]), ("абвгдежзиклмнопр", ["на", "не", "он", "что"])
+    rows = [(i, prose(*latin), "pt") for i in range(200)] + [(200 + i, prose(*cyrillic), "ru") for i in range(30)]
+    rows += [(300 + i, prose(*latin), None) for i in range(30)] + [(330, prose(*cyrillic), None), (331, prose(*cyrillic), "uk")]
+    wrong = [(400, prose(cyrillic[0], latin[1]), "pt"), (401, prose(latin[0], ["12|34"]), "ru"), (402, prose("0123456789|#", ["12"]), None),
+             (403, prose(latin[0], ["".join(rng.choices("qrstuvwxyz", k=9)) for _ in range(90)]), "pt")]
+    docs = frame(spark, rows + wrong, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality_rules.judge(docs).where("kept").collect()}
+    assert kept == {r[0] for r in rows}
+
+
+def test_common_words_are_those_of_most_documents(spark):
+    rng = random.Random(10)
+    texts = [" ".join([*rng.sample([f"w{i}" for i in range(200)], 110), *[f"The{i}" for i in range(24)]]) for _ in range(30)]
+    docs = frame(spark, [(t, "xx") for t in texts] + [("spam " * 5000, "xx"), ("short text", "xx"), (texts[0], None), (None, "xx")],
+                 "text string, lang string")
+    found = quality_rules.common_words(docs)
+    _, _, (words, *_) = quality_rules.measure(pa.array([" ".join(f"the{i}" for i in range(24))], pa.large_string()), ["xx"], found)
+    assert list(found) == ["xx"] and words.tolist() == [1] * 24 + [0]
+
+
 def test_page_text_drops_the_shared_frame(spark):
     rng = random.Random(8)
     rows, expected = [(900, None, None), (901, "http://a.example/x", "")], {900: "", 901: ""}
