@@ -41,9 +41,6 @@ def test_holiday_documents_are_filtered_at_the_scan(spark):
 
 def test_dependency_passes_aggregate_by_hashing(spark):
     review = dependencies.prepared(table(spark, data_dir("sf0.01"), "review"))
-    cols = review.columns
-    grouped = review.groupingSets([list(p) for p in combinations(cols, 2)][:6], *cols).agg(
-        *[F.min(c) for c in cols], *[F.max(c) for c in cols])
-    plan = _plan(grouped)
+    plan = _plan(dependencies.broken_sets(review, list(combinations(review.columns, 2))[:6], review.columns))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
-    review.unpersist()
+    review.table.unpersist()
