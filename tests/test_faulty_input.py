@@ -33,10 +33,11 @@ def test_colliding_hashes_change_no_dependency(spark, monkeypatch):
     df = spark.createDataFrame([("aa", "x", 1), ("bb", "y", 2), ("aa", "x", 1), ("cc", "x", None), (None, "y", 3)],
                                "k string, v string, n int")
     monkeypatch.setattr(dependencies, "_first_hash", lambda c: F.length(c).cast("long"))
-    encoded = dependencies.compact_columns(df)
-    assert not [f for f in encoded.schema if f.dataType.typeName() == "string"]
-    assert encoded.select("k").distinct().count() == 4
-    assert encoded.where("k IS NULL").count() == 1
+    encoded = dependencies.encode(df)
+    assert not [f for f in encoded.table.schema if f.dataType.typeName() == "string"]
+    assert len(encoded.parts["k"]) == 2
+    values = [tuple(r) for r in encoded.table.select(*encoded.parts["k"]).collect()]
+    assert len(set(values)) == 4 and values.count((None, None)) == 1
 
 
 def test_rules_of_feeds_without_frequent_sets_are_empty(spark):
