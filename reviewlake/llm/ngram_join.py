@@ -112,17 +112,21 @@ def prefixes(docs: DataFrame, levels: np.ndarray, percent: int, size: int) -> Da
     return docs.mapInArrow(run, PREFIX_SCHEMA)
 
 
-def ngram_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Every document's whole set of n-grams, as hashes."""
+def similar_texts(pairs: DataFrame, percent: int, size: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b`` and their texts ``x``, ``y``) whose whole sets are similar."""
+    def sets(texts: pa.Array) -> list[np.ndarray]:
+        own, bounds = distinct_sorted(*shingle_hashes(*word_hashes(texts), size))
+        return np.split(own, bounds[1:-1])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
-                own, bounds = distinct_sorted(*shingle_hashes(*word_hashes(texts), size))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(texts)), list_array(own.view(np.int64), bounds, pa.int64())],
-                    names=["doc_id", "ngrams"])
+            for start, texts in text_slices(batch.column("x")):
+                ((_, others),) = text_slices(batch.column("y").slice(start, len(texts)), 1 << 62)  # of about the same size
+                similar = [len(np.intersect1d(x, y, assume_unique=True)) * (100 + percent) >= (len(x) + len(y)) * percent
+                           for x, y in zip(sets(texts), sets(others), strict=True)]
+                yield batch.select(["a", "b"]).slice(start, len(texts)).filter(pa.array(similar, pa.bool_()))
 
-    return docs.mapInArrow(run, "doc_id long, ngrams array<long>")
+    return pairs.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
 def join_similar(docs: DataFrame, percent: int = 80, size: int = 4) -> DataFrame:
@@ -182,14 +186,13 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, size: int)
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose whole sets are similar."""
         pairs = stored(pairs, name)
-        ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{name}-ids")
-        if ids.count() <= BROADCAST_ROWS:
-            ids = F.broadcast(ids)
-        sets = stored(ngram_sets(docs.join(ids, "doc_id", "left_semi"), size), f"{name}-sets")
-        sides = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("ngrams").alias("x")), "a").join(
-            sets.select(F.col("doc_id").alias("b"), F.col("ngrams").alias("y")), "b")
-        common = F.size(F.array_intersect("x", "y"))
-        return stored(sides.where(common * both >= (F.size("x") + F.size("y")) * percent).select("a", "b"), f"{name}-links")
+        ends = pairs.select("b").distinct()
+        if pairs.count() <= BROADCAST_ROWS:
+            pairs, ends = F.broadcast(pairs), F.broadcast(ends)
+        # texts travel, as they take less room than the hashes of their n-grams
+        sides = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("x")).join(pairs, "a").join(
+            docs.select(F.col("doc_id").alias("b"), F.col("text").alias("y")).join(ends, "b", "left_semi"), "b")
+        return stored(similar_texts(sides, percent, size), f"{name}-links")
 
     def near_in_size(n: Column, m: Column) -> Column:
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent
@@ -214,23 +217,36 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, size: int)
     mixed = open_.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     in_order = own.orderBy("shared")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    mark = F.shiftright(F.shiftleft("ngram", 48), 48).cast("short")
     open_ = open_.join(mixed.select("ngram"), "ngram", "left_semi").select(
-        "*", F.collect_list("ngram").over(whole).alias("met"), F.row_number().over(in_order).alias("nth"))
-    open_ = open_.withColumn("later", F.size("met") - F.col("nth")).where(F.col("left") + 1 >= least_shared(F.col("n"), percent))
-    values = ["doc_id", "n", "rest", "left", "later", "component", "met"]
-    a = open_.select("ngram", block.alias("i"), every_block.alias("j"), *[F.col(c).alias(f"{c}_a") for c in values])
-    b = open_.select("ngram", every_block.alias("i"), block.alias("j"), *[F.col(c).alias(f"{c}_b") for c in values])
+        "*", F.collect_list("ngram").over(whole).alias("met"), F.collect_list(mark).over(whole).alias("marks"),
+        F.row_number().over(in_order).alias("nth")).where(F.col("left") + 1 >= least_shared(F.col("n"), percent))
+    later = F.size("met") - F.col("nth")
+    open_ = open_.select("*", later.alias("later"), F.slice("met", 1, F.col("nth") - 1).alias("before"),
+                         F.array_distinct(F.slice("marks", F.col("nth") + 1, later)).alias("after"))
+    open_ = open_.withColumn("hidden", F.col("later") - F.size("after")).drop("met", "marks")
+
+    # Both sides of the join are the same rows, so they are shuffled once.  Two
+    # blocks of a list meet in one task, and a block meets itself in another.
+    sent = open_.select("*", block.alias("block"), every_block.alias("other")).select(
+        "ngram", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+        "block", "doc_id", "n", "rest", "left", "later", "component", "before", "after", "hidden")
+    a, b = (sent.select("ngram", "i", "j", *[F.col(c).alias(f"{c}_{side}") for c in sent.columns[3:]]) for side in "ab")
+
     # A pair is met at the first n-gram that it shares, so nothing before it is
     # shared.  What two documents share outside their prefixes is in the rest of
     # the one whose prefix ends first; the other shared n-grams have to be met.
-    common = F.array_intersect("met_a", "met_b")
+    # Those are told by 16 bits each, which can only add to what seems shared if
+    # the ones hidden behind an equal mark count, too.
+    common = F.size(F.array_intersect("after_a", "after_b")) + F.least("hidden_a", "hidden_b") + 1
 
     def enough(shared: Column) -> Column:
         return shared * both >= (F.col("n_a") + F.col("n_b")) * percent
 
     rest = F.greatest("rest_a", "rest_b")
-    pairs = (a.join(b, ["ngram", "i", "j"]).where("component_a < component_b").where(near_in_size(F.col("n_a"), F.col("n_b")))
+    pairs = (a.join(b, ["ngram", "i", "j"]).where("component_a < component_b AND (i = j OR block_a <> block_b)")
+             .where(near_in_size(F.col("n_a"), F.col("n_b")))
              .where(enough(F.least("left_a", "left_b") + 1) & enough(F.least("later_a", "later_b") + 1 + rest))
-             .where(F.when(F.get(common, F.lit(0)) == F.col("ngram"), enough(F.size(common) + rest)).otherwise(False))
+             .where(F.when(~F.arrays_overlap("before_a", "before_b"), enough(common + rest)).otherwise(False))
              .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))).distinct()
     return links.unionAll(confirmed(pairs, "apart"))

@@ -62,3 +62,16 @@ def test_repeated_ids_missing_ids_and_other_columns(spark):
 
 def test_empty_table(spark):
     assert ngram_join.join_similar(frame(spark, [])).count() == 0
+
+
+def test_files_written_stay_smaller_than_the_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ngram_join, "new_run_dir", lambda spark, label: str(tmp_path / label))
+    rng = random.Random(5)
+    rows = []
+    for base in range(40):
+        words = [f"{rng.randrange(10 ** 6)}" for _ in range(900)]
+        rows += [(base * 10 + i, " ".join([*words, f"copy{i}"])) for i in range(2)]
+    found = ngram_join.join_similar(frame(spark, rows), 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 10 * 10 for i, _ in rows}
+    written = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert written < sum(len(text) for _, text in rows)
