@@ -6,8 +6,8 @@ each line is posted under its rarest few (its prefix) and meets only lines
 posted there.  Lengths and the shared shingle's places rule out most of these,
 and the rest are compared as wholes.
 
-Rarity comes from a table of shingle counts by hash, of fixed size, over a sample
-of the documents.  All steps are DataFrame functions.
+Rarity comes from a table of shingle counts by hash, of fixed size, over all
+documents.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from reviewlake.config import new_run_dir
 
 COUNT_BITS = 16  # the table has 2 ** COUNT_BITS counts
 HASH_BITS = 63 - COUNT_BITS  # of a shingle's hash that follow its rarity
-COUNTED = 16  # one document in so many is counted; the order of rarity changes the work, never the result
 BROADCAST_ROWS = 500_000  # a table of a few numbers a row goes to all tasks up to here
 
 _SPACE = r"[ \t\n\x0B\f\r]+"
@@ -98,8 +97,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
     lines = text_lines(texts, shingle_words)
-    counted = text_lines(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED)) == 0), shingle_words)
-    ordered = lines.select("doc_id", "line_no", by_rarity(F.col("shingles"), rarity_ranks(counted)).alias("shingles"))
+    ordered = lines.select("doc_id", "line_no", by_rarity(F.col("shingles"), rarity_ranks(lines)).alias("shingles"))
 
     # a line's prefix: all but its most common ceil(percent * n) - 1 shingles
     n = F.size("shingles")

@@ -149,3 +149,15 @@ def test_only_the_first_of_equal_lines_stays(spark):
             (4, line.upper() + " x"), (5, "\n \n"), (6, None)]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(set(map(tuple, found))) == [(1, 2, 1), (2, 0, 1), (3, 0, 1), (4, 0, 1)]
+
+
+def test_rarity_is_counted_over_all_documents(spark, monkeypatch):
+    counted = []
+
+    def ranks(lines, rank=line_dedup.rarity_ranks):
+        counted.extend(r.doc_id for r in lines.select("doc_id").collect())
+        return rank(lines)
+
+    monkeypatch.setattr(line_dedup, "rarity_ranks", ranks)
+    line_dedup.repeated_lines(frame(spark, [(i, f"line of document {i}") for i in range(50)]))
+    assert sorted(counted) == list(range(50))
