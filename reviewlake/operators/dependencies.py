@@ -31,6 +31,7 @@ NULLS_EQUAL = "equal"           # NULL is an ordinary value at both levels
 # operator produces from each input row.  A nine-column table has 9 single
 # and 36 pair determinants, so one job covers it.
 SETS_PER_JOB = 48
+ROWS_PER_TASK = 200_000  # a task keeps a group for nearly every row and grouping set
 
 RESULT_SCHEMA = "table_name string, lhs array<string>, rhs string"
 
@@ -52,8 +53,9 @@ class Encoded:
     bytes instead of long review text.
     """
 
-    def __init__(self, table: DataFrame, parts: dict[str, list[str]]):
+    def __init__(self, table: DataFrame, parts: dict[str, list[str]], count: int = 0):
         self.table = table
+        self.count = count
         self.parts = parts
         self.columns = list(parts)
         self.numbers = [p for own in parts.values() for p in own]
@@ -138,9 +140,10 @@ def prepared(df: DataFrame) -> Encoded:
     """The encoded table, spread over the cluster and kept for the several
     aggregation passes that test its candidates."""
     out = encode(df)
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if out.table.rdd.getNumPartitions() < parallelism:
-        out.table = out.table.repartition(parallelism)
+    out.count = df.count()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-out.count // ROWS_PER_TASK))
+    if out.table.rdd.getNumPartitions() < tasks:
+        out.table = out.table.repartition(tasks)
     out.table = out.table.persist()
     return out
 
