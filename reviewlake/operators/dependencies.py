@@ -32,6 +32,7 @@ NULLS_EQUAL = "equal"           # NULL is an ordinary value at both levels
 # and 36 pair determinants, so one job covers it.
 SETS_PER_JOB = 48
 ROWS_PER_TASK = 200_000  # a task keeps a group for nearly every row and grouping set
+PART = 16  # one row in so many is enough to rule out most candidates
 
 RESULT_SCHEMA = "table_name string, lhs array<string>, rhs string"
 
@@ -60,6 +61,10 @@ class Encoded:
         self.columns = list(parts)
         self.numbers = [p for own in parts.values() for p in own]
 
+    def part(self, n: int) -> Encoded:
+        """About one row in ``n``."""
+        return Encoded(self.table.where(F.pmod(F.xxhash64(*self.numbers), F.lit(n)) == 0), self.parts)
+
     def grouping_id(self, columns: Sequence[str]) -> int:
         """Spark's grouping id of the set of ``columns``: a bit for every number left out."""
         own = {p for c in columns for p in self.parts[c]}
@@ -153,6 +158,21 @@ def _batched(items: Sequence, size: int):
         yield items[start:start + size]
 
 
+def _unbroken(table: Encoded, open_: dict[tuple[str, ...], list[str]], nulls: str) -> dict[tuple[str, ...], list[str]]:
+    """Which of the columns listed for each determinant it does determine.
+
+    What some rows break is broken.  So a part of a large table rules out most
+    candidates, and those that it leaves are tested on all rows.
+    """
+    open_ = dict(open_)
+    for rows in (table.part(PART), table) if table.count > ROWS_PER_TASK else (table,):
+        for batch in _batched([det for det, left in open_.items() if left], SETS_PER_JOB):
+            dependents = [c for c in table.columns if any(c in open_[det] for det in batch)]
+            for det, bad in _violations(rows, batch, dependents).items():
+                open_[det] = [a for a in open_[det] if a not in bad[nulls == NULLS_EQUAL]]
+    return open_
+
+
 def _discover(table: Encoded, nulls: str, pairs: bool
               ) -> tuple[dict[str, set[str]], list[tuple[list[str], str]]]:
     """Single-column dependencies and, if asked, minimal two-column ones.
@@ -161,20 +181,15 @@ def _discover(table: Encoded, nulls: str, pairs: bool
     third one, and only for such columns.
     """
     cols = table.columns
-    failures = {}
-    for batch in _batched([(c,) for c in cols], SETS_PER_JOB):
-        failures.update(_violations(table, batch, cols))
-    single = {c: {a for a in cols if a != c and a not in failures[c,][1]} for c in cols if (c,) in failures}
-    if not pairs or not single:
+    if not table.count:
+        return {}, []  # nothing can be decided
+    alone = _unbroken(table, {(c,): [a for a in cols if a != c] for c in cols}, NULLS_EQUAL)
+    single = {c: set(found) for (c,), found in alone.items()}
+    if not pairs:
         return single, []
     open_ = {(x1, x2): [a for a in cols if a not in (x1, x2) and a not in single[x1] and a not in single[x2]]
              for x1, x2 in combinations(cols, 2)}
-    found = []
-    for batch in _batched([pair for pair, left in open_.items() if left], SETS_PER_JOB):
-        dependents = [c for c in cols if any(c in open_[pair] for pair in batch)]
-        for pair, bad in _violations(table, batch, dependents).items():
-            found += [(list(pair), a) for a in open_[pair] if a not in bad[nulls == NULLS_EQUAL]]
-    return single, found
+    return single, [(list(pair), a) for pair, found in _unbroken(table, open_, nulls).items() for a in found]
 
 
 def single_column_dependencies(df: DataFrame) -> dict[str, set[str]]:

@@ -154,3 +154,22 @@ def test_colliding_hashes_keep_results_and_hash_aggregation(spark, monkeypatch):
     assert all(len(parts) == 2 for c, parts in table.parts.items() if c != "c")
     plan = fd.broken_sets(table, [("a", "b")], table.columns)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("nulls", [fd.NULLS_IGNORED, fd.NULLS_EQUAL])
+def test_large_tables_group_all_rows_for_few_candidates(spark, monkeypatch, nulls):
+    rows = [(i % 40, i // 40, i % 3, (i % 40) * (i // 40) if i else -1, None if i == 7 else i % 2) for i in range(1600)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int, e int")
+    expected = sorted((*r.lhs, r.rhs) for r in fd.fd_minimal_pairs(df, "t", nulls).collect())
+    assert expected
+    tested = []
+
+    def violations(table, determinants, dependents, test=fd._violations):
+        tested.append((table.table.count(), table.table.rdd.getNumPartitions(), len(determinants)))
+        return test(table, determinants, dependents)
+
+    monkeypatch.setattr(fd, "_violations", violations)
+    monkeypatch.setattr(fd, "ROWS_PER_TASK", 100)
+    assert sorted((*r.lhs, r.rhs) for r in fd.fd_minimal_pairs(df, "t", nulls).collect()) == expected
+    whole = [(parts, sets) for count, parts, sets in tested if count == len(rows)]
+    assert all(parts >= 16 for parts, _ in whole) and sum(sets for _, sets in whole) < 15
