@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from reviewlake.operators.competitors import nearest_competitors
+from reviewlake.operators.competitors import near_pairs, nearest_competitors
 
 
 def metres(a, b):
@@ -46,3 +46,11 @@ def test_equals_comparing_all_pairs(spark, seed):
 def test_no_businesses(spark):
     none = spark.createDataFrame([], "business_id string, latitude double, longitude double, category string")
     assert nearest_competitors(none, none.select("business_id", "category")).count() == 0
+
+
+def test_few_pairs_leave_the_search(spark):
+    rng = random.Random(4)
+    business = spark.createDataFrame([(f"b{i:03}", 36.1 + rng.uniform(-.1, .1), -115.1 + rng.uniform(-.1, .1)) for i in range(600)],
+                                     "business_id string, latitude double, longitude double")
+    category = business.selectExpr("business_id", "'Food' AS category")
+    assert 600 * 10 <= near_pairs(business, category).count() <= 600 * 25
