@@ -16,7 +16,8 @@ exceptions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,7 @@ NULLS_EQUAL = "equal"           # NULL is an ordinary value at both levels
 SETS_PER_JOB = 48
 ROWS_PER_TASK = 200_000  # a task keeps a group for nearly every row and grouping set
 PART = 16  # one row in so many is enough to rule out most candidates
+BROADCAST_ROWS = 500_000  # a table of a number or two a row goes to all tasks up to here
 
 RESULT_SCHEMA = "table_name string, lhs array<string>, rhs string"
 
@@ -57,6 +59,7 @@ class Encoded:
     def __init__(self, table: DataFrame, parts: dict[str, list[str]], count: int = 0):
         self.table = table
         self.count = count
+        self.nearly_unique: list[str] = []  # columns with few repeated values, looked for in large tables
         self.parts = parts
         self.columns = list(parts)
         self.numbers = [p for own in parts.values() for p in own]
@@ -65,6 +68,18 @@ class Encoded:
         """About one row in ``n``."""
         return Encoded(self.table.where(F.pmod(F.xxhash64(*self.numbers), F.lit(n)) == 0), self.parts)
 
+    @contextmanager
+    def repeated(self, column: str) -> Iterator[Encoded]:
+        """The rows whose value of ``column`` stands in other rows too."""
+        own = self.parts[column]
+        several = (self.table.groupBy(*own).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                   .select(*[F.col(p).alias(f"several_{p}") for p in own]).persist())
+        try:
+            same = [F.col(p).eqNullSafe(F.col(f"several_{p}")) for p in own]
+            yield Encoded(self.table.join(F.broadcast(several) if several.count() <= BROADCAST_ROWS else several, same, "left_semi"), self.parts)
+        finally:
+            several.unpersist()
+
     def grouping_id(self, columns: Sequence[str]) -> int:
         """Spark's grouping id of the set of ``columns``: a bit for every number left out."""
         own = {p for c in columns for p in self.parts[c]}
@@ -150,6 +165,9 @@ def prepared(df: DataFrame) -> Encoded:
     if out.table.rdd.getNumPartitions() < tasks:
         out.table = out.table.repartition(tasks)
     out.table = out.table.persist()
+    if out.count > ROWS_PER_TASK:
+        distinct = out.table.agg(*[F.approx_count_distinct(own[0]).alias(c) for c, own in out.parts.items()]).first()
+        out.nearly_unique = [c for c in out.columns if distinct[c] >= 0.8 * out.count]
     return out
 
 
@@ -161,15 +179,29 @@ def _batched(items: Sequence, size: int):
 def _unbroken(table: Encoded, open_: dict[tuple[str, ...], list[str]], nulls: str) -> dict[tuple[str, ...], list[str]]:
     """Which of the columns listed for each determinant it does determine.
 
-    What some rows break is broken.  So a part of a large table rules out most
-    candidates, and those that it leaves are tested on all rows.
+    Only rows that agree on a determinant can break it.  So a determinant with a
+    nearly unique column is tested on the rows that repeat a value of it.  What
+    some rows break is broken: of the others in a large table, a part of the rows
+    rules out most candidates, and those that it leaves are tested on all rows.
     """
     open_ = dict(open_)
-    for rows in (table.part(PART), table) if table.count > ROWS_PER_TASK else (table,):
-        for batch in _batched([det for det, left in open_.items() if left], SETS_PER_JOB):
+
+    def test(rows: Encoded, determinants: Sequence[tuple[str, ...]]) -> None:
+        for batch in _batched([det for det in determinants if open_[det]], SETS_PER_JOB):
             dependents = [c for c in table.columns if any(c in open_[det] for det in batch)]
             for det, bad in _violations(rows, batch, dependents).items():
                 open_[det] = [a for a in open_[det] if a not in bad[nulls == NULLS_EQUAL]]
+
+    others = list(open_)
+    for column in table.nearly_unique:
+        own = [det for det in others if column in det and open_[det]]
+        others = [det for det in others if column not in det]
+        if own:
+            with table.repeated(column) as rows:
+                test(rows, own)
+    if table.count > ROWS_PER_TASK:
+        test(table.part(PART), others)
+    test(table, others)
     return open_
 
 

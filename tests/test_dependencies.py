@@ -173,3 +173,23 @@ def test_large_tables_group_all_rows_for_few_candidates(spark, monkeypatch, null
     assert sorted((*r.lhs, r.rhs) for r in fd.fd_minimal_pairs(df, "t", nulls).collect()) == expected
     whole = [(parts, sets) for count, parts, sets in tested if count == len(rows)]
     assert all(parts >= 16 for parts, _ in whole) and sum(sets for _, sets in whole) < 15
+
+
+@pytest.mark.parametrize("nulls", [fd.NULLS_IGNORED])
+def test_nearly_unique_columns_are_tested_on_their_repeated_values(spark, monkeypatch, nulls):
+    rows = [(None if i in (3, 4) else i // 2 if i < 20 else i, i % 5, None if i == 8 else i // 2 % 3, i % 7) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    single = sorted((*r.lhs, r.rhs) for r in fd.fd_single_column(df, "t").collect())
+    pairs = sorted((*r.lhs, r.rhs) for r in fd.fd_minimal_pairs(df, "t", nulls).collect())
+    assert pairs
+    tested = []
+
+    def violations(table, determinants, dependents, test=fd._violations):
+        tested.append((table.table.count(), determinants))
+        return test(table, determinants, dependents)
+
+    monkeypatch.setattr(fd, "_violations", violations)
+    monkeypatch.setattr(fd, "ROWS_PER_TASK", 100)
+    assert sorted((*r.lhs, r.rhs) for r in fd.fd_single_column(df, "t").collect()) == single
+    assert sorted((*r.lhs, r.rhs) for r in fd.fd_minimal_pairs(df, "t", nulls).collect()) == pairs
+    assert max(count for count, sets in tested if any("a" in det for det in sets)) <= 20
