@@ -11,6 +11,7 @@ from reviewlake.plans.warehouse import Warehouse
 
 # How fast repeated words stop adding to a score, and how much long reviews lose (BM25).
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+REVIEWS_PER_FILE = 20_000  # few enough to sort their words in memory, and to store an id as a short number
 
 
 def words(text: Column) -> Column:
@@ -22,17 +23,18 @@ def build_index(review: DataFrame, wh: Warehouse) -> None:
     """Store the word index of ``review`` in ``wh``.
 
     A review is indexed once, by its newest row with a text.  ``search/words``
-    has a row per word and review, in order of words, so that a search reads
-    little more than the words it needs.  ``search/totals`` holds the number of
-    reviews and their mean length.
+    has a row per word and review.  Each file holds all words of its own reviews
+    in order, so that a search reads little more than the words it needs, and
+    only the reviews move when the index is built, not their words.
+    ``search/totals`` holds the number of reviews and their mean length.
     """
-    newest = (review.where("review_text IS NOT NULL").groupBy("review_id")
+    texts = review.where("review_text IS NOT NULL")
+    newest = (texts.repartition(max(1, -(-texts.count() // REVIEWS_PER_FILE)), "review_id").groupBy("review_id")
               .agg(F.max(F.struct("review_date", "review_text", "business_id")).alias("r"))
               .select("review_id", "r.business_id", words(F.col("r.review_text")).alias("words")))
     counted = (newest.select("review_id", "business_id", F.size("words").alias("length"), F.explode_outer("words").alias("word"))
                .groupBy("review_id", "business_id", "length", "word").agg(F.count(F.lit(1)).alias("times")))
-    # both columns, so that a word of nearly every review is spread over many files
-    wh.write("search/words", counted.repartitionByRange("word", "review_id").sortWithinPartitions("word", "review_id"))
+    wh.write("search/words", counted.sortWithinPartitions("word", "review_id"))
     once = wh.read("search/words").groupBy("review_id").agg(F.max("length").alias("length"))
     wh.write("search/totals", once.agg(F.count(F.lit(1)).alias("reviews"), F.avg("length").alias("mean_length")))
 
