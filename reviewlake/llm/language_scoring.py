@@ -31,8 +31,8 @@ from reviewlake.llm.words import mix, text_slices, word_hashes
 
 LEAST_COUNT = 5  # rarer words count as one unknown word, rarer bigrams by their words
 PRIOR = 500.0  # weight of the single-word estimate, in tokens
-FLUSH = 2_000_000  # counts a task holds before it passes them on
-FILTER_BITS = 27  # of a hash; the bitmap takes 16 MB at any size
+FILTER_BITS = 27  # first bits of a hash; the bitmap takes 16 MB at any size
+BLOCK_BITS = 12  # of these tell the part of the bitmap, and the next 24 bits tell hashes apart in it
 HEAD = 1_000_000  # words and bigrams of at least this fraction of all words are looked up in place
 UNIT = 1 << 20  # of a bit; losses are summed as integers, so a sum doesn't depend on its order
 
@@ -44,26 +44,6 @@ def _pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(mix(before.view(np.uint64)) + word.view(np.uint64))
 
 
-class Counts:
-    """Summed counts in target and background by pair of words."""
-
-    def __init__(self):
-        self.keys = np.zeros(0, np.uint64)
-        self.rows = np.zeros((0, 4), np.int64)  # both words, both counts
-
-    def add(self, before: np.ndarray, word: np.ndarray, in_target: np.ndarray) -> None:
-        rows = np.concatenate([self.rows, np.stack([before, word, in_target, ~in_target], axis=1)])
-        self.keys, first, which = np.unique(np.concatenate([self.keys, _pair_hashes(before, word)]),
-                                            return_index=True, return_inverse=True)
-        sums = [np.bincount(which, rows[:, i], len(first)).astype(np.int64) for i in (2, 3)]
-        self.rows = np.stack([rows[first, 0], rows[first, 1], *sums], axis=1)
-
-    def batch(self) -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays([pa.array(c) for c in self.rows.T], names=["before", "word", *MODELS])
-        self.__init__()
-        return out
-
-
 def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of each word and the one before it, and each text's range."""
     hashes, bounds = word_hashes(texts)
@@ -75,25 +55,42 @@ def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each hash may be that of a frequent word or bigram."""
-    at = (keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    at = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
     return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def frequent(docs: DataFrame, least_count: int) -> np.ndarray:
-    """A bitmap of the hashes of all words and bigrams with ``least_count``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bitmap of the hashes of all words and bigrams with ``least_count``.
+
+    Nearly all bigrams are rare, so this counts much more than is kept.  Hashes
+    travel as three bytes each, together with the others of their block.
+    """
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch.column("text"), 4 << 20):
-                before, word, _ = bigrams(texts)
-                keys, n = np.unique(np.concatenate([_pair_hashes(before, word), _pair_hashes(np.full(len(word), ANY), word)]),
-                                    return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], names=["key", "n"])
-
-    place = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    blocks = (docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= least_count).groupBy(F.shiftright(place, 15).alias("block"))
-              .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")))
-    out = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8)
+            for _, several in text_slices(batch.column("text"), 4 << 20):
+                keys = [np.zeros(0, np.uint64)]
+                for _, texts in text_slices(several):
+                    before, word, _ = bigrams(texts)
+                    keys += [_pair_hashes(before, word), _pair_hashes(np.full(len(word), ANY), word)]
+                found, n = np.unique(np.concatenate(keys) >> np.uint64(40 - BLOCK_BITS), return_counts=True)
+                found = np.repeat(found, np.minimum(n, least_count))
+                blocks, first = np.unique(found >> np.uint64(24), return_index=True)
+                short = found.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+                ends = np.append(first, len(found)).astype(np.int32) * 3
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(blocks.astype(np.int32)),
+                     pa.Array.from_buffers(pa.binary(), len(blocks), [None, pa.py_buffer(ends), pa.py_buffer(short)])],
+                    names=["block", "hashes"])
+
+    def often(table: pa.Table) -> pa.Table:
+        short = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint8).reshape(-1, 3)
+        found, n = np.unique(np.pad(short, ((0, 0), (0, 1))).view("<u4").ravel(), return_counts=True)
+        bits = np.zeros(1 << FILTER_BITS - BLOCK_BITS, np.uint8)
+        bits[found[n >= least_count] >> (24 + BLOCK_BITS - FILTER_BITS)] = 1
+        return pa.table({"block": table.column("block")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    blocks = docs.select("text").mapInArrow(seen, "block int, hashes binary").groupBy("block").applyInArrow(often, "block int, bits binary")
+    out = np.zeros((1 << BLOCK_BITS, 1 << FILTER_BITS - BLOCK_BITS - 3), np.uint8)
     for block, bits in blocks.collect():  # 4 kB each
         out[block] = np.frombuffer(bits, np.uint8)
     return out.ravel()
@@ -106,21 +103,21 @@ def count_bigrams(docs: DataFrame, least_count: int, bitmap: Broadcast) -> DataF
     word as the first of two, and of all words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counts()
         for batch in batches:
-            for start, texts in text_slices(batch.column("text"), 4 << 20):
+            for start, texts in text_slices(batch.column("text")):
                 wanted = np.array(batch.column("target").slice(start, len(texts)).to_pylist(), bool)
                 before, word, bounds = bigrams(texts)
                 own, anything = np.repeat(wanted, np.diff(bounds)), np.full(len(word), ANY)
                 pair = passes(bitmap.value, _pair_hashes(before, word))
                 single = passes(bitmap.value, _pair_hashes(anything, word))
                 first = (before == START) | passes(bitmap.value, _pair_hashes(anything, before))
-                counts.add(np.concatenate([before[pair], before[first], anything[single], anything]),
-                           np.concatenate([word[pair], anything[first], word[single], anything]),
-                           np.concatenate([own[pair], own[first], own[single], own]))
-                if len(counts.keys) > FLUSH:
-                    yield counts.batch()
-        yield counts.batch()
+                before, word, own = (np.concatenate(c) for c in (
+                    [before[pair], before[first], anything[single], anything],
+                    [word[pair], anything[first], word[single], anything], [own[pair], own[first], own[single], own]))
+                _, at, which, n = np.unique(_pair_hashes(before, word), return_index=True, return_inverse=True, return_counts=True)
+                target = np.bincount(which, own, len(at)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (before[at], word[at], target, n - target)],
+                                                 names=["before", "word", *MODELS])
 
     counted = (docs.mapInArrow(run, "before long, word long, target long, background long")
                .groupBy("before", "word").agg(*(F.sum(m).alias(m) for m in MODELS))

@@ -6,8 +6,11 @@ import math
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -254,3 +257,25 @@ def test_rare_words_count_in_a_large_corpus(spark):
     found = {r.doc_id: r.score for r in language_scoring.score(
         frame(spark, rows, "doc_id long, text string, target boolean")).where("doc_id >= 300").collect()}
     assert found[300] < -1 and found[301] > 1
+
+
+def test_counting_bigrams_takes_memory_for_a_slice_of_the_texts():
+    rng = np.random.default_rng(15)
+    texts = [" ".join(map(str, rng.integers(10**6, size=40_000))) for _ in range(30)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([True, False] * 15)], names=["text", "target"])
+    tasks = []
+
+    class Docs:
+        def mapInArrow(self, run, schema):
+            tasks.append(run)
+            raise NotImplementedError
+
+    with pytest.raises(NotImplementedError):
+        language_scoring.count_bigrams(Docs(), 5, SimpleNamespace(value=np.full(1 << 24, 255, np.uint8)))
+    tracemalloc.start()
+    try:
+        counted = sum(sum(out.column("target").to_pylist()) for out in tasks[0]([batch]))
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
+    assert counted == 4 * 15 * 40_000  # each word counts as a bigram, as its first word, alone and among all
