@@ -19,7 +19,7 @@ from contextlib import contextmanager
 import numpy as np
 import regex
 
-REMEMBERED_BYTES = 40 << 20  # of words and parts in a generation, roughly; a task keeps two generations
+REMEMBERED_BYTES = 120 << 20  # of words and parts in a generation, roughly; a task keeps two generations
 ENTRY_BYTES = 200  # of a short word with its ids
 
 # Up to here, the tokenizer and Python agree on letters, numbers and lower case.

@@ -90,3 +90,11 @@ def test_encoder_equals_the_tokenizer_on_any_characters(monkeypatch):
     found = [ids for i in range(0, len(texts), 100) for ids in encoder.encode(texts[i:i + 100])]
     expected = tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in expected]
+
+
+def test_encoder_merges_each_word_of_a_large_vocabulary_once():
+    encoder, n = tokens.WordEncoder(WORD_FILE), 150_000
+    words = ["".join("abcdefghijklmnop"[i >> k & 15] for k in range(0, 20, 4)) for i in range(n)]
+    for start in range(0, n, 10_000):
+        encoder.encode([" ".join(words[start:start + 10_000])])
+    assert len(encoder.parts) == n
