@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.config import new_run_dir
+from reviewlake.llm.steps import Steps
 
 COUNT_BITS = 16  # the table has 2 ** COUNT_BITS counts
 HASH_BITS = 63 - COUNT_BITS  # of a shingle's hash that follow its rarity
@@ -41,10 +41,15 @@ def shingles(line: Column, size: int) -> Column:
         1, F.greatest(F.size(w) - (size - 1), F.lit(1)))))
 
 
-def text_lines(texts: DataFrame, size: int) -> DataFrame:
-    """Every line with words: ``doc_id``, ``line_no`` and ``shingles``."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(_WORD))
-    return lines.select("doc_id", "line_no", shingles(F.col("line"), size).alias("shingles"))
+def text_lines(texts: DataFrame, size: int, places: DataFrame | None = None) -> DataFrame:
+    """Every line with words: ``doc_id``, ``line_no`` and ``shingles``.
+
+    With ``places``, only lines whose ``doc_id`` and ``line_no`` are there.
+    """
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    if places is not None:  # before any line is hashed
+        lines = lines.join(places, ["doc_id", "line_no"], "left_semi")
+    return lines.where(F.col("line").rlike(_WORD)).select("doc_id", "line_no", shingles(F.col("line"), size).alias("shingles"))
 
 
 def _bucket(shingle: Column) -> Column:
@@ -88,13 +93,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -
     without an id take no part.  Rows that repeat an id and a text are one
     document.
     """
-    spark = docs.sparkSession
-    root = new_run_dir(spark, "lines")
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _repeated(docs, percent, shingle_words, Steps(docs.sparkSession, "lines"))
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+def _repeated(docs: DataFrame, percent: int, shingle_words: int, steps: Steps) -> DataFrame:
+    stored = steps.store
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     lines = text_lines(texts, shingle_words)
     ordered = lines.select("doc_id", "line_no", by_rarity(F.col("shingles"), rarity_ranks(lines)).alias("shingles"))
@@ -113,7 +117,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -
                              .select("whole", F.struct("doc_id", "line_no").alias("of")), "earliest"))
     place = F.struct("doc_id", "line_no")
     known = ordered.join(earliest, "whole", "left").withColumn("place", place)
-    equal = known.where("place <> of").select("place", "of")
+    equal = stored(known.where("place <> of").select("place", "of"), "equal")
     postings = known.where("of IS NULL OR place = of").select(
         "doc_id", "line_no", "n", F.posexplode("prefix").alias("at", "shingle"))
 
@@ -123,6 +127,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -
         place.alias("place"), "n", "at", "shingle", F.lead("n").over(in_order).alias("following"),
         F.first(F.struct(place.alias("place"), "n", "at")).over(in_order).alias("first"))
         .where("following IS NOT NULL OR place <> first.place").drop("following"), "met")
+    steps.drop("lines", "several", "earliest")
 
     # Two lines share at most the shingle where they meet and what follows it,
     # in either; similar ones share at least `percent / (100 + percent)` of both.
@@ -134,8 +139,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -
         """Pairs of places, the later line first, whose whole sets are similar."""
         places = stored(pairs.select(F.explode(F.array("place", "of")).alias("place")).distinct(), f"{name}-places")
         wanted = _sized(stored(places.select("place.doc_id").distinct(), f"{name}-docs"))
-        sets = (text_lines(texts.join(wanted, "doc_id", "left_semi"), shingle_words)
-                .select(place.alias("place"), "shingles").join(_sized(places), "place", "left_semi"))
+        sets = text_lines(texts.join(wanted, "doc_id", "left_semi"), shingle_words, _sized(places).select("place.*")).select(
+            place.alias("place"), "shingles")
         sets = stored(sets.groupBy("place").agg(F.max("shingles").alias("shingles")), f"{name}-sets")
         both = (pairs.join(sets, "place").withColumnRenamed("shingles", "a")
                 .join(sets.select(F.col("place").alias("of"), F.col("shingles").alias("b")), "of"))
@@ -146,6 +151,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -
     near = met.where("place > first.place").where(may_match(
         F.col("n"), F.col("at"), F.col("first.n"), F.col("first.at"))).select("place", F.col("first.place").alias("of")).distinct()
     near = stored(confirmed(stored(near, "near"), "near"), "near-confirmed")
+    steps.drop("near", "near-places", "near-docs", "near-sets")
 
     # step 2: lines without a match so far meet all earlier ones
     open_lines = met.join(near.select("place").distinct(), "place", "left_anti").where("place > first.place")
@@ -153,7 +159,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -
     later = (open_lines.select("shingle", "place", "n", "at").join(earlier, "shingle")
         .where("place > o.place").where(may_match(F.col("n"), F.col("at"), F.col("o.n"), F.col("o.at")))
         .select("place", F.col("o.place").alias("of")).distinct())
-    later = confirmed(stored(later, "later"), "later")
+    later = stored(later, "later")
+    steps.drop("met")
+    later = confirmed(later, "later")
     return (equal.unionAll(near).unionAll(later).groupBy("place").agg(F.min("of.doc_id").alias("of_doc_id"))
             .select("place.doc_id", "place.line_no", "of_doc_id"))
 
@@ -165,11 +173,11 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, shingle_words: int =
     that loses all lines becomes empty; a null text stays null, with no lines.
     Columns of ``docs`` that bear an added name are replaced.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "repeated")
-    repeated = repeated_lines(docs, percent, shingle_words)
-    (repeated.groupBy(F.col("doc_id").alias("of_lines")).agg(F.collect_set("line_no").alias("gone")).write.parquet(path))
-    gone = _sized(spark.read.schema("of_lines long, gone array<int>").parquet(path), F.size("gone"))
+    steps = Steps(docs.sparkSession, "lines")
+    repeated = _repeated(docs, percent, shingle_words, steps)
+    gone = steps.store(repeated.groupBy(F.col("doc_id").alias("of_lines")).agg(F.collect_set("line_no").alias("gone")), "gone")
+    steps.keep("gone")
+    gone = _sized(gone, 1 + F.size("gone") / 10)  # ten line numbers take about the room of a row
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda x, i: ~F.array_contains("gone", i))
