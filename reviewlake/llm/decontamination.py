@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.llm.steps import Steps
 from reviewlake.llm.words import distinct_sorted, shingle_hashes, text_slices, word_hashes
 
 COORDINATES = 40  # misses about one item in a million at a containment of 0.8
@@ -30,6 +31,7 @@ BLOCK = 8  # shingles; windows are made of whole blocks
 LOW_BITS = 0xFFFF  # of a coordinate's value, looked up before the value itself
 FEW_SHINGLES = 8  # items of up to so many are looked up by shingle
 ITEMS_AT_ONCE = 10_000  # items sent to the tasks together
+BROADCAST_ROWS = 1_000_000  # ids go to all tasks up to here; more are joined by a shuffle
 
 LEAK_SCHEMA = "doc_id long, item_id long, n_shared long, n_item_shingles long, containment double"
 
@@ -178,4 +180,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     and stay.
     """
     leaks = find_leaks(docs, benchmark, containment, shingle_words, least_words=shingle_words).select("doc_id").distinct()
+    leaks = Steps(docs.sparkSession, "leaks").store(leaks, "leaks")
+    if leaks.count() <= BROADCAST_ROWS:
+        leaks = F.broadcast(leaks)
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)

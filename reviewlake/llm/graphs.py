@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.config import new_run_dir
-
-EDGE_SCHEMA = "a long, b long"
+from reviewlake.llm.steps import Steps
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,12 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of the component size.  Every round is written to the shared
     folder, which also cuts the lineage.
     """
-    spark = edges.sparkSession
-    root = new_run_dir(spark, "components")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.schema(EDGE_SCHEMA).parquet(f"{root}/{name}")
+    steps = Steps(edges.sparkSession, "components")
+    stored = steps.store
 
     def hang(pairs: DataFrame, larger_only: bool) -> DataFrame:
         """Link the neighbours ``b`` of each node ``a`` to the smallest of them all."""
@@ -48,6 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         rounds += 1
         both = current.unionAll(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         current = stored(hang(hang(both, True), False), str(rounds))
+        steps.keep(str(rounds))
         now = state(current)
         if now == before:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component"))

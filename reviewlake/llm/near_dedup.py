@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.config import new_run_dir
 from reviewlake.llm.graphs import connected_components
+from reviewlake.llm.steps import Steps
 from reviewlake.llm.words import distinct_sorted, list_array, mix, shingle_hashes, text_slices, word_hashes
 
 COORDINATES = 64
@@ -108,13 +108,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     nothing.  Rows that repeat an id are one document, the one with the largest
     set.  Rows without an id are left out.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    root = new_run_dir(spark, "near-duplicates")
+    return _groups(docs, percent, shingle_words, Steps(docs.sparkSession, "near-duplicates"))
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
+def _groups(docs: DataFrame, percent: int, shingle_words: int, steps: Steps) -> DataFrame:
+    stored = steps.store
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     newest = F.max(F.struct("n_shingles", "set_hash", "signature")).alias("s")
     sketches = stored(sketch(docs, shingle_words).groupBy("doc_id").agg(newest).select("doc_id", "s.*"), "sketches")
@@ -135,8 +133,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     classes = sketches.where("n_shingles > 0").groupBy(key).agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     firsts = stored(classes.select(*key, "first.*"), "firsts")
 
-    links = _links(docs, firsts, stored, percent, shingle_words)
-    components = connected_components(links)
+    components = connected_components(_links(docs, firsts, stored, percent, shingle_words))
+    steps.keep("sketches", "mixed", "firsts")
     joined = firsts.join(components, F.col("doc_id") == F.col("node"), "left").select(
         *key, F.coalesce("component", "doc_id").alias("component_id"))
     return sketches.join(joined, key, "left").select(
@@ -215,9 +213,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
     The one with the smallest ``doc_id`` stays.  Rows without an id stay, and
     so do all rows that repeat a kept id.
     """
-    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "dropped")
-    near_duplicates(docs, percent, shingle_words).where("NOT kept").select("doc_id").write.parquet(path)
-    dropped = spark.read.schema("doc_id long").parquet(path)
+    steps = Steps(docs.sparkSession, "near-duplicates")
+    dropped = steps.store(_groups(docs, percent, shingle_words, steps).where("NOT kept").select("doc_id"), "dropped")
+    steps.keep("dropped")
     if dropped.count() <= BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
