@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.config import new_run_dir
 from reviewlake.llm.graphs import connected_components
+from reviewlake.llm.steps import Steps
 from reviewlake.llm.words import distinct_sorted, list_array, mix, shingle_hashes, text_slices, word_hashes
 
 COUNT_BITS = 20  # occurrences are counted in 2 ** COUNT_BITS buckets of n-grams
@@ -144,32 +144,29 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 4) -> DataFrame
     its rows and the size of the largest set.  Rows without an id are left out,
     and other columns are ignored.
     """
-    spark = docs.sparkSession
-    root = new_run_dir(spark, "ngram-join")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
-
+    steps = Steps(docs.sparkSession, "ngram-join")
+    stored = steps.store
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(prefixes(docs, common_levels(docs, size), percent, size), "prefixes")
     key = ["n", "hash_1", "hash_2"]
     firsts = stored(found.where("n > 0").groupBy(key).agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
                     .select(*key, "first.*"), "firsts")
 
-    links = _links(docs, firsts, stored, percent, size)
     placed = found.select("doc_id", *key).join(firsts.select(*key, F.col("doc_id").alias("first")), key, "left").select(
         "doc_id", "n", F.coalesce("first", "doc_id").alias("first"))
     placed = stored(placed.groupBy("doc_id").agg(F.max("n").alias("n_shingles"), F.min("first").alias("first"),
                                                  F.max("first").alias("other")), "placed")
+    steps.drop("prefixes")
     repeated = placed.where("first < other").select(F.col("first").alias("a"), F.col("other").alias("b"))
-    components = connected_components(links.unionAll(repeated))
+    components = connected_components(_links(docs, firsts, steps, percent, size).unionAll(repeated))
+    steps.keep("placed")
     return placed.join(components, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 
-def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, size: int) -> DataFrame:
+def _links(docs: DataFrame, firsts: DataFrame, steps: Steps, percent: int, size: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the same documents as all links would."""
+    stored = steps.store
     both = 100 + percent
 
     # An n-gram that stands in one prefix only can't be shared if it comes
@@ -182,6 +179,7 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, size: int)
         "*", F.row_number().over(own.orderBy("at")).alias("shared"), (F.col("n") - F.col("at") - 1).alias("left"),
         F.sum("n_docs").over(own).alias("central"))
     met = stored(met.where(F.col("shared") + F.col("left") >= least_shared(F.col("n"), percent)).drop("at"), "met")
+    steps.drop("firsts")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose whole sets are similar."""
@@ -214,6 +212,7 @@ def _links(docs: DataFrame, firsts: DataFrame, stored, percent: int, size: int)
     # step 2: documents still apart
     open_ = stored(met.drop("central").join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         "ngram", "n_docs", "doc_id", "n", "hash_1", "rest", "shared", "left", F.coalesce("component", "doc_id").alias("component")), "open")
+    steps.drop("met")
     mixed = open_.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     in_order = own.orderBy("shared")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
