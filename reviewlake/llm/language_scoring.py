@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.config import new_run_dir
+from reviewlake.llm.steps import Steps
 from reviewlake.llm.words import mix, text_slices, word_hashes
 
 LEAST_COUNT = 5  # rarer words count as one unknown word, rarer bigrams by their words
@@ -91,8 +91,10 @@ def frequent(docs: DataFrame, least_count: int) -> np.ndarray:
 
     blocks = docs.select("text").mapInArrow(seen, "block int, hashes binary").groupBy("block").applyInArrow(often, "block int, bits binary")
     out = np.zeros((1 << BLOCK_BITS, 1 << FILTER_BITS - BLOCK_BITS - 3), np.uint8)
-    for block, bits in blocks.collect():  # 4 kB each
+    steps = Steps(docs.sparkSession, "frequent")
+    for block, bits in steps.store(blocks, "blocks").collect():  # 4 kB each
         out[block] = np.frombuffer(bits, np.uint8)
+    steps.drop("blocks")
     return out.ravel()
 
 
@@ -122,9 +124,7 @@ def count_bigrams(docs: DataFrame, least_count: int, bitmap: Broadcast) -> DataF
     counted = (docs.mapInArrow(run, "before long, word long, target long, background long")
                .groupBy("before", "word").agg(*(F.sum(m).alias(m) for m in MODELS))
                .where((F.col("target") + F.col("background") >= least_count) | ((F.col("before") == ANY) & (F.col("word") == ANY))))
-    path = new_run_dir(docs.sparkSession, "bigrams")
-    counted.write.parquet(path)
-    return docs.sparkSession.read.schema(counted.schema).parquet(path)
+    return Steps(docs.sparkSession, "bigrams").store(counted, "counts")
 
 
 def losses(counts: DataFrame) -> tuple[DataFrame, dict[str, tuple[float, float]], int]:
@@ -163,9 +163,7 @@ def losses(counts: DataFrame) -> tuple[DataFrame, dict[str, tuple[float, float]]
         *(bits(1 + F.col(m) / (F.col(f"{m}_rest") * F.col(f"{m}_share"))).alias(m) for m in MODELS),
         *(F.lit(0).cast("long").alias(f"{m}_after") for m in MODELS))
     rest = {m: (float(-np.log2(unknown[m])), start[f"{m}_after"] / UNIT if start else 0.0) for m in MODELS}
-    path = new_run_dir(counts.sparkSession, "losses")
-    words.unionAll(both).write.parquet(path)
-    table = counts.sparkSession.read.schema(words.schema).parquet(path)
+    table = Steps(counts.sparkSession, "losses").store(words.unionAll(both), "losses")
     return table, rest, (total[0] + total[1]) if total else 0
 
 
