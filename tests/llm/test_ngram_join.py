@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
 
-from reviewlake.llm import ngram_join
+from reviewlake.llm import ngram_join, steps
 from tests.llm.rows import documents, frame, sentence, shingles
 
 
@@ -65,7 +66,9 @@ def test_empty_table(spark):
 
 
 def test_files_written_stay_smaller_than_the_texts(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(ngram_join, "new_run_dir", lambda spark, label: str(tmp_path / label))
+    folders = itertools.count()
+    monkeypatch.setattr(steps, "new_run_dir", lambda spark, label: str(tmp_path / f"{label}-{next(folders)}"))
+    monkeypatch.setattr(steps.Steps, "drop", lambda self, *names: None)  # what would be deleted counts, too
     rng = random.Random(5)
     rows = []
     for base in range(40):
