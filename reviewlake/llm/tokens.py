@@ -116,11 +116,12 @@ _ENCODERS: dict[str, WordEncoder] = {}
 def word_encoder(path: str) -> Iterator[WordEncoder]:
     """This process's encoder for a tokenizer file, for one task.
 
-    The file is loaded once; the words go when the task ends.
+    The file is loaded once.  The words of the newer generation stay for the
+    next task, which meets most of them again.
     """
     if path not in _ENCODERS:
         _ENCODERS[path] = WordEncoder(path)
     try:
         yield _ENCODERS[path]
     finally:
-        _ENCODERS[path].forget()
+        _ENCODERS[path].old = {}

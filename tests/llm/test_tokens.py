@@ -98,3 +98,10 @@ def test_encoder_merges_each_word_of_a_large_vocabulary_once():
     for start in range(0, n, 10_000):
         encoder.encode([" ".join(words[start:start + 10_000])])
     assert len(encoder.parts) == n
+
+
+def test_words_stay_for_the_next_task():
+    with tokens.word_encoder(WORD_FILE) as encoder:
+        encoder.encode(["several words"])
+    with tokens.word_encoder(WORD_FILE) as encoder:
+        assert {"several", "words"} <= set(encoder.new)
